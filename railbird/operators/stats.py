@@ -120,6 +120,25 @@ def player_hand_stage(actions: DataFrame) -> DataFrame:
     )
 
 
+def merge_player_hand_stage(partials: DataFrame) -> DataFrame:
+    """Combine partial fact rows of the same key (from several batches) into one.
+
+    Sums add, extremes combine; the result keeps the (player, hand_id)
+    partitioning of :func:`player_hand_stage`.
+    """
+    return (
+        partials.repartition(*PH)
+        .groupBy("player", "hand_id", "seat", "stage")
+        .agg(
+            *[F.sum(f"n_{f}s").alias(f"n_{f}s") for f in FLAGS],
+            F.max("max_chips_inicial").alias("max_chips_inicial"),
+            F.min("min_chips").alias("min_chips"),
+            F.max("max_chips_won").alias("max_chips_won"),
+            F.max("max_cw_showdown").alias("max_cw_showdown"),
+        )
+    )
+
+
 def _with_outcome(facts: DataFrame) -> DataFrame:
     won = F.coalesce(F.col("chips_won"), F.lit(0.0))
     inv = F.col("hand_invest")
