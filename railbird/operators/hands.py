@@ -134,39 +134,31 @@ def _raw_lines(lines: Column) -> Column:
     )
 
 
-def _markers(raw: Column) -> Column:
-    """Street marker lines as (line_no, stage), in line order."""
-    return F.transform(
-        F.filter(raw, lambda b: b["marker"].isNotNull()),
-        lambda m: F.struct(m["line_no"].alias("line_no"), m["marker"].alias("stage")),
-    )
+BODY_ITEM = "struct<line_no:bigint,line:string,kind:string,stage:string>"
 
 
-def _body(raw: Column, markers: Column) -> Column:
-    """kind is seat, marker or other; stage is the last marker's at or before the line."""
+def _body(raw: Column) -> Column:
+    """kind is seat, marker or other; stage is the last marker's at or before the line.
 
-    def stage_at(line_no: Column) -> Column:
-        return F.aggregate(
-            markers, F.lit("preflop"), lambda acc, m: F.when(m["line_no"] <= line_no, m["stage"]).otherwise(acc)
-        )
+    One left fold over the lines carries the stage in force.
+    """
 
-    return F.transform(
-        raw,
-        lambda b: F.struct(
-            b["line_no"].alias("line_no"),
-            b["line"].alias("line"),
-            F.when(b["is_seat"], F.lit("seat"))
-            .when(b["marker"].isNotNull(), F.lit("marker"))
-            .otherwise(F.lit("other"))
-            .alias("kind"),
-            stage_at(b["line_no"]).alias("stage"),
-        ),
-    )
+    def item(b: Column, stage: Column) -> Column:
+        kind = F.when(b["is_seat"], F.lit("seat")).when(b["marker"].isNotNull(), F.lit("marker")).otherwise(F.lit("other"))
+        return F.struct(b["line_no"].alias("line_no"), b["line"].alias("line"), kind.alias("kind"), stage.alias("stage"))
+
+    start = F.struct(F.lit("preflop").alias("stage"), F.array().cast(f"array<{BODY_ITEM}>").alias("out"))
+
+    def step(acc: Column, b: Column) -> Column:
+        stage = F.coalesce(b["marker"], acc["stage"])
+        return F.struct(stage.alias("stage"), F.array_append(acc["out"], item(b, stage)).alias("out"))
+
+    return F.aggregate(raw, start, step, lambda acc: acc["out"])
 
 
 def body_column(lines: Column) -> Column:
     """The body lines of a hand as an array of (line_no, line, kind, stage)."""
-    return let(_raw_lines(lines), lambda raw: _body(raw, _markers(raw)))
+    return _body(_raw_lines(lines))
 
 
 # ---------------------------------------------------------------------- roster
@@ -207,7 +199,7 @@ def _event(line_no, sub, name, action, amount, winner, chips_won, stage) -> Colu
 
 
 def _candidates(body: Column) -> Column:
-    """Action events (sub 0) and showdown payouts (sub 1) in (line_no, sub) order."""
+    """Street markers (sub -1), actions (sub 0) and showdown payouts (sub 1) in line order."""
     null_text = F.lit(None).cast("string")
     null_money = F.lit(None).cast(MONEY)
 
@@ -241,38 +233,76 @@ def _candidates(body: Column) -> Column:
             ),
         )
 
-    both = F.flatten(F.transform(body, lambda b: F.array(action_of(b), payout_of(b))))
+    def marker_of(b: Column) -> Column:
+        return F.when(
+            b["kind"] == "marker",
+            _event(b["line_no"], -1, null_text, null_text, null_money, null_text, null_money, b["stage"]),
+        )
+
+    both = F.flatten(F.transform(body, lambda b: F.array(marker_of(b), action_of(b), payout_of(b))))
     return F.filter(both, lambda e: e.isNotNull())
 
 
-def _resolve(ev: Column, markers: Column, roster: Column) -> Column:
-    """Attach roster entry, sequence number, running pot and running stack to each event."""
-    zero = F.lit(0).cast(MONEY)
-    seq_reset = [s for _, s in P.STREET_MARKERS if s != "preflop"]
+EVENT_OUT = (
+    "struct<line_no:bigint,sub:int,name:string,action:string,amount:decimal(22,6),winner:string,"
+    "chips_won:decimal(22,6),stage:string,roster_line_no:bigint,seat:string,chips_inicial:decimal(22,6),"
+    "sequential_number:bigint,pot:decimal(22,6),chips:decimal(22,6)>"
+)
 
-    def last_marker_before(line_no: Column, stages: list[str]) -> Column:
-        return F.aggregate(
-            markers,
-            F.lit(-1).cast("long"),
-            lambda acc, m: F.when((m["line_no"] < line_no) & m["stage"].isin(stages), m["line_no"]).otherwise(acc),
-        )
 
-    def total(events: Column) -> Column:
-        return F.aggregate(events, zero, lambda acc, x: (acc + F.coalesce(x["amount"], zero)).cast(MONEY))
+def _entry_index(roster: Column, names: Column, e: Column) -> Column:
+    """1-based index of the latest roster entry for the event's name on an earlier line, or NULL.
 
-    def one(e: Column, k: Column) -> Column:
-        entry_of = F.try_element_at(
-            F.filter(roster, lambda r: (r["name"] == e["name"]) & (r["line_no"] < e["line_no"])), F.lit(-1)
+    The last entry with the name is found natively; only when that entry lies
+    after the event (a seat line repeated later in the hand) are the entries
+    searched one by one.
+    """
+    last = F.array_position(F.reverse(names), e["name"])
+    j = (F.size(names) - last + 1).cast("int")
+    earlier = F.array_max(
+        F.transform(roster, lambda r, i: F.when((r["name"] == e["name"]) & (r["line_no"] < e["line_no"]), i + 1))
+    )
+    return F.when(last == 0, F.lit(None).cast("int")).when(
+        F.element_at(roster, j)["line_no"] < e["line_no"], j
+    ).otherwise(earlier)
+
+
+def _resolve(ev: Column, roster: Column) -> Column:
+    """One left fold over markers and events of a hand.
+
+    Carries the count of events since the last marker other than hole cards
+    (sequence numbers), the amounts since the last flop marker (the pot), and
+    the amounts spent per roster entry (stacks; a repeated seat line is a new
+    entry, so its stack starts again).  Markers leave no row.
+    """
+    zero = F.lit(0).cast(MONEY)
+    names = F.transform(roster, lambda r: r["name"])
+    start = F.struct(
+        F.array().cast(f"array<{EVENT_OUT}>").alias("out"),
+        F.lit(0).cast("long").alias("seq"),
+        zero.alias("pot"),
+        F.transform(roster, lambda r: zero).alias("spent"),
+    )
+
+    def on_marker(acc: Column, e: Column) -> Column:
+        return F.struct(
+            acc["out"].alias("out"),
+            F.when(e["stage"] == "preflop", acc["seq"]).otherwise(F.lit(0).cast("long")).alias("seq"),
+            F.when(e["stage"] == "flop", zero).otherwise(acc["pot"]).alias("pot"),
+            acc["spent"].alias("spent"),
         )
 
-        def with_entry(entry: Column) -> Column:
-            upto = F.slice(ev, 1, k + 1)
-            seq_start = last_marker_before(e["line_no"], seq_reset)
-            pot_start = last_marker_before(e["line_no"], ["flop"])
-            n_before = F.size(F.filter(ev, lambda x: x["line_no"] < seq_start))
-            pot = total(F.filter(upto, lambda x: x["line_no"] > pot_start))
-            spent = total(F.filter(upto, lambda x: (x["name"] == e["name"]) & (x["line_no"] > entry["line_no"])))
-            return F.struct(
+    def on_event(acc: Column, e: Column) -> Column:
+        def with_index(j: Column) -> Column:
+            amount = F.coalesce(e["amount"], zero)
+            spent = F.when(
+                j.isNotNull() & e["amount"].isNotNull(),
+                F.transform(acc["spent"], lambda s, i: F.when(i + 1 == j, (s + amount).cast(MONEY)).otherwise(s)),
+            ).otherwise(acc["spent"])
+            entry = F.element_at(roster, j)
+            seq = acc["seq"] + 1
+            pot = (acc["pot"] + amount).cast(MONEY)
+            row = F.struct(
                 e["line_no"].alias("line_no"),
                 e["sub"].alias("sub"),
                 e["name"].alias("name"),
@@ -284,14 +314,20 @@ def _resolve(ev: Column, markers: Column, roster: Column) -> Column:
                 entry["line_no"].alias("roster_line_no"),
                 entry["seat"].alias("seat"),
                 entry["chips_inicial"].alias("chips_inicial"),
-                (k + 1 - n_before).cast("long").alias("sequential_number"),
+                seq.alias("sequential_number"),
                 pot.alias("pot"),
-                F.when(entry.isNotNull(), (entry["chips_inicial"] - spent).cast(MONEY)).alias("chips"),
+                (entry["chips_inicial"] - F.element_at(spent, j)).cast(MONEY).alias("chips"),
+            )
+            return F.struct(
+                F.array_append(acc["out"], row).alias("out"), seq.alias("seq"), pot.alias("pot"), spent.alias("spent")
             )
 
-        return let(entry_of, with_entry)
+        return let(_entry_index(roster, names, e), with_index)
 
-    return F.transform(ev, one)
+    def step(acc: Column, e: Column) -> Column:
+        return F.when(e["sub"] < 0, on_marker(acc, e)).otherwise(on_event(acc, e))
+
+    return F.aggregate(ev, start, step, lambda acc: acc["out"])
 
 
 # ------------------------------------------------------------ whole-hand parse
@@ -305,27 +341,17 @@ def parsed_column(with_events: bool = True) -> Column:
     """
     button = F.col("button_seat").try_cast("long")
 
-    def from_raw(raw: Column) -> Column:
+    def from_body(body: Column) -> Column:
         return let(
-            _markers(raw),
-            lambda markers: let(
-                _body(raw, markers),
-                lambda body: let(
-                    _roster(body, button),
-                    lambda roster: F.struct(
-                        body.alias("body"),
-                        roster.alias("roster"),
-                        *(
-                            [let(_candidates(body), lambda ev: _resolve(ev, markers, roster)).alias("events")]
-                            if with_events
-                            else []
-                        ),
-                    ),
-                ),
+            _roster(body, button),
+            lambda roster: F.struct(
+                body.alias("body"),
+                roster.alias("roster"),
+                *([_resolve(_candidates(body), roster).alias("events")] if with_events else []),
             ),
         )
 
-    return F.when(F.col("error").isNull(), let(_raw_lines(F.col("lines")), from_raw))
+    return F.when(F.col("error").isNull(), let(body_column(F.col("lines")), from_body))
 
 
 def parse_hands(hands: DataFrame, with_events: bool = True) -> DataFrame:
