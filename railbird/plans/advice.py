@@ -107,3 +107,17 @@ def advise_opponents(
     advice = I.advise(inputs, replies, template_text(templates, "advise_move"), model_factory)
     write_table(advice, f"{out_root}/advice")
     return spark.read.parquet(f"{out_root}/advice")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_SCREENSHOTS_SQL = """
+SELECT shot_id, path, content FROM screenshots
+WHERE string_split(path, '/')[-1] LIKE '%.%' AND string_split(string_split(path, '/')[-1], '.')[-1] = 'png'
+"""
+
+LATEST_REPLIES_SQL = """
+SELECT shot_id, reply_id, reply, model, replied_at
+FROM (SELECT DISTINCT * FROM table_replies)
+QUALIFY row_number() OVER (PARTITION BY shot_id ORDER BY replied_at DESC, reply_id DESC) = 1
+"""

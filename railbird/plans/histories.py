@@ -212,3 +212,18 @@ def stack_quantiles_by_stakes(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_opponents(spark: SparkSession, base: str) -> DataFrame:
     return S.approx_distinct_opponents(H.seat_roster(history_files(spark, base)).select("path", "hand_idx", "name"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DIFF_MANIFEST_SQL = """
+SELECT coalesce(c.path, m.path) AS path,
+  CASE WHEN m.path IS NULL THEN 'new'
+       WHEN c.path IS NULL THEN 'gone'
+       WHEN c.length IS DISTINCT FROM m.length OR c.modification_time IS DISTINCT FROM m.modification_time
+         THEN 'changed'
+       ELSE 'same' END AS status,
+  c.length, c.modification_time
+FROM (SELECT path, length, modification_time FROM hand_files) c
+FULL OUTER JOIN file_manifest m ON c.path = m.path
+"""

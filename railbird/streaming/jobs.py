@@ -156,25 +156,23 @@ def start_class_count_stream(
     box_log: str,
     counts_path: str,
     checkpoint: str,
-    dedup_horizon: str = "1 day",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Per-stream, per-class detection counts kept current from the detection log.
 
-    Copies of a box carry the same ``written_at``, so the stream drops them
-    with state bounded by a watermark on ``written_at`` (the log is read in
-    that order).  Distinct boxes are logged per batch and the counts rebuilt
-    from the log, which also removes copies that landed in different batches.
+    Each batch of the log is appended to a box log under its batch id, and the
+    counts are rebuilt from the box log, which drops copies of a box wherever
+    they landed.  The stream keeps no state and drops no row, so late and
+    out-of-order rows are counted like the others.
     """
-    distinct = detections.withWatermark("written_at", dedup_horizon).dropDuplicates(TR.BOX_KEY + ["written_at"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, batch_path(box_log, batch_id))
         spark = batch.sparkSession
         write_table(TR.detection_class_counts(read_batches(spark, box_log), classes), counts_path)
 
-    return _run(distinct.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
+    return _run(detections.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
 
 
 # ------------------------------------------------------------------- tracking
