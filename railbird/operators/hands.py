@@ -203,9 +203,11 @@ def _candidates(body: Column) -> Column:
     null_text = F.lit(None).cast("string")
     null_money = F.lit(None).cast(MONEY)
 
+    # The unanchored patterns below backtrack over the whole line at every start
+    # position when they cannot match; a native substring test skips those lines.
     def action_of(b: Column) -> Column:
         return let(
-            F.regexp_extract(b["line"], P.ACTION_LINE, 1),
+            F.when(F.contains(b["line"], F.lit(": ")), F.regexp_extract(b["line"], P.ACTION_LINE, 1)).otherwise(F.lit("")),
             lambda name: F.when(
                 (b["kind"] == "other") & (name != ""),
                 let(
@@ -218,7 +220,7 @@ def _candidates(body: Column) -> Column:
         )
 
     def payout_of(b: Column) -> Column:
-        is_candidate = (b["kind"] == "other") & (b["stage"] == "showdown")
+        is_candidate = (b["kind"] == "other") & (b["stage"] == "showdown") & F.contains(b["line"], F.lit(" collected $"))
         return F.when(
             is_candidate,
             let(
@@ -333,7 +335,17 @@ def _resolve(ev: Column, roster: Column) -> Column:
 # ------------------------------------------------------------ whole-hand parse
 
 
+_PARSED: dict[bool, Column] = {}
+
+
 def parsed_column(with_events: bool = True) -> Column:
+    """The whole parse of an accepted hand as one struct (built once per process)."""
+    if with_events not in _PARSED:
+        _PARSED[with_events] = _build_parsed_column(with_events)
+    return _PARSED[with_events]
+
+
+def _build_parsed_column(with_events: bool) -> Column:
     """The whole parse of an accepted hand as one struct; NULL for a rejected hand.
 
     Fields: ``body``, ``roster`` and (optionally) ``events``.  Needs the columns
