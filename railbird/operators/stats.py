@@ -151,43 +151,59 @@ def _with_outcome(facts: DataFrame) -> DataFrame:
     )
 
 
-def player_hand_facts_from(phs: DataFrame) -> DataFrame:
-    """Player-hand facts from :func:`player_hand_stage` without another shuffle.
+def mark_hands(phs: DataFrame) -> DataFrame:
+    """Add per-(player, hand_id) values to every fact row, as windows on its partitioning.
+
+    Adds the hand's starting stack, last street, action totals, investment,
+    largest showdown payout, ``hand_won`` (NULL for a NULL player) and
+    ``seat_first``, true on one row per (player, hand_id, seat).  Both
+    statistics tables are roll-ups of these rows, so a checkpoint of them
+    serves both with no further shuffle of fact rows.
+    """
+    w = Window.partitionBy(*PH)
+    first = Window.partitionBy("player", "hand_id", "seat").orderBy("stage")
+    won = (
+        F.when(F.col("player").isNull(), F.lit(None).cast("long"))
+        .when(F.max("max_chips_won").over(w) > 0, F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    return phs.select(
+        "*",
+        F.max("max_chips_inicial").over(w).alias("hand_chips_inicial"),
+        F.max(street_ordinal(F.col("stage"))).over(w).alias("hand_max_stage_aux"),
+        *[F.sum(f"n_{f}s").over(w).alias(f"hand_n_{f}s") for f in FLAGS],
+        (F.max("max_chips_inicial").over(w) - F.min("min_chips").over(w)).alias("hand_invest"),
+        F.max("max_cw_showdown").over(w).alias("hand_chips_won"),
+        won.alias("hand_won"),
+        (F.row_number().over(first) == 1).alias("seat_first"),
+    )
+
+
+def player_hand_facts_from(marked: DataFrame) -> DataFrame:
+    """Player-hand facts from :func:`mark_hands` rows, without another shuffle.
 
     Equal to left-joining hand_activity with hand_investment, hand_seats and
     hand_winnings on (player, hand_id): a player with two positions in one hand
-    id gets two rows, and a NULL player matches nothing.
+    id gets two rows, and a NULL player matches nothing (its payouts have no
+    seat, so it has one row).
     """
-    per_hand = phs.groupBy(*PH).agg(
-        F.max("max_chips_inicial").alias("chips_inicial"),
-        F.max(street_ordinal(F.col("stage"))).alias("max_stage_aux"),
-        *[F.sum(f"n_{f}s").alias(f"n_{f}s") for f in FLAGS],
-        (F.max("max_chips_inicial") - F.min("min_chips")).alias("hand_invest"),
-        F.max("max_cw_showdown").alias("chips_won"),
-        F.collect_set("seat").alias("seats"),
-        F.max(F.col("seat").isNull()).alias("null_seat"),
-    )
-    seats = F.when(
-        F.col("null_seat") | F.col("player").isNull(),
-        F.concat(F.col("seats"), F.array(F.lit(None).cast("string"))),
-    ).otherwise(F.col("seats"))
-    unmatched = F.col("player").isNull()
-    facts = per_hand.select(
+    matched = F.col("player").isNotNull()
+    facts = marked.where(F.col("seat_first")).select(
         *PH,
-        "chips_inicial",
-        "max_stage_aux",
-        street_name(F.col("max_stage_aux")).alias("max_stage"),
-        *[f"n_{f}s" for f in FLAGS],
-        F.when(~unmatched, F.col("hand_invest")).alias("hand_invest"),
-        F.explode(F.when(unmatched, F.array(F.lit(None).cast("string"))).otherwise(seats)).alias("seat"),
-        F.when(~unmatched, F.col("chips_won")).alias("chips_won"),
+        F.col("hand_chips_inicial").alias("chips_inicial"),
+        F.col("hand_max_stage_aux").alias("max_stage_aux"),
+        street_name(F.col("hand_max_stage_aux")).alias("max_stage"),
+        *[F.col(f"hand_n_{f}s").alias(f"n_{f}s") for f in FLAGS],
+        F.when(matched, F.col("hand_invest")).alias("hand_invest"),
+        F.when(matched, F.col("seat")).alias("seat"),
+        F.when(matched, F.col("hand_chips_won")).alias("chips_won"),
     )
     return _with_outcome(facts)
 
 
 def player_hand_facts(actions: DataFrame) -> DataFrame:
     """One row per player and hand: reach, actions, investment, position, outcome."""
-    return player_hand_facts_from(player_hand_stage(actions))
+    return player_hand_facts_from(mark_hands(player_hand_stage(actions)))
 
 
 def stages_reached(facts: DataFrame) -> DataFrame:
@@ -209,19 +225,13 @@ def stages_reached(facts: DataFrame) -> DataFrame:
     )
 
 
-def by_stage_from(phs: DataFrame) -> DataFrame:
-    """Street statistics from :func:`player_hand_stage`.
+def by_stage_from(marked: DataFrame) -> DataFrame:
+    """Street statistics from :func:`mark_hands` rows.
 
-    ``hand_won`` is a window over (player, hand_id), which the fact table is
-    already partitioned by; each fact row is one distinct hand id of its group.
+    Each fact row is one distinct hand id of its (player, seat, stage) group,
+    so counting rows counts hands; the ``_won`` totals weight each row's
+    action counts by ``hand_won``.
     """
-    w = Window.partitionBy(*PH)
-    won = (
-        F.when(F.col("player").isNull(), F.lit(None).cast("long"))
-        .when(F.max("max_chips_won").over(w) > 0, F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    marked = phs.withColumn("hand_won", won)
     out = marked.groupBy("player", "seat", "stage").agg(
         F.count("hand_id").alias("n_hands"),
         *[F.sum(f"n_{f}s").alias(f"n_{f}s") for f in FLAGS],
@@ -245,7 +255,7 @@ def with_raise_ratios(stats: DataFrame) -> DataFrame:
 
 def by_stage(actions: DataFrame) -> DataFrame:
     """Per player, position and stage: hands, actions, actions in won hands, ratios."""
-    return by_stage_from(player_hand_stage(actions))
+    return by_stage_from(mark_hands(player_hand_stage(actions)))
 
 
 # --------------------------------------------------------------- roll-ups

@@ -15,15 +15,16 @@ def write_player_statistics(spark: SparkSession, actions_path: str, stages_path:
     """Read the action table with its schema and write both statistics tables.
 
     The (player, hand_id, seat, stage) fact table is the only place the action
-    rows are shuffled; it is checkpointed to the shared checkpoint folder, so
-    the two outputs reuse it and a lost executor does not send the job back to
-    the scan.
+    rows are shuffled.  Per-hand values are added on its partitioning, then it
+    is checkpointed to the shared checkpoint folder: both outputs are roll-ups
+    of it with one small shuffle each, and a lost executor does not send the
+    job back to the scan.
     """
     checkpoint_root(spark)
-    phs = S.player_hand_stage(read_actions(spark, actions_path)).checkpoint()
-    stages = S.stages_reached(S.player_hand_facts_from(phs))
+    marked = S.mark_hands(S.player_hand_stage(read_actions(spark, actions_path))).checkpoint()
+    stages = S.stages_reached(S.player_hand_facts_from(marked))
     write_table(stages.select(*STAGES_REACHED.fieldNames()), stages_path)
-    write_table(S.by_stage_from(phs).select(*BY_STAGE.fieldNames()), by_stage_path)
+    write_table(S.by_stage_from(marked).select(*BY_STAGE.fieldNames()), by_stage_path)
 
 
 def player_statistics(spark: SparkSession, base: str) -> DataFrame:

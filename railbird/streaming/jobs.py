@@ -118,7 +118,7 @@ def start_statistics_stream(
         spark = batch.sparkSession
         facts = spark.read.parquet(batch_path(paths.actions, batch_id))
         write_table(S.player_hand_stage(facts), batch_path(facts_root, batch_id))
-        merged = S.merge_player_hand_stage(read_batches(spark, facts_root))
+        merged = S.mark_hands(S.merge_player_hand_stage(read_batches(spark, facts_root)))
         write_table(S.stages_reached(S.player_hand_facts_from(merged)).select(*STAGES_REACHED.fieldNames()), stages_path)
         write_table(S.by_stage_from(merged).select(*BY_STAGE.fieldNames()), by_stage_path)
 
