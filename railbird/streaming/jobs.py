@@ -21,7 +21,7 @@ from railbird.operators import inference as I
 from railbird.operators import stats as S
 from railbird.operators import tracking as TR
 from railbird.plans.ingest import TablePaths
-from railbird.schemas import ACTION_COLUMNS, BY_STAGE, STAGES_REACHED
+from railbird.schemas import ACTION_COLUMNS, ACTIONS, BY_STAGE, STAGES_REACHED
 from railbird.sources.tables import write_table
 
 
@@ -92,35 +92,105 @@ def start_history_ingest(
 # ------------------------------------------------------------------ statistics
 
 
+STAGE_KEYS = ["player", "max_stage", "seat"]
+STAGE_MEASURES = [f.name for f in STAGES_REACHED.fields if f.name not in STAGE_KEYS]
+STREET_KEYS = ["player", "seat", "stage"]
+STREET_MEASURES = [f.name for f in BY_STAGE.fields if f.name not in STREET_KEYS + ["raises_per_hand", "per_raises_won"]]
+
+
+def _signed_update(current: DataFrame | None, after: DataFrame, before: DataFrame, keys, measures, count_col):
+    """``current + after - before`` per key; keys whose count drops to zero disappear."""
+    parts = after.select(*keys, *measures).unionByName(before.select(*keys, *[(-F.col(m)).alias(m) for m in measures]))
+    if current is not None:
+        parts = parts.unionByName(current.select(*keys, *measures))
+    out = parts.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    return out.where(F.col(count_col) != 0)
+
+
+def _latest_version(spark: SparkSession, root: str, below: int) -> str | None:
+    """The folder of the highest batch id below ``below`` under ``root``, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and int(name[6:]) < below:
+            ids.append(int(name[6:]))
+    return batch_path(root, max(ids)) if ids else None
+
+
+def latest_statistics(spark: SparkSession, stats_root: str) -> tuple[DataFrame, DataFrame]:
+    """The current (stages_reached, by_stage) written by :func:`start_statistics_stream`."""
+    latest = _latest_version(spark, stats_root, 1 << 62)
+    if latest is None:
+        raise FileNotFoundError(f"no statistics under {stats_root}")
+    return (
+        spark.read.schema(STAGES_REACHED).parquet(f"{latest}/stages_reached"),
+        spark.read.schema(BY_STAGE).parquet(f"{latest}/by_stage"),
+    )
+
+
 def start_statistics_stream(
     files: DataFrame,
     paths: TablePaths,
     facts_root: str,
-    stages_path: str,
-    by_stage_path: str,
+    stats_root: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep both statistics tables current as history files arrive.
-
-    Each batch is parsed once; its action rows and its per-(player, hand_id,
-    seat, stage) partial facts are written under the batch id.  The statistics
-    are then rebuilt from the partial facts alone (a fraction of the action
-    rows), merging repeated keys, so a hand id arriving again in a later file
-    still counts once and can still turn into a won hand.
+    """Keep both statistics tables current as history files arrive, by deltas.
+
+    Per batch: parse the files once and write their action rows; reduce them to
+    partial (player, hand_id, seat, stage) facts; read the earlier partial
+    facts of only the (player, hand_id) keys this batch touches (a semi join,
+    so the accumulated facts are scanned but never shuffled); compute both
+    statistics of those keys before and after adding the batch; and apply the
+    difference to the previous version of the statistics.  A hand id arriving
+    again in a later file therefore still counts once and can turn into a won
+    hand.  Each batch writes a new version under its batch id, so a replayed
+    batch rewrites its own version from the same inputs.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        actions = H.action_table(batch).select(*ACTION_COLUMNS)
-        write_table(actions, batch_path(paths.actions, batch_id))
-        write_table(H.hand_rejects(batch), batch_path(paths.rejects, batch_id))
         spark = batch.sparkSession
-        facts = spark.read.parquet(batch_path(paths.actions, batch_id))
-        write_table(S.player_hand_stage(facts), batch_path(facts_root, batch_id))
-        merged = S.mark_hands(S.merge_player_hand_stage(read_batches(spark, facts_root)))
-        write_table(S.stages_reached(S.player_hand_facts_from(merged)).select(*STAGES_REACHED.fieldNames()), stages_path)
-        write_table(S.by_stage_from(merged).select(*BY_STAGE.fieldNames()), by_stage_path)
+        write_table(H.action_table(batch).select(*ACTION_COLUMNS), batch_path(paths.actions, batch_id))
+        write_table(H.hand_rejects(batch), batch_path(paths.rejects, batch_id))
+        actions = spark.read.schema(ACTIONS).parquet(batch_path(paths.actions, batch_id))
+        write_table(S.player_hand_stage(actions), batch_path(facts_root, batch_id))
+        fresh = spark.read.parquet(batch_path(facts_root, batch_id))
+
+        touched = fresh.select("player", "hand_id").distinct()
+        earlier_root = _latest_version(spark, facts_root, batch_id)
+        if earlier_root is None:
+            earlier = fresh.limit(0)
+        else:
+            every = spark.read.parquet(facts_root).where(F.col("batch") < batch_id).drop("batch")
+            cond = every["player"].eqNullSafe(touched["player"]) & every["hand_id"].eqNullSafe(touched["hand_id"])
+            earlier = every.join(touched, cond, "left_semi")
+        before = S.mark_hands(S.merge_player_hand_stage(earlier))
+        after = S.mark_hands(S.merge_player_hand_stage(earlier.unionByName(fresh)))
+
+        previous = _latest_version(spark, stats_root, batch_id)
+        cur_stages = cur_streets = None
+        if previous is not None:
+            cur_stages = spark.read.schema(STAGES_REACHED).parquet(f"{previous}/stages_reached")
+            cur_streets = spark.read.schema(BY_STAGE).parquet(f"{previous}/by_stage")
+        stages = _signed_update(
+            cur_stages,
+            S.stages_reached(S.player_hand_facts_from(after)),
+            S.stages_reached(S.player_hand_facts_from(before)),
+            STAGE_KEYS, STAGE_MEASURES, "stage_reached",
+        )
+        streets = S.with_raise_ratios(_signed_update(
+            cur_streets, S.by_stage_from(after), S.by_stage_from(before), STREET_KEYS, STREET_MEASURES, "n_hands"
+        ))
+        out = batch_path(stats_root, batch_id)
+        write_table(stages.select(*STAGES_REACHED.fieldNames()), f"{out}/stages_reached")
+        write_table(streets.select(*BY_STAGE.fieldNames()), f"{out}/by_stage")
 
     return _run(files.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
 

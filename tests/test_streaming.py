@@ -23,3 +23,36 @@ def test_text_file_stream_equals_batch_across_a_restart(spark, tmp_out):
     batch = H.action_table(spark.read.text(landing, wholetext=True).selectExpr("_metadata.file_path as path", "value as text"))
     assert streamed.count() == 28
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
+    from pyspark.sql import functions as F
+
+    from railbird.operators import stats as S
+
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    paths = TablePaths.under(os.path.join(tmp_out, "out"))
+    stats_root = os.path.join(tmp_out, "stats")
+    ckpt = os.path.join(tmp_out, "ckpt")
+    # The same hand arrives again in a later file, this time cut before the showdown.
+    cut = GOLDEN[: GOLDEN.index("*** SHOWDOWN ***")]
+    for name, text in [("a.txt", cut), ("b.txt", EDGES), ("c.txt", GOLDEN)]:
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(text)
+        stream = J.history_file_stream(spark, landing, max_files_per_trigger=1)
+        J.start_statistics_stream(stream, paths, os.path.join(tmp_out, "facts"), stats_root, ckpt).awaitTermination()
+    stages, streets = J.latest_statistics(spark, stats_root)
+    files = spark.read.text(landing, wholetext=True).selectExpr("_metadata.file_path as path", "value as text")
+    actions = H.action_table(files)
+
+    def r(df):
+        return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+    want_streets = S.by_stage(actions).select(*streets.columns)
+    want_stages = S.stages_reached(S.player_hand_facts(actions)).select(*stages.columns)
+    for got, want in [(streets, want_streets), (stages, want_stages)]:
+        assert got.count() == want.count()
+        assert r(got).exceptAll(r(want)).count() == 0
+    eli = streets.where("player = 'eli' and stage = 'river'").first()
+    assert eli.n_hands == 1 and eli.n_bets == 2 and eli.n_bets_won == 2
