@@ -109,7 +109,7 @@ def advise_opponents(
     return spark.read.parquet(f"{out_root}/advice")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names), for checks.
 
 READ_SCREENSHOTS_SQL = """
 SELECT shot_id, path, content FROM screenshots

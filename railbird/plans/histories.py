@@ -214,7 +214,7 @@ def approx_distinct_opponents(spark: SparkSession, base: str) -> DataFrame:
     return S.approx_distinct_opponents(H.seat_roster(history_files(spark, base)).select("path", "hand_idx", "name"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names), for checks.
 
 DIFF_MANIFEST_SQL = """
 SELECT coalesce(c.path, m.path) AS path,

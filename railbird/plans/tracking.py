@@ -47,7 +47,7 @@ def validated_detections(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(valid)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names), for checks.
 
 FIRST_TARGET_BOX_SQL = """
 WITH d AS (SELECT DISTINCT * FROM detections),

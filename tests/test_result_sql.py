@@ -37,7 +37,7 @@ def key(row):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, sf, name, query, sql):
+def test_query_matches_result_sql(spark, data_dir, sf, name, query, sql):
     base = f"{data_dir}/{sf}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -12,7 +12,7 @@ DET_SCHEMA = ("stream_id long, frame_no long, box_idx int, cls int, conf double,
 
 
 def replay(rows, max_misses=5):
-    """Frame-by-frame reference replay."""
+    """Frame-by-frame replay, the expected result."""
     out = {}
     for s in sorted({r[0] for r in rows}):
         frames = sorted((r for r in rows if r[0] == s), key=lambda r: r[1])
