@@ -98,8 +98,12 @@ def build_requests(screenshots: DataFrame, templates: DataFrame, template: str =
     )
 
 
-def _call_all(model_factory: ModelFactory) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_all(
+    model_factory: ModelFactory, concurrency: int = 1
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from concurrent.futures import ThreadPoolExecutor
+
         model = model_factory()
 
         def one(text):
@@ -111,29 +115,40 @@ def _call_all(model_factory: ModelFactory) -> Callable[[Iterator[pd.DataFrame]],
                 return None
             return None if out is None else str(out)
 
-        for pdf in batches:
-            yield pd.DataFrame({"request_key": pdf["request_key"], "reply": [one(t) for t in pdf["request"]]})
+        pool = ThreadPoolExecutor(max_workers=concurrency) if concurrency > 1 else None
+        try:
+            for pdf in batches:
+                texts = list(pdf["request"])
+                replies = list(pool.map(one, texts)) if pool else [one(t) for t in texts]
+                yield pd.DataFrame({"request_key": pdf["request_key"], "reply": replies})
+        finally:
+            if pool:
+                pool.shutdown()
 
     return run
 
 
-def answer(requests: DataFrame, text_col: str, model_factory: ModelFactory) -> DataFrame:
+def answer(requests: DataFrame, text_col: str, model_factory: ModelFactory, concurrency: int = 1) -> DataFrame:
     """Map each distinct text of ``text_col`` to the model's reply: ``(request_key, reply)``.
 
     ``request_key`` is the SHA-256 of the text; the distinct step shuffles keys
-    and texts once, then calls run in parallel across partitions.
+    and texts once, then calls run in parallel across partitions, and with
+    ``concurrency`` > 1 also on that many threads per task (for hosted models
+    whose calls wait on the network).
     """
     distinct = (
         requests.where(F.col(text_col).isNotNull())
         .select(F.sha2(F.col(text_col), 256).alias("request_key"), F.col(text_col).alias("request"))
         .dropDuplicates(["request_key"])
     )
-    return distinct.mapInPandas(_call_all(model_factory), "request_key string, reply string")
+    return distinct.mapInPandas(_call_all(model_factory, concurrency), "request_key string, reply string")
 
 
-def batch_infer(requests: DataFrame, model_factory: ModelFactory, text_col: str = "request") -> DataFrame:
+def batch_infer(
+    requests: DataFrame, model_factory: ModelFactory, text_col: str = "request", concurrency: int = 1
+) -> DataFrame:
     """Every input row with ``reply``: the model's answer to its text, NULL on failure."""
-    replies = answer(requests, text_col, model_factory)
+    replies = answer(requests, text_col, model_factory, concurrency)
     keyed = requests.withColumn("request_key", F.sha2(F.col(text_col), 256))
     return keyed.join(replies, "request_key", "left").drop("request_key")
 

@@ -1,4 +1,4 @@
-"""Ingest jobs: history files to the action table, rebuilt or updated in place.
+"""Ingest jobs: history files to the action table, rebuilt or updated incrementally.
 
 The action table is written as Parquet; hands whose header does not parse are
 written to a quarantine table beside it instead of failing the run.  The
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railbird.operators import hands as H
 from railbird.operators.manifest import diff_manifest
 from railbird.schemas import ACTION_COLUMNS, LISTING
-from railbird.session import path_exists, scratch_path
+from railbird.session import checkpoint_root, path_exists, scratch_path
 from railbird.sources.tables import read_actions, write_table
 
 
@@ -77,6 +77,7 @@ def upsert_changed_files(spark: SparkSession, files: DataFrame, current: TablePa
     while the job runs), the quarantine table likewise, then the new manifest.
     Returns the number of paths per status.
     """
+    checkpoint_root(spark)
     listing = listing_of(files)
     manifest = spark.read.schema(LISTING).parquet(current.manifest)
     diff = diff_manifest(listing, manifest).select("path", "status").checkpoint()

@@ -52,6 +52,8 @@ def test_batch_infer_answers_each_distinct_text_once_and_survives_failures(spark
     assert got == {1: "echo:a", 2: "echo:a", 3: None, 4: None}
     calls = I.answer(df, "request", flaky_model).count()
     assert calls == 2
+    threaded = {r.id: r.reply for r in I.batch_infer(df, flaky_model, concurrency=4).collect()}
+    assert threaded == got
 
 
 def test_fill_template_is_single_pass(spark):
