@@ -40,6 +40,12 @@ def list_files(spark: SparkSession, directory: str, glob: str | None = None) ->
 
 
 def read_image_dir(spark: SparkSession, directory: str) -> DataFrame:
-    """Image files under ``directory`` as ``(path, content)``; filtering is left to the caller."""
+    """Image files under ``directory`` as ``(path, content)``; filtering is left to the caller.
+
+    Spark's file sources cannot open names containing ':' (Hadoop paths treat
+    it as a scheme separator), so captures named with times such as
+    ``capture_2024-05-12:23-13-25.png`` must be renamed or loaded as a table of
+    ``(path, content)``, which every job accepts.
+    """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(directory)
     return df.select("path", "content")
