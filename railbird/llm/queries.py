@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbird.llm import packing, passages, suffixes, toxicity
+from railbird.llm import packing, passages, simhash, suffixes, toxicity
 from railbird.llm.tables import in_fold, read_table, texts
 
 SEQUENCE_VOCABULARY = "word_bpe_49k.json"
@@ -55,3 +55,10 @@ def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     found = passages.remove_repeated_passages(read_table(spark, base, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
