@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbird.llm import packing, passages, simhash, suffixes, toxicity
+from railbird.llm import decontamination, packing, passages, quality, simhash, suffixes, toxicity
 from railbird.llm.tables import in_fold, read_table, texts
 
 SEQUENCE_VOCABULARY = "word_bpe_49k.json"
@@ -62,3 +62,13 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """The benchmark items that each document holds, with the number of changed characters."""
+    return decontamination.find_benchmark_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Base counts of each document, and whether it is worth keeping."""
+    return quality.judge_quality(read_table(spark, base, "documents")).drop("left_words")

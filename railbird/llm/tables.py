@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +52,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[bytes], bool]]) -> DataFrame:
+    """The rows of ``docs`` whose whole UTF-8 text passes the test, with all their columns.
+
+    ``make_test`` runs once per task.  Rows are tested where they are read, so nothing is shuffled or joined back.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    place = [c.lower() for c in docs.columns].index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make_test()
+        for batch in batches:
+            found = batch.column(0).field(place).cast(pa.binary())
+            yield batch.filter(pa.array([test(t.as_py() or b"") for t in found], pa.bool_()))
+
+    return rows.mapInArrow(keep, rows.schema).select("row.*")

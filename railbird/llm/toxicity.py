@@ -7,7 +7,7 @@ weight for it on top.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railbird.llm.tables import document_chunks, texts
+from railbird.llm.tables import document_chunks, keep_rows, texts
 
 ORDERS = (3, 4, 5)
 SLOT_BITS = 18
@@ -123,16 +123,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
 
-    The score travels beside the row, so neither ids nor texts have to be joined back.
+    Each row is scored where it is read, over its whole text.
     """
-    scored = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_test() -> Callable[[bytes], bool]:
         scratch = np.zeros(1 << SLOT_BITS, np.int32)
-        for batch in batches:
-            found = batch.column(0).field("text").cast(pa.binary())
-            clean = [model.score(ngram_slots(t.as_py() or b"", scratch)) < threshold for t in found]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+        return lambda text: model.score(ngram_slots(text, scratch)) < threshold
 
-    packed = docs.select(scored)
-    return packed.mapInArrow(keep, packed.schema).select("row.*")
+    return keep_rows(docs, make_test)
