@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbird.llm import decontamination, packing, passages, quality, simhash, suffixes, toxicity
+from railbird.llm import (
+    chat,
+    decontamination,
+    language_model,
+    licences,
+    packing,
+    passages,
+    quality,
+    simhash,
+    suffixes,
+    toxicity,
+)
 from railbird.llm.tables import in_fold, read_table, texts
 
 SEQUENCE_VOCABULARY = "word_bpe_49k.json"
@@ -72,3 +83,25 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Base counts of each document, and whether it is worth keeping."""
     return quality.judge_quality(read_table(spark, base, "documents")).drop("left_words")
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is, by a model and word counts that have not seen one fifth of the documents."""
+    docs, subwords = read_table(spark, base, "documents"), vocabulary(SEQUENCE_VOCABULARY)
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    model = language_model.fit_language_model(docs.where(~held_out), subwords)
+    return language_model.score_texts(docs, ~held_out, model, subwords).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licence notices in all documents, with their family and how sure it is."""
+    docs = read_table(spark, base, "documents")
+    model, threshold = licences.fit_licences(docs)
+    return licences.find_licences(docs, model, threshold)
+
+
+def repaired_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """All conversations with their roles in legal order, rendered turn by turn."""
+    return chat.repair_conversations(read_table(spark, base, "conversations"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Callable
 
 import regex
 import tiktoken
@@ -31,6 +32,36 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def merge_ranks(definition: str, limit: int | None = None) -> dict[bytes, int]:
+    """The vocabulary's first ``limit`` tokens in the order of their merges, as bytes with their ranks.
+
+    A line feed, which no word holds, stands for the end of a word.  A shorter list is a vocabulary too, of shorter
+    subwords.
+    """
+    symbols = _byte_symbols()
+    letters = sorted(symbols, key=symbols.get)
+    merges = ("".join(m if isinstance(m, list) else m.split(" ")) for m in json.loads(definition)["model"]["merges"])
+    ranks: dict[bytes, int] = {}
+    for token in (*letters, *(c + WORD_END for c in letters), *merges):
+        if len(ranks) == limit:
+            break
+        name = token.removesuffix(WORD_END)
+        ranks.setdefault(bytes(symbols[c] for c in name) + b"\n" * (name != token), len(ranks))
+    return ranks
+
+
+def piece_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Encodes one word to ranks."""
+    encoding = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+    pieces = regex.compile(PIECES)
+
+    def encode(word: str) -> list[int]:
+        found = pieces.findall(word)
+        return encoding.encode_ordinary("\n".join(found) + "\n") if found else []
+
+    return encode
+
+
 class WordEncoder:
     """Encodes text to the ids that ``tokenizers`` gives for the same file without special tokens.
 
@@ -41,27 +72,13 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
-        model = json.loads(definition)["model"]
-        vocab, symbols = model["vocab"], _byte_symbols()
-        # The same merges as ranks over bytes, with a line feed, which no word holds, as the end of a word.
-        ranks: dict[bytes, int] = {}
-        self.ids: list[bytes] = []
-
-        def add(token: str) -> None:
-            name = token.removesuffix(WORD_END)
-            data = bytes(symbols[c] for c in name) + b"\n" * (name != token)
-            if data not in ranks:
-                ranks[data] = len(self.ids)
-                self.ids.append(vocab[token].to_bytes(4, "little"))
-
-        for symbol in sorted(symbols, key=symbols.get):
-            add(symbol)
-        for symbol in symbols:
-            add(symbol + WORD_END)
-        for merge in model["merges"]:
-            add("".join(merge if isinstance(merge, list) else merge.split(" ")))
-        self.ranked = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
-        self.pieces = regex.compile(PIECES)
+        vocab, names = self.library.get_vocab(), {b: c for c, b in _byte_symbols().items()}
+        ranks = merge_ranks(definition)
+        self.ids = [
+            vocab["".join(names[b] for b in token.removesuffix(b"\n") or token[:1]) + WORD_END * (len(token) > 1 and token.endswith(b"\n"))].to_bytes(4, "little")
+            for token in ranks
+        ]
+        self.encode_word = piece_encoder(ranks)
 
     def _library_ids(self, text: str) -> bytes:
         return b"".join(i.to_bytes(4, "little") for i in self.library.encode(text, add_special_tokens=False).ids)
@@ -69,8 +86,7 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         if not PLAIN.fullmatch(word):
             return self._library_ids(word)
-        found = self.pieces.findall(unicodedata.normalize("NFC", word).lower())
-        return b"".join([self.ids[i] for i in self.ranked.encode_ordinary("\n".join(found) + "\n")]) if found else b""
+        return b"".join([self.ids[i] for i in self.encode_word(unicodedata.normalize("NFC", word).lower())])
 
     def encode(self, text: str) -> bytes:
         if SEPARATORS.search(text):

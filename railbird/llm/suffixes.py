@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railbird.llm.superkmers import BucketWriter, Pieces, merged, minimiser_runs, repeated_spans, with_spans
 from railbird.llm.tables import ranges, texts
@@ -111,10 +112,13 @@ def later_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
     owners = zip(pieces.doc[candidates].tolist(), pieces.start[candidates].tolist(), candidates.tolist(), strict=True)
     for own, run in zip(owners, pieces.strings(candidates), strict=True):
         seen = earliest.get(run)
-        if seen is None or own < seen:
+        if seen is None:
+            earliest[run] = own
+            continue
+        if own < seen:
             earliest[run] = own
             own, seen = seen, own
-        if own is not None and own[:2] != seen[:2]:
+        if own[:2] != seen[:2]:
             spans.append((own[0], own[1], own[1] + len(run)))
     yield np.array(spans, np.int64).reshape(-1, 3)
 
@@ -139,22 +143,15 @@ def later_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
     yield np.stack([doc[heads], start[heads], start[np.append(heads[1:], len(doc))[: len(heads)] - 1] + window], 1)
 
 
-def remove_earlier_strings(
-    docs: DataFrame, window: int = 100, bucket_bytes: int = 16 << 20, chunk_bytes: int = 32 << 20
-) -> DataFrame:
-    """Cut every byte that lies in a string of ``window`` bytes which also starts earlier in the corpus.
-
-    Earlier is a smaller ``doc_id``, or the same document and a smaller position; strings never cross documents and
-    are judged on the input.  Returns ``doc_id``, ``text`` (the whole UTF-8 bytes), ``kept`` (those that remain) and
-    ``removed`` (the maximal spans cut, in bytes).
+def earlier_strings(docs: DataFrame, window: int = 100, bucket_bytes: int = 16 << 20, chunk_bytes: int = 32 << 20) -> DataFrame:
+    """Spans ``(doc_id, begin, end)``, in bytes, of strings of ``window`` bytes that also start earlier in the corpus.
 
-    Null texts are empty.  A row without ``doc_id`` has no place in the order: it is returned whole and removes
-    nothing.  Rows that share id and text are one document stored twice, and neither removes the other.  Other columns
-    of ``docs`` are not read.
+    Earlier is a smaller ``doc_id``, or the same document and a smaller position; strings never cross documents.
+    Spans may overlap.  Rows without ``doc_id`` have no place in the order and take no part.  Rows that share id and
+    text are one document stored twice, and neither is the earlier one.
     """
     if window < PERIOD + 8:
         raise ValueError(f"window must be at least {PERIOD + 8} bytes")
-    source = texts(docs)
 
     def cut(ids: list[int], parts: list[bytes], writer: BucketWriter) -> None:
         data = b"".join(parts)
@@ -170,19 +167,52 @@ def remove_earlier_strings(
     def decide(first: tuple, later: tuple, windows: int) -> list[tuple[int, int, int]]:
         return [(later[0], later[1], later[1] + windows + window - 1)] if first[:2] != later[:2] else []
 
+    return repeated_spans(texts(docs), cut, decide, lambda pieces: later_windows(pieces, window), bucket_bytes, chunk_bytes)
+
+
+def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    at, parts = 0, []
+    for begin, end in spans:
+        parts.append(data[at:begin])
+        at = end
+    return b"".join([*parts, data[at:]])
+
+
+def remove_earlier_strings(docs: DataFrame, window: int = 100) -> DataFrame:
+    """What is left of each document without its ``earlier_strings``, judged on the input.
+
+    Returns ``doc_id``, ``text`` (the whole UTF-8 bytes), ``kept`` (those that remain) and ``removed`` (the maximal spans
+    cut, in bytes).  Null texts are empty; a row without ``doc_id`` is returned whole.  Other columns are not read.
+    """
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = [merged(s) for s in batch.column(2).to_pylist()]
             whole = batch.column(1).cast(pa.binary())
-            kept = []
-            for value, spans in zip(whole, removed, strict=True):
-                data, at, parts = value.as_py(), 0, []
-                for begin, end in spans:
-                    parts.append(data[at:begin])
-                    at = end
-                kept.append(b"".join([*parts, data[at:]]))
+            kept = [_without(value.as_py(), spans) for value, spans in zip(whole, removed, strict=True)]
             spans = pa.array([[{"begin": b, "end": e} for b, e in s] for s in removed], pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), whole, pa.array(kept, pa.binary()), spans], ["doc_id", "text", "kept", "removed"])
 
-    spans = repeated_spans(source, cut, decide, lambda pieces: later_windows(pieces, window), bucket_bytes, chunk_bytes)
-    return with_spans(source, spans).mapInArrow(keep, f"doc_id long, text binary, kept binary, removed {SPAN_SCHEMA}")
+    joined = with_spans(texts(docs), earlier_strings(docs, window))
+    return joined.mapInArrow(keep, f"doc_id long, text binary, kept binary, removed {SPAN_SCHEMA}")
+
+
+def cut_earlier_strings(docs: DataFrame, window: int = 100) -> DataFrame:
+    """The rows of ``docs`` with all their columns, ``text`` without its ``earlier_strings``.
+
+    Characters of which a cut leaves only some bytes go too.  A null text stays null.
+    """
+    place = [c.lower() for c in docs.columns].index("text")
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column(0)
+            fields = row.flatten()
+            found = zip(fields[place].cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            kept = [None if t is None else _without(t, merged(s)).decode("utf-8", "ignore") for t, s in found]
+            fields[place] = pa.array(kept, row.type[place].type)
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(row.type))], ["row"])
+
+    joined = with_spans(rows, earlier_strings(docs, window)).select("row", "spans")
+    return joined.mapInArrow(keep, rows.select("row").schema).select("row.*")
