@@ -59,7 +59,7 @@ def repeated_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, bucket_bytes: int = 16 << 20, chunk_bytes: int = 32 << 20
+    docs: DataFrame, window: int = 35, bucket_bytes: int = 12 << 20, chunk_bytes: int = 12 << 20
 ) -> DataFrame:
     """Cut every word that lies in ``window`` consecutive words which also start anywhere else in the corpus.
 

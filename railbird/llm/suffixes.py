@@ -23,6 +23,8 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 FRAGMENT = 12
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+#: About so many bytes of text have their suffixes sorted at once.
+SORTED_BYTES = 1 << 20
 SPAN_SCHEMA = "array<struct<begin: long, end: long>>"
 
 
@@ -123,8 +125,16 @@ def later_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
     yield np.array(spans, np.int64).reshape(-1, 3)
 
     left = shared(np.sort(np.array([i for _, _, i in earliest.values()], np.int64)))
-    if not len(left):
-        return
+    left = left[np.argsort(low[left], kind="stable")]
+    first = np.flatnonzero(np.append(True, low[left[1:]] != low[left[:-1]]))[: len(left)]
+    filled = np.cumsum(np.diff(pieces.at)[left])[first] // SORTED_BYTES
+    for block in np.split(left, first[1:][filled[1:] != filled[:-1]]):
+        if len(block):
+            yield _later_of_block(pieces, text, block, window)
+
+
+def _later_of_block(pieces: Pieces, text: np.ndarray, left: np.ndarray, window: int) -> np.ndarray:
+    """Spans of those windows of the runs ``left`` that start earlier in another or the same of them."""
     sizes, windows = np.diff(pieces.at)[left], pieces.windows[left]
     data = text[ranges(pieces.at[left], sizes)]
     at = ranges(np.cumsum(sizes) - sizes, windows)
@@ -140,10 +150,10 @@ def later_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
     doc, start = doc[order], start[order]
     new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))[: len(doc)]
     heads = np.flatnonzero(new)
-    yield np.stack([doc[heads], start[heads], start[np.append(heads[1:], len(doc))[: len(heads)] - 1] + window], 1)
+    return np.stack([doc[heads], start[heads], start[np.append(heads[1:], len(doc))[: len(heads)] - 1] + window], 1)
 
 
-def earlier_strings(docs: DataFrame, window: int = 100, bucket_bytes: int = 16 << 20, chunk_bytes: int = 32 << 20) -> DataFrame:
+def earlier_strings(docs: DataFrame, window: int = 100, bucket_bytes: int = 12 << 20, chunk_bytes: int = 12 << 20) -> DataFrame:
     """Spans ``(doc_id, begin, end)``, in bytes, of strings of ``window`` bytes that also start earlier in the corpus.
 
     Earlier is a smaller ``doc_id``, or the same document and a smaller position; strings never cross documents.
