@@ -8,6 +8,7 @@ bytes one comparison of ranks decides.  The suffixes are sorted one bucket at a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,27 +56,34 @@ def fragment_hashes(eight: np.ndarray) -> np.ndarray:
     return (value ^ (value >> np.uint64(32))) * MIX[0]
 
 
-def string_ranks(eight: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of the ``length`` bytes from each position of ``at``; equal strings have equal ranks."""
-    words = [eight[at + o] for o in [*range(0, length - 8, 8), length - 8]]
-    order = np.lexsort(words[::-1])
-    new = np.zeros(len(at), np.int64)
-    for word in words:
-        ordered = word[order]
-        new[1:] |= ordered[1:] != ordered[:-1]
-    ranks = np.empty(len(at), np.int64)
-    ranks[order] = np.cumsum(new)
+def ranked(values: np.ndarray) -> np.ndarray:
+    """The rank of each value; equal values have equal ranks."""
+    order = np.argsort(values)
+    ordered = values[order]
+    ranks = np.empty(len(values), np.uint64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
+
+
+def string_ranks(data: np.ndarray) -> np.ndarray:
+    """The rank of the PERIOD bytes from each position, put together from ranks of shorter strings."""
+    ranks = ranked(eight_bytes(data))
+    for shift in (8, PERIOD - 16):
+        ranks = ranked(ranks[:-shift] << np.uint64(32) | ranks[shift:])
     return ranks
 
 
 def equal_windows(data: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     """A label for each window of ``window`` bytes that starts in ``at``; exactly equal windows share theirs."""
-    eight = eight_bytes(data)
-    depth = window - PERIOD
-    sample = np.flatnonzero(np.isin(np.arange(max(0, len(data) - depth + 1)) % PERIOD, COVER))
+    short, depth = string_ranks(data).astype(np.int64), window - PERIOD
+    sample = np.flatnonzero(np.isin(np.arange(len(data) - depth + 1) % PERIOD, COVER))
+    deep = short[sample]
+    for offset in [*range(PERIOD, depth - PERIOD, PERIOD), depth - PERIOD]:
+        deep = ranked(deep.astype(np.uint64) << np.uint64(32) | short[sample + offset].astype(np.uint64))
     ranks = np.full(len(data) + PERIOD, -1, np.int64)
-    ranks[sample] = string_ranks(eight, sample, depth)
-    group, tail = string_ranks(eight, at, PERIOD), string_ranks(eight, at + depth, PERIOD)
+    ranks[sample] = deep
+    group, tail = short[at], short[at + depth]
+    group = ranked(group.astype(np.uint64) << np.uint64(32) | tail.astype(np.uint64)).astype(np.int64)
     labels, pending = np.empty(len(at), np.int64), np.arange(len(at))
     while len(pending):  # quicksort of all groups side by side: what equals its group's pivot is settled
         pending = pending[np.argsort(group[pending], kind="stable")]
@@ -98,15 +106,23 @@ def later_windows(pieces: Pieces, window: int) -> Iterator[np.ndarray]:
         return
     text = np.frombuffer(pieces.text, np.uint8)
     heads = pieces.at[:-1] + pieces.anchor
-    fragments = text[heads[:, None] + np.arange(FRAGMENT)].astype(np.uint64)
-    low = np.zeros(len(heads), np.uint64)
-    for i in range(FRAGMENT):
-        low = low * MIX[0] + fragments[:, i]
+    fragments = text[heads[:, None] + np.arange(FRAGMENT)]
+    _, low = np.unique(np.ascontiguousarray(fragments).view(f"V{FRAGMENT}").ravel(), return_inverse=True)
 
     def shared(which: np.ndarray) -> np.ndarray:
-        """Those whose fragment occurs in another run too; others hold no repeated window."""
-        _, inverse, counts = np.unique(low[which], return_inverse=True, return_counts=True)
-        return which[counts[inverse] > 1]
+        """The runs that may have a window in common with another.
+
+        Such a window spreads around their fragment, so that half of what it holds beside it lies on one side.
+        """
+        which = which[np.bincount(low[which], minlength=len(low))[low[which]] > 1]
+        half, data = (window - FRAGMENT) // 2, pieces.text
+        sides: list[tuple[bytes, bytes]] = []
+        for a, h, b in zip(pieces.at[which].tolist(), heads[which].tolist(), pieces.at[which + 1].tolist(), strict=True):
+            left, right = h - half, h + FRAGMENT + half
+            sides.append((data[left : h + FRAGMENT] if left >= a else b"", data[h:right] if right <= b else b""))
+        lefts, rights = Counter(s[0] for s in sides), Counter(s[1] for s in sides)
+        lefts[b""] = rights[b""] = 0
+        return which[np.array([lefts[a] > 1 or rights[b] > 1 for a, b in sides], bool)]
 
     candidates = shared(np.arange(len(heads)))
     earliest: dict[bytes, tuple[int, int, int]] = {}
@@ -160,8 +176,8 @@ def earlier_strings(docs: DataFrame, window: int = 100, bucket_bytes: int = 12 <
     Spans may overlap.  Rows without ``doc_id`` have no place in the order and take no part.  Rows that share id and
     text are one document stored twice, and neither is the earlier one.
     """
-    if window < PERIOD + 8:
-        raise ValueError(f"window must be at least {PERIOD + 8} bytes")
+    if window < 2 * PERIOD:
+        raise ValueError(f"window must be at least {2 * PERIOD} bytes")
 
     def cut(ids: list[int], parts: list[bytes], writer: BucketWriter) -> None:
         data = b"".join(parts)
