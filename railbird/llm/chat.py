@@ -22,7 +22,7 @@ START = ""
 ROLES = ("system", "user", "assistant")
 STATES = (START, *ROLES)
 NEXT = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
-MERGE, NAME, RELABEL, INSERT = 1.0, 0.5, 2.0, 3.0  #: costs; NAME is for a message without a known role
+MERGE, NAME, RELABEL, INSERT = 1.0, 0.5, 2.0, 3.0  #: costs; NAME is for a message without a known role that becomes a user or assistant turn
 SCHEMA = "conv_id long, part long, place long, role string, repair string, rendered string"
 FIELDS = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("place", pa.int64()), ("role", pa.string()), ("repair", pa.string()), ("rendered", pa.string())])
 
@@ -30,7 +30,7 @@ FIELDS = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("place", pa.
 @cache
 def step(before: str, role: str | None, after: str) -> tuple[float, str | None]:
     """The cost of a message of ``role`` standing as ``after`` behind ``before``, and the empty turn put between."""
-    named = 0.0 if role == after else RELABEL if role in ROLES else NAME
+    named = 0.0 if role == after else RELABEL if role in ROLES or after == "system" else NAME
     if after in NEXT[before]:
         return named, None
     if before == after:
