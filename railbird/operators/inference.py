@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbird.operators import replies as RP
+from railbird.session import scratch_path
 
 Model = Callable[[str], str]
 ModelFactory = Callable[[], Model]
@@ -128,27 +129,39 @@ def _call_all(
     return run
 
 
-def answer(requests: DataFrame, text_col: str, model_factory: ModelFactory, concurrency: int = 1) -> DataFrame:
+def answer(
+    requests: DataFrame, text_col: str, model_factory: ModelFactory, concurrency: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Map each distinct text of ``text_col`` to the model's reply: ``(request_key, reply)``.
 
     ``request_key`` is the SHA-256 of the text; the distinct step shuffles keys
-    and texts once, then calls run in parallel across partitions, and with
-    ``concurrency`` > 1 also on that many threads per task (for hosted models
-    whose calls wait on the network).
+    and texts once, then calls run in ``tasks`` parallel tasks (by default one
+    per core), and with ``concurrency`` > 1 also on that many threads per task
+    (for hosted models whose calls wait on the network).  The replies are saved
+    to the shared checkpoint folder and read back, so each text is sent once
+    and later steps, or repeated ones, see the same reply.
     """
     distinct = (
         requests.where(F.col(text_col).isNotNull())
         .select(F.sha2(F.col(text_col), 256).alias("request_key"), F.col(text_col).alias("request"))
         .dropDuplicates(["request_key"])
     )
-    return distinct.mapInPandas(_call_all(model_factory, concurrency), "request_key string, reply string")
+    spark = requests.sparkSession
+    dealt = distinct.repartition(tasks or spark.sparkContext.defaultParallelism, "request_key")
+    saved = scratch_path(spark, "replies")
+    dealt.mapInPandas(_call_all(model_factory, concurrency), "request_key string, reply string").write.parquet(saved)
+    return spark.read.parquet(saved)
 
 
 def batch_infer(
-    requests: DataFrame, model_factory: ModelFactory, text_col: str = "request", concurrency: int = 1
+    requests: DataFrame,
+    model_factory: ModelFactory,
+    text_col: str = "request",
+    concurrency: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every input row with ``reply``: the model's answer to its text, NULL on failure."""
-    replies = answer(requests, text_col, model_factory, concurrency)
+    replies = answer(requests, text_col, model_factory, concurrency, tasks)
     keyed = requests.withColumn("request_key", F.sha2(F.col(text_col), 256))
     return keyed.join(replies, "request_key", "left").drop("request_key")
 
@@ -158,6 +171,8 @@ def advise(
     replies: DataFrame,
     advice_template: str,
     model_factory: ModelFactory,
+    concurrency: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Two chained calls per opponent: describe the situation, then ask for a move.
 
@@ -169,9 +184,9 @@ def advise(
     complete = inputs.where(F.greatest(*[F.col(c).isNull().cast("int") for c in needed]) == 0)
     texts = replies.select("reply_id", "reply").dropDuplicates(["reply_id"])
     with_prose = complete.join(texts, "reply_id", "left").withColumn("prose", RP.prose(F.col("reply"))).drop("reply")
-    situations = batch_infer(with_prose, model_factory, "prose").withColumnRenamed("reply", "current_situation")
+    situations = batch_infer(with_prose, model_factory, "prose", concurrency, tasks).withColumnRenamed("reply", "current_situation")
     values = {c: F.col(c) for c in needed}
     values["current_situation"] = F.col("current_situation")
     req = situations.withColumn("advice_request", fill_template(advice_template, values))
-    moves = batch_infer(req, model_factory, "advice_request").withColumnRenamed("reply", "optimal_move")
+    moves = batch_infer(req, model_factory, "advice_request", concurrency, tasks).withColumnRenamed("reply", "optimal_move")
     return moves.select("reply_id", "shot_id", "player", "current_situation", "advice_request", "optimal_move")

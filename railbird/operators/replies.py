@@ -63,6 +63,12 @@ def _is_player_entry(raw: F.Column) -> F.Column:
     )
 
 
+def _last_per_player(rows: F.Column) -> F.Column:
+    """One entry per name: the last, as when the literal is read into a dictionary."""
+    later = lambda i: F.slice(rows, i + 2, F.size(rows))
+    return F.filter(rows, lambda row, i: ~F.exists(later(i), lambda other: other["player"] == row["player"]))
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and ``state``, an array of (player, stage, seat).
 
@@ -71,7 +77,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     df = replies.select("reply_id", "shot_id", "reply").distinct()
     df = df.withColumn("literal", _literal(F.col("reply")))
-    df = df.withColumn("raw", F.from_json("literal", "map<string,string>", JSON_OPTIONS))
+    # Read as a list of one object: text or a second object after the first makes it invalid or longer.
+    objects = F.from_json(F.concat(F.lit("["), "literal", F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    df = df.withColumn("raw", F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
     keys = F.array_sort(F.map_keys("raw"))
     columnar = keys == F.array(*[F.lit(k) for k in COLUMNAR_KEYS])
     lists = {k: F.from_json(F.col("raw")[k], "array<string>", JSON_OPTIONS) for k in COLUMNAR_KEYS}
@@ -99,7 +107,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
             e["value"]["table_position"].alias("seat"),
         ),
     )
-    state = F.when(reason.isNull(), F.when(columnar, columnar_rows).otherwise(nested_rows))
+    state = F.when(reason.isNull(), F.when(columnar, columnar_rows).otherwise(_last_per_player(nested_rows)))
     return df.select("reply_id", "shot_id", "reply", reason.alias("reason"), state.alias("state"))
 
 

@@ -321,16 +321,17 @@ def top_winners(winnings: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` players with the largest summed showdown winnings.
 
     The ordering is a distributed top-k (per-partition top ``n``, then a merge),
-    so no task ever holds more than ``n`` rows per partition.
+    so no task ever holds more than ``n`` rows per partition.  Sums are exact to
+    the cent, so equal totals rank by name.
     """
     per_player = (
         winnings.where(F.col("player").isNotNull())
         .groupBy("player")
-        .agg(F.sum("chips_won").alias("total_won"), F.count(F.when(F.col("chips_won") > 0, 1)).alias("n_won_hands"))
+        .agg(F.sum(F.col("chips_won").cast("decimal(18,2)")).alias("total_won"), F.count(F.when(F.col("chips_won") > 0, 1)).alias("n_won_hands"))
     )
     top = per_player.orderBy(F.col("total_won").desc(), F.col("player").asc()).limit(n)
     w = Window.orderBy(F.col("total_won").desc(), F.col("player").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "player", "total_won", "n_won_hands")
+    return top.select(F.row_number().over(w).alias("rank"), "player", F.col("total_won").cast("double").alias("total_won"), "n_won_hands")
 
 
 def preview(stats: DataFrame, keys: list[str], columns: list[str], n: int = 5) -> DataFrame:

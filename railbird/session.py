@@ -33,12 +33,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "railb
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only when
-    it is unset (local runs and tests) a fresh local folder is created and
-    registered, so ``DataFrame.checkpoint()`` works everywhere.
+    On a cluster this setting names storage every executor can reach, and it is
+    an error to leave it unset.  In local mode a fresh local folder is created
+    and registered instead, so ``DataFrame.checkpoint()`` works everywhere.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="railbird-ckpt-", dir="/tmp")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():

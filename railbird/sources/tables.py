@@ -22,14 +22,14 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+#: Session setting: deal the rows of input tables over so many partitions before they are parsed.
+SCAN_PARTITIONS_CONF = "railbird.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """``df`` dealt over the number of partitions that ``railbird.scanPartitions`` names; as scanned if it is unset.
 
-    A small table stored as one row group scans as one task; it is spread over
-    the cores with a round-robin shuffle.  A large table already has more
-    partitions than cores and is returned unchanged, with no shuffle.
+    Worth setting for a table stored as a few large row groups, which Spark reads with as few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

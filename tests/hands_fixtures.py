@@ -1,60 +1,47 @@
 """Hand histories made up for the tests (invented names and cards)."""
 
-GOLDEN = """PokerStars Hand #00000000101: Hold'em No Limit ($0.01/$0.02) - 2024/01/05 10:00:00
-Table 'Alpha' 6-max Seat #2 is the button
-Seat 1: ann ($1.84 in chips)
-Seat 2: bob ($2.04 in chips)
-Seat 3: cy ($0.37 in chips)
-Seat 4: dee ($2 in chips)
-Seat 5: eli ($2.25 in chips)
-Seat 6: fay ($0.96 in chips)
-cy: posts small blind $0.01
-dee: posts big blind $0.02
+GOLDEN = """PokerStars Hand #00000000777: Hold'em No Limit ($0.05/$0.10) - 2024/03/09 21:15:40
+Table 'Juniper' 6-max Seat #5 is the button
+Seat 1: oda ($7.35 in chips)
+Seat 2: pim ($12 in chips)
+Seat 5: rex ($10.40 in chips)
+Seat 6: sol ($9.10 in chips)
+sol: posts small blind $0.05
+oda: posts big blind $0.10
 *** HOLE CARDS ***
-eli: calls $0.02
-ann: folds
-bob: folds
-cy: calls $0.01
-dee: checks
-*** FLOP *** [Kd 8s 3h]
-cy: checks
-dee: checks
-eli: bets $0.05
-cy: calls $0.05
-dee: folds
-*** TURN *** [Kd 8s 3h] [Jc]
-cy: checks
-eli: checks
-*** RIVER *** [Kd 8s 3h Jc] [4d]
-cy: checks
-eli: bets $0.12
-cy: folds
-Uncalled bet ($0.12) returned to eli
+pim: raises $0.20 to $0.30
+rex: calls $0.30
+sol: folds
+oda: folds
+*** FLOP *** [9c 5d 2s]
+pim: bets $0.40
+rex: raises $0.80 to $1.20
+pim: calls $0.80
+*** TURN *** [9c 5d 2s] [Th]
+pim: checks
+rex: bets $1.50
+pim: folds
+Uncalled bet ($1.50) returned to rex
 *** SHOWDOWN ***
-eli collected $0.16 from pot
+rex collected $3.05 from pot
 *** SUMMARY ***
-Total pot $0.16 | Rake $0
-Seat 5: eli collected ($0.16)"""
+Total pot $3.15 | Rake $0.10
+Seat 5: rex (button) collected ($3.05)"""
 
 GOLDEN_ROWS = [
-    ("preflop", 1, "cy", "SB", "posts small blind $0.01", 0.36, 0.01, None, None),
-    ("preflop", 2, "dee", "BB", "posts big blind $0.02", 1.98, 0.03, None, None),
-    ("preflop", 3, "eli", "UTG", "calls $0.02", 2.23, 0.05, None, None),
-    ("preflop", 4, "ann", "HJ", "folds", 1.84, 0.05, None, None),
-    ("preflop", 5, "bob", "BTN", "folds", 2.04, 0.05, None, None),
-    ("preflop", 6, "cy", "SB", "calls $0.01", 0.35, 0.06, None, None),
-    ("preflop", 7, "dee", "BB", "checks", 1.98, 0.06, None, None),
-    ("flop", 1, "cy", "SB", "checks", 0.35, 0.00, None, None),
-    ("flop", 2, "dee", "BB", "checks", 1.98, 0.00, None, None),
-    ("flop", 3, "eli", "UTG", "bets $0.05", 2.18, 0.05, None, None),
-    ("flop", 4, "cy", "SB", "calls $0.05", 0.30, 0.10, None, None),
-    ("flop", 5, "dee", "BB", "folds", 1.98, 0.10, None, None),
-    ("turn", 1, "cy", "SB", "checks", 0.30, 0.10, None, None),
-    ("turn", 2, "eli", "UTG", "checks", 2.18, 0.10, None, None),
-    ("river", 1, "cy", "SB", "checks", 0.30, 0.10, None, None),
-    ("river", 2, "eli", "UTG", "bets $0.12", 2.06, 0.22, None, None),
-    ("river", 3, "cy", "SB", "folds", 0.30, 0.22, None, None),
-    ("showdown", 1, "eli", "UTG", None, 2.06, 0.22, "eli", 0.16),
+    ("preflop", 1, "sol", "SB", "posts small blind $0.05", 9.05, 0.05, None, None),
+    ("preflop", 2, "oda", "BB", "posts big blind $0.10", 7.25, 0.15, None, None),
+    ("preflop", 3, "pim", "UTG", "raises $0.20 to $0.30", 11.80, 0.35, None, None),
+    ("preflop", 4, "rex", "BTN", "calls $0.30", 10.10, 0.65, None, None),
+    ("preflop", 5, "sol", "SB", "folds", 9.05, 0.65, None, None),
+    ("preflop", 6, "oda", "BB", "folds", 7.25, 0.65, None, None),
+    ("flop", 1, "pim", "UTG", "bets $0.40", 11.40, 0.40, None, None),
+    ("flop", 2, "rex", "BTN", "raises $0.80 to $1.20", 9.30, 1.20, None, None),
+    ("flop", 3, "pim", "UTG", "calls $0.80", 10.60, 2.00, None, None),
+    ("turn", 1, "pim", "UTG", "checks", 10.60, 2.00, None, None),
+    ("turn", 2, "rex", "BTN", "bets $1.50", 7.80, 3.50, None, None),
+    ("turn", 3, "pim", "UTG", "folds", 10.60, 3.50, None, None),
+    ("showdown", 1, "rex", "BTN", None, 7.80, 3.50, "rex", 3.05),
 ]
 
 EDGES = """PokerStars Hand #00000000102: Hold'em No Limit ($0.01/$0.02) - 2024/01/05 10:02:00

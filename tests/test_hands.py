@@ -30,12 +30,12 @@ def test_line_ends_bom_and_blank_blocks_do_not_change_rows(spark):
 def test_misspelt_showdown_gives_no_winner(spark):
     text = GOLDEN.replace("*** SHOWDOWN ***", "*** SHOW DOWN ***")
     df = H.action_table(files(spark, ("a.txt", text)))
-    assert df.count() == 17
+    assert df.count() == 12
     assert df.where(F.col("winner").isNotNull()).count() == 0
 
 
 def test_whole_dollar_stakes_are_rejected_not_fatal(spark):
-    bad = GOLDEN.replace("($0.01/$0.02)", "($1/$2)")
+    bad = GOLDEN.replace("($0.05/$0.10)", "($1/$2)")
     f = files(spark, ("a.txt", bad + "\n\n\n" + EDGES))
     rejects = H.hand_rejects(f).collect()
     assert [(r.hand_idx, r.reason) for r in rejects] == [(0, "stakes")]
@@ -64,7 +64,7 @@ def test_header_errors_in_order(spark):
 
 def test_same_hand_in_two_files_is_parsed_twice(spark):
     df = H.action_table(files(spark, ("a.txt", GOLDEN), ("b.txt", GOLDEN)))
-    assert df.count() == 36
+    assert df.count() == 26
 
 
 def test_positions_wrap_round_six_seats(spark):

@@ -1,9 +1,14 @@
+import os
+import uuid
+from types import SimpleNamespace
 import base64
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from railbird.operators import inference as I
+from railbird.session import CHECKPOINT_CONF, checkpoint_root
 
 TEMPLATES = [(1, "describe_table", "Hi {hero}, keep {other} and player_info = {...}"),
              (3, "advise_move", "{user_poker_name}/{player}/{n_plays}: {current_situation}")]
@@ -61,3 +66,29 @@ def test_fill_template_is_single_pass(spark):
     col = I.fill_template("{user_poker_name}-{player}-{missing}", {"user_poker_name": F.col("user_poker_name"),
                                                                     "player": F.col("player")})
     assert df.select(col).first()[0] == "{player}-p-{missing}"
+
+
+def test_advice_from_a_model_whose_answers_vary(spark, tmp_out):
+    def random_model():
+        def model(text):
+            name = uuid.uuid4().hex
+            with open(f"{tmp_out}/{name}", "w") as call:  # one file per call
+                call.write(text)
+            return name
+
+        return model
+
+    columns = "reply_id long, shot_id long, user_poker_name string, stage string, player string, play string, seat string, n_plays long, n_raises long, n_wins long"
+    inputs = spark.createDataFrame([(i, i, "me", "flop", f"p{i}", "bet", "BB", 3, 1, 1) for i in range(6)], columns)
+    replies = spark.createDataFrame([(i, f"Hand {i % 3}. player_info = {{}}") for i in range(6)], "reply_id long, reply string")
+    advice = I.advise(inputs, replies, "{current_situation} {player}", random_model, tasks=3)
+    first, again = advice.collect(), advice.collect()
+    assert sorted(first) == sorted(again) and all(r.optimal_move for r in first)
+    assert len(os.listdir(tmp_out)) == 3 + 6
+
+
+def test_checkpoints_need_a_shared_folder_on_a_cluster():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=context)
+    with pytest.raises(ValueError, match=CHECKPOINT_CONF):
+        checkpoint_root(cluster)

@@ -24,11 +24,11 @@ def test_refresh_rebuilds_only_on_change_and_writes_manifest_last(spark, tmp_out
     paths = ingest.TablePaths.under(tmp_out)
     v1 = _files(spark, [("a.txt", GOLDEN, 10, T0)])
     assert ingest.refresh_action_table(spark, v1, paths) is True
-    assert spark.read.parquet(paths.actions).count() == 18
+    assert spark.read.parquet(paths.actions).count() == 13
     assert ingest.refresh_action_table(spark, v1, paths) is False
     v2 = _files(spark, [("a.txt", GOLDEN, 10, T0), ("b.txt", EDGES, 20, T1)])
     assert ingest.refresh_action_table(spark, v2, paths) is True
-    assert spark.read.parquet(paths.actions).count() == 28
+    assert spark.read.parquet(paths.actions).count() == 23
     assert sorted(r.path for r in spark.read.parquet(paths.manifest).collect()) == ["a.txt", "b.txt"]
 
 
@@ -43,5 +43,5 @@ def test_upsert_equals_full_rebuild(spark, tmp_out):
     full = ingest.TablePaths.under(f"{tmp_out}/full")
     ingest.ingest_histories(v2, full)
     a, b = spark.read.parquet(new.actions), spark.read.parquet(full.actions)
-    assert a.count() == b.count() == 18 + 18 + 10
+    assert a.count() == b.count() == 13 + 13 + 10
     assert a.exceptAll(b).count() == 0

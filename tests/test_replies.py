@@ -63,3 +63,17 @@ def test_latest_reply_per_screenshot(spark):
 def test_prose_is_text_before_last_marker(spark):
     df = spark.createDataFrame([("a {x} player_info = b player_info = {}",)], "reply string")
     assert df.select(RP.prose(df.reply)).first()[0] == "a {x} player_info = b "
+
+
+def test_text_after_the_literal_and_repeated_names(spark):
+    one = "{'a': {'game_phase': 'flop', 'table_position': 'BB'}}"
+    rows = [
+        (1, 1, f"player_info = {one} Note {{x}}"),
+        (2, 1, f"player_info = {one}{one}"),
+        (3, 1, f"player_info = {one}, {one}"),
+        (4, 1, f"player_info = {one[:-1]}, 'a': {{'game_phase': 'turn', 'table_position': 'SB'}}}}"),
+    ]
+    parsed = RP.parse_replies(replies(spark, rows))
+    assert {r.reply_id: r.reason for r in RP.reply_rejects(parsed).collect()} == {i: "bad_literal" for i in (1, 2, 3)}
+    state = RP.table_state(parsed, shots(spark, [(1, None)]))
+    assert [(r.player, r.stage, r.seat) for r in state.collect()] == [("a", "turn", "SB")]

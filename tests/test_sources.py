@@ -16,7 +16,7 @@ def test_history_dir_reads_whole_files_with_odd_names(spark, tmp_out):
     row = files.first()
     assert row.path.endswith(name.replace(" ", "%20")) or row.path.endswith(name)
     assert row.length == os.path.getsize(os.path.join(d, name))
-    assert H.action_table(files).count() == 18
+    assert H.action_table(files).count() == 13
     assert list_files(spark, os.path.join(tmp_out, "hh")).count() == 1
 
 

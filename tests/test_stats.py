@@ -17,11 +17,10 @@ def depth_rows(spark, text):
 
 def test_golden_depth_statistics(spark):
     assert depth_rows(spark, GOLDEN) == sorted([
-        ("ann", "preflop", "HJ", 1, 0, 0, 1, 1, 0, 0, 0, 0),
-        ("bob", "preflop", "BTN", 1, 0, 0, 1, 1, 0, 0, 0, 0),
-        ("cy", "river", "SB", 1, 0, 1, 0, 1, 3, 2, 0, 0),
-        ("dee", "flop", "BB", 1, 0, 1, 0, 1, 2, 0, 0, 0),
-        ("eli", "river", "UTG", 1, 1, 0, 0, 0, 1, 1, 2, 0),
+        ("oda", "preflop", "BB", 1, 0, 1, 0, 1, 0, 0, 0, 0),
+        ("pim", "turn", "UTG", 1, 0, 1, 0, 1, 1, 1, 1, 1),
+        ("rex", "turn", "BTN", 1, 1, 0, 0, 0, 0, 1, 1, 1),
+        ("sol", "preflop", "SB", 1, 0, 1, 0, 1, 0, 0, 0, 0),
     ])
 
 
@@ -36,9 +35,10 @@ def test_edge_depth_statistics(spark):
 
 def test_golden_street_statistics(spark):
     bs = S.by_stage(H.action_table(files(spark, ("a.txt", GOLDEN))))
-    assert bs.count() == 13
-    assert bs.where(F.col("raises_per_hand") != 0).count() == 0
-    assert bs.where(F.col("per_raises_won").isNotNull()).count() == 0
+    assert bs.count() == 9
+    raised = {(r.player, r.stage): (r.raises_per_hand, r.per_raises_won) for r in bs.where("n_raises > 0").collect()}
+    assert raised == {("pim", "preflop"): (1.0, 0.0), ("rex", "flop"): (1.0, 1.0)}
+    assert bs.where("n_raises = 0 and (raises_per_hand <> 0 or per_raises_won is not null)").count() == 0
     assert S.by_stage(H.action_table(files(spark, ("b.txt", EDGES)))).count() == 7
 
 
@@ -107,3 +107,10 @@ def test_statistics_plan_shuffles_action_rows_once(spark):
     plan = S.by_stage(actions)._jdf.queryExecution().executedPlan().toString()
     # One exchange by (player, hand_id) and one for the final roll-up.
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_equal_winnings_rank_by_name(spark):
+    # Made-up winnings: both players won 0.60, in parts whose sums differ as doubles.
+    rows = [("b", "1", 0.1), ("b", "2", 0.2), ("b", "3", 0.3), ("a", "4", 0.3), ("a", "5", 0.3), ("c", "6", 0.0)]
+    top = S.top_winners(spark.createDataFrame(rows, "player string, hand_id string, chips_won double"))
+    assert [tuple(r) for r in top.collect()] == [(1, "a", 0.6, 2), (2, "b", 0.6, 3), (3, "c", 0.0, 0)]
