@@ -371,6 +371,35 @@ def parse_hands(hands: DataFrame, with_events: bool = True) -> DataFrame:
     return with_header(hands).withColumn("parsed", parsed_column(with_events))
 
 
+def hand_replay(files: DataFrame) -> DataFrame:
+    """One row per accepted hand occurrence with its action-table rows as an array in line order.
+
+    The array is the one the parse builds, so nothing is shuffled or grouped.
+    """
+    parsed = parse_hands(split_hands(read_histories(files))).where(F.col("error").isNull())
+
+    def entry(e: Column) -> Column:
+        return F.struct(
+            e["line_no"].alias("line_no"),
+            e["sub"].alias("sub"),
+            e["stage"].alias("stage"),
+            e["sequential_number"].alias("sequential_number"),
+            _player(e).alias("player"),
+            e["seat"].alias("seat"),
+            e["action"].alias("action"),
+            e["winner"].alias("winner"),
+            *[e[c].cast("double").alias(c) for c in ("chips_won", "chips", "pot")],
+        )
+
+    events = F.transform("parsed.events", entry)
+    return parsed.select(*HAND_KEY, *HEADER_COLUMNS, F.size("parsed.events").cast("long").alias("n_events"), events.alias("events"))
+
+
+def _player(event) -> Column:
+    """Who an event belongs to: the actor, or the winner of a payout if a seat line names them."""
+    return F.when(event["sub"] == 0, event["name"]).when(event["roster_line_no"].isNotNull(), event["winner"])
+
+
 def _action_rows_from(parsed: DataFrame) -> DataFrame:
     ev = _explode_rows(parsed, "parsed.events", *HAND_KEY, *HEADER_COLUMNS)
     return ev.select(
@@ -380,9 +409,7 @@ def _action_rows_from(parsed: DataFrame) -> DataFrame:
         "sub",
         *HEADER_COLUMNS,
         "seat",
-        F.when(F.col("sub") == 0, F.col("name"))
-        .when(F.col("roster_line_no").isNotNull(), F.col("winner"))
-        .alias("player"),
+        _player(ev).alias("player"),
         F.col("chips_inicial").cast("double").alias("chips_inicial"),
         F.col("chips").cast("double").alias("chips"),
         "stage",

@@ -13,7 +13,7 @@ A call that raises gives a NULL reply and the job goes on.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,10 @@ from railbird.session import scratch_path
 Model = Callable[[str], str]
 ModelFactory = Callable[[], Model]
 
+#: Image bytes to boxes in order, each (cls, conf, x1, y1, x2, y2).
+Detector = Callable[[bytes], Iterable[tuple]]
+DetectorFactory = Callable[[], Detector]
+
 DATA_URI_PREFIX = "data:image/png;base64,"
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
@@ -190,3 +194,35 @@ def advise(
     req = situations.withColumn("advice_request", fill_template(advice_template, values))
     moves = batch_infer(req, model_factory, "advice_request", concurrency, tasks).withColumnRenamed("reply", "optimal_move")
     return moves.select("reply_id", "shot_id", "player", "current_situation", "advice_request", "optimal_move")
+
+
+BOXES = "shot_id long, box_idx int, cls int, conf double, x1 double, y1 double, x2 double, y2 double, failed int"
+
+
+def detect_objects(
+    images: DataFrame, detector_factory: DetectorFactory, out_path: str, tasks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Run a caller's detector over ``(shot_id, content)``; returns its boxes and the images it failed on.
+
+    Each image is shown to the detector once per successful task: boxes and failures are saved in one pass under
+    ``out_path`` and read back.  A call that raises marks only its own image as failed.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        detector = detector_factory()
+        for pdf in batches:
+            rows = []
+            for shot_id, content in zip(pdf["shot_id"], pdf["content"], strict=True):
+                try:
+                    boxes = [(int(cls), conf, *corners) for cls, conf, *corners in detector(content)]
+                    rows += [(shot_id, i, *box, 0) for i, box in enumerate(boxes)]
+                except Exception:
+                    rows.append((shot_id, *[None] * 7, 1))
+            columns = ["shot_id", "box_idx", "cls", "conf", "x1", "y1", "x2", "y2", "failed"]
+            yield pd.DataFrame(rows, columns=columns).astype({"box_idx": "Int32", "cls": "Int32"})
+
+    spark = images.sparkSession
+    dealt = images.select("shot_id", "content").repartition(tasks or spark.sparkContext.defaultParallelism, "shot_id")
+    dealt.mapInPandas(run, BOXES).write.partitionBy("failed").parquet(out_path)
+    saved = spark.read.schema(BOXES).parquet(out_path)
+    return saved.where("failed = 0").drop("failed"), saved.where("failed = 1").select("shot_id")

@@ -148,6 +148,25 @@ def opponent_depth_stats(state: DataFrame, depth_stats: DataFrame) -> DataFrame:
     )
 
 
+def opponent_lookup(state: DataFrame, depth_stats: DataFrame, street_stats: DataFrame) -> DataFrame:
+    """Depth statistics of each opponent at the position read, with the street statistics of the stage read.
+
+    Opponents without history drop out; street figures are NULL when the player never got to that stage there.
+    """
+    depth = depth_stats.select(
+        "player", "seat", "max_stage", "stage_reached", "hands_won", "hands_lost", "hands_null", "n_raises"
+    )
+    street = street_stats.select(
+        "player", "seat", "stage", F.col("n_hands").alias("street_hands"), F.col("n_raises").alias("street_raises"),
+        "raises_per_hand", "per_raises_won",
+    )
+    found = state.join(depth, ["player", "seat"]).join(street, ["player", "seat", "stage"], "left")
+    return found.select(
+        "reply_id", "shot_id", "player", "seat", "stage", "max_stage", "stage_reached", "hands_won", "hands_lost",
+        "hands_null", "n_raises", "street_hands", "street_raises", "raises_per_hand", "per_raises_won",
+    )
+
+
 def advice_inputs(state: DataFrame, screenshots: DataFrame, depth_stats: DataFrame) -> DataFrame:
     """Per opponent: hero, stage, seat, play faced and summed history counts (0 without history)."""
     history = depth_stats.groupBy("player", "seat").agg(

@@ -18,7 +18,7 @@ investment or winnings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.functions import patterns as P
@@ -309,6 +309,57 @@ def raise_rate_by_position(street_stats: DataFrame) -> DataFrame:
     return with_raise_ratios(out)
 
 
+def player_position_profile(actions: DataFrame) -> DataFrame:
+    """Per player and position: share of hands voluntarily played before the flop, and share raised.
+
+    Posting blinds, checking and folding are not voluntary play.  Copies of a hand count once.
+    """
+    preflop = action_features(actions).where(
+        (F.col("stage") == "preflop") & F.col("player").isNotNull() & F.col("seat").isNotNull()
+    )
+    hands = preflop.groupBy("player", "seat", "hand_id").agg(
+        F.max(F.greatest("call", "bet", "raise")).alias("played"), F.max("raise").alias("raised")
+    )
+    totals = hands.groupBy("player", "seat").agg(
+        F.count("hand_id").alias("n_hands"), F.sum("played").alias("n_played"), F.sum("raised").alias("n_raised")
+    )
+    return totals.withColumns(
+        {"played_share": F.col("n_played") / F.col("n_hands"), "raised_share": F.col("n_raised") / F.col("n_hands")}
+    )
+
+
+def _combo(action: Column) -> Column:
+    """Two shown cards as ``AKs``, ``T9o`` or ``77``; NULL when the first brackets do not hold exactly two cards."""
+    ranks = "23456789TJQKA"
+    cards = r"^[^\[]*\[([2-9TJQKA])([cdhs]) ([2-9TJQKA])([cdhs])\]"
+    one, other = F.regexp_extract(action, cards, 1), F.regexp_extract(action, cards, 3)
+    suited = F.when(F.regexp_extract(action, cards, 2) == F.regexp_extract(action, cards, 4), "s").otherwise("o")
+    falling = F.position(one, F.lit(ranks)) > F.position(other, F.lit(ranks))
+    return (
+        F.when(~action.contains("shows") | (one == ""), F.lit(None).cast("string"))
+        .when(one == other, F.concat(one, other))
+        .when(falling, F.concat(one, other, suited))
+        .otherwise(F.concat(other, one, suited))
+    )
+
+
+def shown_ranges(actions: DataFrame) -> DataFrame:
+    """Starting hands shown at showdown per player and position, and how many were raised preflop or won.
+
+    The rows of a player's hand are reduced to one before the roll-up, so copies of a hand count once.
+    """
+    shown = F.when((F.col("stage") == "showdown") & F.col("seat").isNotNull(), _combo(F.col("action")))
+    feats = action_features(actions).where(F.col("player").isNotNull()).withColumn("combo", shown)
+    hands = feats.groupBy(*PH).agg(
+        F.max(F.when(F.col("stage") == "preflop", F.col("raise")).otherwise(0)).alias("raised"),
+        F.when(F.max("chips_won") > 0, 1).otherwise(0).alias("won"),
+        F.collect_set(F.when(F.col("combo").isNotNull(), F.struct("seat", "combo"))).alias("shown"),
+    )
+    return hands.select("player", "raised", "won", F.inline("shown")).groupBy("player", "seat", "combo").agg(
+        F.count(F.lit(1)).alias("n_shown"), F.sum("raised").cast("long").alias("n_raised"), F.sum("won").cast("long").alias("n_won")
+    )
+
+
 def table_activity(actions: DataFrame) -> DataFrame:
     return actions.groupBy("table").agg(
         F.count_distinct("hand_id").alias("n_hands"),

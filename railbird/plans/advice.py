@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from railbird.operators import inference as I
 from railbird.operators import replies as RP
 from railbird.operators import stats as S
-from railbird.plans import histories
+from railbird.plans import histories, statistics
+from railbird.schemas import BY_STAGE, STAGES_REACHED
 from railbird.sources.tables import read_table, write_table
 
 
@@ -63,6 +64,21 @@ def advice_inputs(spark: SparkSession, base: str) -> DataFrame:
     return RP.advice_inputs(extract_table_state(spark, base), screenshots(spark, base), _depth_stats(spark, base))
 
 
+def look_up_opponents(spark: SparkSession, state: DataFrame, stages_path: str, by_stage_path: str) -> DataFrame:
+    """Find opponents in the two statistics tables a statistics job saved; no history file is read."""
+    return RP.opponent_lookup(
+        state,
+        spark.read.schema(STAGES_REACHED).parquet(stages_path),
+        spark.read.schema(BY_STAGE).parquet(by_stage_path),
+    )
+
+
+def opponent_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Save the statistics of the stored histories, then look up the opponents on the screenshots in them."""
+    stages_path, by_stage_path = statistics.save_statistics(spark, base)
+    return look_up_opponents(spark, extract_table_state(spark, base), stages_path, by_stage_path)
+
+
 # ------------------------------------------------------------- model jobs
 
 

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railbird.operators import forecast as FC
 from railbird.operators import hands as H
 from railbird.operators import reports as R
+from railbird.operators import results as RS
 from railbird.operators import stats as S
 from railbird.operators.manifest import diff_manifest as _diff
 from railbird.plans.ingest import ingest_to_scratch, listing_of
-from railbird.sources.tables import read_actions, read_table, spread
+from railbird.session import checkpoint_root, scratch_path
+from railbird.sources.tables import read_actions, read_table, spread, write_table
 
 
 def history_files(spark: SparkSession, base: str) -> DataFrame:
@@ -121,6 +124,43 @@ def duplicate_hands(spark: SparkSession, base: str) -> DataFrame:
     return R.duplicate_hands(history_files(spark, base))
 
 
+def write_hand_replay(files: DataFrame, path: str) -> None:
+    """Save the replay table, with a Bloom filter of the hand ids of each row group for lookups."""
+    replay = H.hand_replay(files).write.mode("overwrite").option("parquet.bloom.filter.enabled#hand_id", "true")
+    replay.parquet(path)
+
+
+def find_hand(spark: SparkSession, path: str, hand_id: str) -> DataFrame:
+    """All occurrences of one hand from a saved replay table; no history file is read."""
+    return spark.read.parquet(path).where(F.col("hand_id") == hand_id)
+
+
+def hand_replay(spark: SparkSession, base: str) -> DataFrame:
+    path = scratch_path(spark, "replay")
+    write_hand_replay(history_files(spark, base), path)
+    return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------- results
+
+
+def hand_results(spark: SparkSession, base: str) -> DataFrame:
+    return RS.hand_results(history_files(spark, base))
+
+
+def player_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return RS.player_sessions(hand_results(spark, base))
+
+
+def screenshot_hands(spark: SparkSession, base: str) -> DataFrame:
+    """Match screenshots with hands; only the results of players who took screenshots are saved and compared."""
+    shots = read_table(spark, base, "screenshots")
+    heroes = shots.select(F.col("hero").alias("player")).distinct()
+    path = scratch_path(spark, "hero-results")
+    write_table(hand_results(spark, base).join(heroes, "player", "left_semi"), path)
+    return RS.screenshot_hands(shots, spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -186,6 +226,27 @@ def raise_rate_by_position(spark: SparkSession, base: str) -> DataFrame:
     return S.raise_rate_by_position(S.by_stage(actions(spark, base)))
 
 
+def player_position_profile(spark: SparkSession, base: str) -> DataFrame:
+    return S.player_position_profile(actions(spark, base))
+
+
+def shown_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return S.shown_ranges(actions(spark, base))
+
+
+def predict_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Learn from the first four fifths of all hands, save what was learned, and forecast the decisions of the rest."""
+    checkpoint_root(spark)
+    made = FC.decisions(actions(spark, base)).checkpoint()
+    past, later = FC.split_by_time(made, FC.last_learning_hand(made))
+    learned = scratch_path(spark, "learned-actions")
+    write_table(FC.learn_actions(past), learned)
+    shares = [f"p_{flag}" for flag in S.FLAGS]
+    return FC.forecast(later, spark.read.parquet(learned)).select(
+        *FC.DECISION_KEY, "hand_id", "player", "stage", "actual", *shares
+    )
+
+
 def table_activity(spark: SparkSession, base: str) -> DataFrame:
     return S.table_activity(actions(spark, base))
 

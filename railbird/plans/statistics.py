@@ -27,9 +27,15 @@ def write_player_statistics(spark: SparkSession, actions_path: str, stages_path:
     write_table(S.by_stage_from(marked).select(*BY_STAGE.fieldNames()), by_stage_path)
 
 
-def player_statistics(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest the history files, run the statistics job, return the street statistics."""
+def save_statistics(spark: SparkSession, base: str) -> tuple[str, str]:
+    """Ingest the stored history files and run the statistics job; returns where the two tables lie."""
     paths = ingest_to_scratch(spark, spread(read_table(spark, base, "hand_files")), "ingest")
     out = scratch_path(spark, "statistics")
-    write_player_statistics(spark, paths.actions, f"{out}/stages_reached", f"{out}/by_stage")
-    return spark.read.schema(BY_STAGE).parquet(f"{out}/by_stage")
+    saved = f"{out}/stages_reached", f"{out}/by_stage"
+    write_player_statistics(spark, paths.actions, *saved)
+    return saved
+
+
+def player_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the history files, run the statistics job, return the street statistics."""
+    return spark.read.schema(BY_STAGE).parquet(save_statistics(spark, base)[1])

@@ -92,3 +92,21 @@ def test_checkpoints_need_a_shared_folder_on_a_cluster():
     cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=context)
     with pytest.raises(ValueError, match=CHECKPOINT_CONF):
         checkpoint_root(cluster)
+
+
+def test_detector_keeps_boxes_and_lists_failed_images(spark, tmp_out):
+    def one_box_per_byte():
+        def detector(content):
+            if not content:
+                raise ValueError("made up for the test: an empty image")
+            return [(b, None, 1.0, 2.0, 3.0, 4.0) for b in content]
+
+        return detector
+
+    shots = spark.createDataFrame([(1, b"\x05\x07"), (2, b""), (3, b"\x05\x07"), (4, None)], "shot_id long, content binary")
+    boxes, failed = I.detect_objects(shots, one_box_per_byte, f"{tmp_out}/boxes")
+    assert sorted((r.shot_id, r.box_idx, r.cls, r.conf, r.y2) for r in boxes.collect()) == [
+        (1, 0, 5, None, 4.0), (1, 1, 7, None, 4.0), (3, 0, 5, None, 4.0), (3, 1, 7, None, 4.0)]
+    assert sorted(r.shot_id for r in failed.collect()) == [2, 4]
+    boxes, failed = I.detect_objects(shots.limit(0), one_box_per_byte, f"{tmp_out}/none")
+    assert boxes.count() == failed.count() == 0

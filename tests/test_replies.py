@@ -77,3 +77,19 @@ def test_text_after_the_literal_and_repeated_names(spark):
     assert {r.reply_id: r.reason for r in RP.reply_rejects(parsed).collect()} == {i: "bad_literal" for i in (1, 2, 3)}
     state = RP.table_state(parsed, shots(spark, [(1, None)]))
     assert [(r.player, r.stage, r.seat) for r in state.collect()] == [("a", "turn", "SB")]
+
+
+def test_opponent_lookup_joins_saved_statistics(spark):
+    from railbird.operators import replies as RP
+
+    state = spark.createDataFrame(
+        [(1, 1, "ann", "flop", "SB"), (1, 1, "ann", "flop", "SB"), (1, 1, "bob", "turn", "BB"), (1, 1, "eve", "turn", "BB")],
+        "reply_id long, shot_id long, player string, stage string, seat string")
+    depth = spark.createDataFrame(
+        [("ann", "SB", None, 1, 0, 1, 0, 2), ("ann", "BB", "flop", 9, 9, 9, 9, 9), ("bob", "BB", "turn", 4, 1, 2, 1, 0)],
+        "player string, seat string, max_stage string, stage_reached long, hands_won long, hands_lost long, hands_null long, n_raises long")
+    street = spark.createDataFrame([("ann", "SB", "flop", 5, 3, 0.6, 0.5), ("bob", "BB", "flop", 8, 8, 1.0, 1.0)],
+        "player string, seat string, stage string, n_hands long, n_raises long, raises_per_hand double, per_raises_won double")
+    got = sorted(tuple(r)[2:] for r in RP.opponent_lookup(state, depth, street).collect())
+    ann = ("ann", "SB", "flop", None, 1, 0, 1, 0, 2, 5, 3, 0.6, 0.5)
+    assert got == [ann, ann, ("bob", "BB", "turn", "turn", 4, 1, 2, 1, 0, None, None, None, None)]
