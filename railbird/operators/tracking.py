@@ -44,13 +44,15 @@ def distinct_boxes(detections: DataFrame) -> DataFrame:
     return detections.repartition(*FRAME_KEY).dropDuplicates(BOX_KEY)
 
 
-def first_target_box(frames: DataFrame, detections: DataFrame, target_cls: int = TARGET_CLASS) -> DataFrame:
-    """Per frame: distinct box count and the target box with the smallest box_idx."""
+def first_target_box(
+    frames: DataFrame, detections: DataFrame, target_cls: int = TARGET_CLASS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per frame: distinct box count and the target box with the smallest box_idx, then the frame columns in ``keep``."""
     per_frame = distinct_boxes(detections).groupBy(*FRAME_KEY).agg(
         F.count(F.lit(1)).alias("n_boxes"),
         F.min_by(F.struct("x1", "y1", "x2", "y2"), F.when(F.col("cls") == target_cls, F.col("box_idx"))).alias("b"),
     )
-    out = frames.select(*FRAME_KEY).join(per_frame, FRAME_KEY, "left")
+    out = frames.select(*FRAME_KEY, *keep).join(per_frame, FRAME_KEY, "left")
     return out.select(
         *FRAME_KEY,
         F.coalesce(F.col("n_boxes"), F.lit(0)).cast("long").alias("n_boxes"),
@@ -59,6 +61,7 @@ def first_target_box(frames: DataFrame, detections: DataFrame, target_cls: int =
         F.col("b.y1").alias("by1"),
         F.col("b.x2").alias("bx2"),
         F.col("b.y2").alias("by2"),
+        *keep,
     )
 
 

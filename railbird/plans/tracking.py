@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbird.operators import tracking as TR
-from railbird.session import scratch_path
+from railbird.session import checkpoint_root, scratch_path
 from railbird.sources.tables import read_table
 
 
-def _targets(spark: SparkSession, base: str) -> DataFrame:
-    frames = read_table(spark, base, "frames")
-    boxes = TR.first_target_box(frames, read_table(spark, base, "detections"))
-    sizes = frames.select(*TR.FRAME_KEY, "width", "height").dropDuplicates(TR.FRAME_KEY)
-    return boxes.join(sizes, TR.FRAME_KEY)
+def frame_targets(spark: SparkSession, base: str) -> DataFrame:
+    """First target boxes with the frame's size and time, saved once: the replay passes over them several times."""
+    checkpoint_root(spark)
+    frames = read_table(spark, base, "frames").dropDuplicates(TR.FRAME_KEY)
+    detections = read_table(spark, base, "detections")
+    return TR.first_target_box(frames, detections, keep=("width", "height", "captured_at")).checkpoint()
 
 
 def first_target_box(spark: SparkSession, base: str) -> DataFrame:
@@ -22,21 +23,23 @@ def first_target_box(spark: SparkSession, base: str) -> DataFrame:
 
 
 def track_roi(spark: SparkSession, base: str) -> DataFrame:
-    return TR.track_roi(_targets(spark, base)).select(*TR.FRAME_KEY, "misses", "x1", "y1", "x2", "y2")
+    return TR.track_roi(frame_targets(spark, base)).select(*TR.FRAME_KEY, "misses", "x1", "y1", "x2", "y2")
 
 
 def roi_resets_per_stream(spark: SparkSession, base: str) -> DataFrame:
-    return TR.roi_resets_per_stream(TR.track_roi(_targets(spark, base)))
+    return TR.roi_resets_per_stream(TR.track_roi(frame_targets(spark, base)))
 
 
 def detection_class_counts(spark: SparkSession, base: str) -> DataFrame:
     return TR.detection_class_counts(read_table(spark, base, "detections"), read_table(spark, base, "detector_classes"))
 
 
-def write_validated_detections(frames: DataFrame, detections: DataFrame, out: str) -> tuple[str, str]:
-    """Write the cleaned log and the quarantine in one pass; return both paths."""
-    TR.validated_detections(frames, detections).write.mode("overwrite").partitionBy("known_frame").parquet(out)
-    return f"{out}/known_frame=true", f"{out}/known_frame=false"
+def write_validated_detections(frames: DataFrame, detections: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the cleaned log and the quarantine in one pass; return both as saved.  Either may be empty."""
+    checked = TR.validated_detections(frames, detections)
+    checked.write.mode("overwrite").partitionBy("known_frame").parquet(out)
+    saved = frames.sparkSession.read.schema(checked.schema).parquet(out)
+    return saved.where("known_frame").drop("known_frame"), saved.where("not known_frame").drop("known_frame")
 
 
 def validated_detections(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +47,7 @@ def validated_detections(spark: SparkSession, base: str) -> DataFrame:
     valid, _ = write_validated_detections(
         read_table(spark, base, "frames"), read_table(spark, base, "detections"), scratch_path(spark, "detections")
     )
-    return spark.read.parquet(valid)
+    return valid
 
 
 # Expected results as SQL (DuckDB, tables registered as views under their names), for checks.

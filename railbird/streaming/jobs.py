@@ -247,36 +247,40 @@ def start_class_count_stream(
 
 # ------------------------------------------------------------------- tracking
 
-ROI_STATE = "x1 double, y1 double, x2 double, y2 double, misses long, last_frame_no long"
-ROI_OUTPUT = "stream_id long, frame_no long, misses long, x1 double, y1 double, x2 double, y2 double"
+FRAME = ["frame_no", "at", "n_boxes", "hit", "bx1", "by1", "bx2", "by2", "width", "height"]
+ROI_STATE = "region array<double>, misses long, last_frame_no long, newest double, held array<array<double>>"
+ROI_OUTPUT = (
+    "stream_id long, frame_no long, misses long, x1 double, y1 double, x2 double, y2 double, late boolean"
+)
 
 
-def _roi_step(max_misses: int) -> Callable:
+def _roi_step(max_misses: int, wait_seconds: float) -> Callable:
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("frame_no")
-        if state.exists:
-            x1, y1, x2, y2, misses, last = state.get
-        else:
-            first = rows.iloc[0]
-            x1, y1, x2, y2, misses, last = 0.0, 0.0, float(first["width"]), float(first["height"]), 0, None
+        region, misses, last, newest, held = state.get if state.exists else (None, 0, None, float("-inf"), [])
+        arrived = [row for pdf in batches for row in pdf[FRAME].astype("float64").to_numpy().tolist()]
+        frames = [row for row in arrived if row[0] == row[0]]
+        ended = len(frames) < len(arrived)
+        newest = max([newest, *(row[1] for row in frames)])
+        waiting = sorted([*held, *frames])
+        due = len(waiting) if ended else sum(row[1] <= newest - wait_seconds for row in waiting)
         out = []
-        for r in rows.itertuples(index=False):
-            if last is not None and r.frame_no <= last:
+        for frame_no, _, n_boxes, hit, bx1, by1, bx2, by2, width, height in waiting[:due]:
+            if last is not None and frame_no <= last:
+                out.append((key[0], int(frame_no), None, None, None, None, None, True))
                 continue
-            if r.hit:
-                x1 = x1 + r.bx1 - 2
-                y1 = y1 + r.by1 - 2
-                x2 = x1 + (r.bx2 - r.bx1) + 3
-                y2 = y1 + (r.by2 - r.by1) + 5
+            x1, y1, x2, y2 = region or (0.0, 0.0, width, height)
+            if hit:
+                x1, y1 = x1 + bx1 - 2, y1 + by1 - 2
+                x2, y2 = x1 + (bx2 - bx1) + 3, y1 + (by2 - by1) + 5
                 misses = 0
             else:
-                misses += max(int(r.n_boxes), 1)
-            if misses >= max_misses:
-                x1, y1, x2, y2 = 0.0, 0.0, float(r.width), float(r.height)
-            last = int(r.frame_no)
-            out.append((key[0], int(r.frame_no), misses, x1, y1, x2, y2))
-        state.update((x1, y1, x2, y2, misses, last))
-        yield pd.DataFrame(out, columns=["stream_id", "frame_no", "misses", "x1", "y1", "x2", "y2"])
+                misses += max(int(n_boxes), 1)
+            region = [0.0, 0.0, width, height] if misses >= max_misses else [x1, y1, x2, y2]
+            last = int(frame_no)
+            out.append((key[0], last, misses, *region, False))
+        state.update((region, misses, last, newest, waiting[due:]))
+        columns = ["stream_id", "frame_no", "misses", "x1", "y1", "x2", "y2", "late"]
+        yield pd.DataFrame(out, columns=columns).astype({"misses": "Int64", "late": "bool"})
 
     return step
 
@@ -284,23 +288,32 @@ def _roi_step(max_misses: int) -> Callable:
 def start_roi_stream(
     targets: DataFrame,
     out_root: str,
+    late_root: str,
     checkpoint: str,
     max_misses: int = TR.MAX_MISSES,
+    wait_minutes: float = 180,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Track the region of interest per stream as per-frame targets arrive.
+    """Track the region of interest per recording as per-frame targets arrive, in whatever order.
+
+    ``targets`` are first target boxes with the frame's ``width``, ``height`` and ``captured_at``.  A frame is held until
+    one captured ``wait_minutes`` later has arrived from the same recording, then frames are replayed in order.  A frame
+    that arrives after later ones were replayed goes to ``late_root`` instead of ``out_root``, so both together hold
+    every frame.  A row without ``frame_no`` ends its recording: the frames still held are replayed at once.
 
-    State per stream is the region, the miss count and the last frame number;
-    it lives in the checkpoint, so a restart continues where it stopped.  Rows
-    of a micro-batch are sorted per stream, and frames at or before the last
-    one seen are skipped.
+    State per recording is the region, the miss count and the frames held; it lives in the checkpoint, so a restart
+    continues where it stopped.
     """
-    tracked = targets.groupBy("stream_id").applyInPandasWithState(
-        _roi_step(max_misses), ROI_OUTPUT, ROI_STATE, "append", GroupStateTimeout.NoTimeout
+    timed = targets.withColumn("at", F.unix_micros("captured_at") / 1_000_000)
+    tracked = timed.select("stream_id", *FRAME).groupBy("stream_id").applyInPandasWithState(
+        _roi_step(max_misses, wait_minutes * 60), ROI_OUTPUT, ROI_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_path(out_root, batch_id))
+        batch.persist()
+        write_table(batch.where("not late").drop("late"), batch_path(out_root, batch_id))
+        write_table(batch.where("late").select("stream_id", "frame_no"), batch_path(late_root, batch_id))
+        batch.unpersist()
 
     return _run(tracked.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)

@@ -86,3 +86,40 @@ def test_first_target_box_dedups_and_keeps_empty_frames(spark):
     assert counts[(1, 4)] == (1, 1, None, None)
     valid = TR.validated_detections(frames.withColumn("captured_at", F.lit(t)), det)
     assert valid.where("known_frame").count() == 4 and valid.where("not known_frame").count() == 1
+
+
+def test_stream_waits_for_late_frames_and_sets_aside_later_ones(spark, tmp_out):
+    import datetime as dt
+
+    from railbird.streaming import jobs as J
+
+    schema = TARGET_SCHEMA + ", captured_at timestamp"
+    rng = random.Random(5)
+    rows = []
+    for n in range(60):
+        hit = rng.random() < 0.4
+        box = (float(rng.randint(-1, 40)), 7.0, 90.0, 80.0) if hit else (None,) * 4
+        rows.append((1, n, 640, 480, 2 if hit else rng.choice([0, 1, 3]), hit, *box, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=n)))
+    # Frame 20 arrives 10 minutes late and is waited for; frame 3 arrives after frame 30 was replayed.
+    first = [r for r in rows if r[1] < 30 and r[1] not in (3, 20)]
+    second = [r for r in rows if r[1] >= 30 or r[1] == 20]
+    last = [rows[3], (1, *[None] * 10)]
+    for wave in (first, second, last):
+        spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(f"{tmp_out}/in")
+        stream = J.table_stream(spark, f"{tmp_out}/in", spark.createDataFrame([], schema).schema)
+        J.start_roi_stream(stream, f"{tmp_out}/out", f"{tmp_out}/late", f"{tmp_out}/ckpt", wait_minutes=15).awaitTermination()
+    assert [(r.stream_id, r.frame_no) for r in J.read_batches(spark, f"{tmp_out}/late").collect()] == [(1, 3)]
+    got = {(r.stream_id, r.frame_no): (r.misses, r.x1, r.y1, r.x2, r.y2) for r in J.read_batches(spark, f"{tmp_out}/out").collect()}
+    assert got == replay([r[:-1] for r in rows if r[1] != 3])
+
+
+def test_detections_without_known_frames_are_all_set_aside(spark, tmp_out):
+    import datetime as dt
+
+    from railbird.plans import tracking
+
+    at = dt.datetime(2024, 1, 1)
+    det = spark.createDataFrame([(1, 9, 0, 13, 0.1, 1.0, 1.0, 2.0, 2.0, at)], DET_SCHEMA)
+    frames = spark.createDataFrame([], "stream_id long, frame_no long, captured_at timestamp")
+    valid, unknown = tracking.write_validated_detections(frames, det, f"{tmp_out}/checked")
+    assert valid.count() == 0 and unknown.count() == 1
