@@ -22,13 +22,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.functions import patterns as P
-from railbird.functions.columns import action_flags, street_name, street_ordinal
+from railbird.functions.columns import MONEY, action_flags, street_name, street_ordinal
 
 FLAGS = [flag for flag, _ in P.ACTION_WORDS]
 WON_FLAGS = ["check", "call", "bet", "raise"]
 PH = ["player", "hand_id"]
 
 
+def _exact_difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two dollar amounts, without the rounding error of doubles."""
+    return (a.cast(MONEY) - b.cast(MONEY)).cast("double")
+
+
+def _exact_sum(amount: str) -> Column:
+    return F.sum(F.col(amount).cast(MONEY)).cast("double")
+
+
 # ------------------------------------------------------------ row-level views
 
 
@@ -74,7 +83,7 @@ def hand_activity(actions: DataFrame) -> DataFrame:
 
 
 def hand_investment(actions: DataFrame) -> DataFrame:
-    return actions.groupBy(*PH).agg((F.max("chips_inicial") - F.min("chips")).alias("hand_invest"))
+    return actions.groupBy(*PH).agg(_exact_difference(F.max("chips_inicial"), F.min("chips")).alias("hand_invest"))
 
 
 def hand_winnings(actions: DataFrame) -> DataFrame:
@@ -172,7 +181,7 @@ def mark_hands(phs: DataFrame) -> DataFrame:
         F.max("max_chips_inicial").over(w).alias("hand_chips_inicial"),
         F.max(street_ordinal(F.col("stage"))).over(w).alias("hand_max_stage_aux"),
         *[F.sum(f"n_{f}s").over(w).alias(f"hand_n_{f}s") for f in FLAGS],
-        (F.max("max_chips_inicial").over(w) - F.min("min_chips").over(w)).alias("hand_invest"),
+        _exact_difference(F.max("max_chips_inicial").over(w), F.min("min_chips").over(w)).alias("hand_invest"),
         F.max("max_cw_showdown").over(w).alias("hand_chips_won"),
         won.alias("hand_won"),
         (F.row_number().over(first) == 1).alias("seat_first"),
@@ -269,7 +278,7 @@ def player_totals(facts: DataFrame) -> DataFrame:
         F.sum("lose_hand").cast("long").alias("hands_lost"),
         F.sum("no_win_lose_hand").cast("long").alias("hands_null"),
         *[F.sum(f"n_{f}s").alias(f"n_{f}s") for f in FLAGS],
-        F.sum("chips_won").alias("total_won"),
+        _exact_sum("chips_won").alias("total_won"),
     )
 
 
@@ -364,7 +373,7 @@ def table_activity(actions: DataFrame) -> DataFrame:
     return actions.groupBy("table").agg(
         F.count_distinct("hand_id").alias("n_hands"),
         F.count_distinct("player").alias("n_players"),
-        F.coalesce(F.sum("chips_won"), F.lit(0.0)).alias("total_collected"),
+        F.coalesce(_exact_sum("chips_won"), F.lit(0.0)).alias("total_collected"),
     )
 
 
@@ -395,9 +404,10 @@ def preview(stats: DataFrame, keys: list[str], columns: list[str], n: int = 5) -
 # -------------------------------------------------------- approximate answers
 
 
-def approx_hands_per_player(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_hands_per_player(actions: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct hands per group; a group's sketch is as small as its number of hands allows."""
     return actions.groupBy("player", "seat", "stage").agg(
-        F.approx_count_distinct("hand_id", rsd).alias("n_hands_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("hand_id", lg_config_k)).alias("n_hands_approx")
     )
 
 
