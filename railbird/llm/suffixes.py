@@ -52,8 +52,13 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def fragment_hashes(eight: np.ndarray) -> np.ndarray:
     """Hashes of the 12 bytes from each position."""
-    value = eight[:-4] * MIX[0] + (eight[4:] ^ (eight[4:] >> np.uint64(31))) * MIX[1]
-    return (value ^ (value >> np.uint64(32))) * MIX[0]
+    value = eight[4:] >> np.uint64(31)
+    value ^= eight[4:]
+    value *= MIX[1]
+    value += eight[:-4] * MIX[0]
+    value ^= value >> np.uint64(32)
+    value *= MIX[0]
+    return value
 
 
 def ranked(values: np.ndarray) -> np.ndarray:

@@ -74,13 +74,17 @@ def minimiser_runs(fragments: np.ndarray, bounds: np.ndarray, window: int, fragm
     if len(fragments) < width:
         return Runs(none, none, none, none.astype(np.uint64))
     low = np.uint64(0xFFFFFFFF)
-    ranked = (fragments & ~low) | np.arange(len(fragments), dtype=np.uint64)
-    anchors = (sliding_minimum(ranked, width) & low).astype(np.int64)
+    # These arrays are many times the size of the text, so each is reused or let go as soon as it can be.
+    ranked = fragments & ~low
+    ranked |= np.arange(len(fragments), dtype=np.uint64)
+    anchors = sliding_minimum(ranked, width)
+    del ranked
+    anchors = (anchors & low).view(np.int64)
     inside = np.zeros(len(anchors) + 1, np.int8)  # +1 where a document's windows begin, -1 after its last
     last = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     np.add.at(inside, np.minimum(bounds[:-1], len(anchors)), 1)
     np.add.at(inside, np.minimum(last, len(anchors)), -1)
-    valid = np.cumsum(inside[:-1]) > 0
+    valid = np.cumsum(inside[:-1], dtype=np.int8) > 0
     change = np.empty(len(anchors), bool)
     change[:1] = True
     change[1:] = (anchors[1:] != anchors[:-1]) | ~valid[:-1]
