@@ -42,6 +42,26 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def running(items: Column, combine) -> Column:
+    """For each item of an array, all items up to it combined; ``combine(earlier, later)`` must be associative.
+
+    Each pass doubles how far an item looks back, so the cost grows with ``n log n``.  A left fold that appends to an
+    array would copy that array at every step.
+    """
+    distances = F.array(*[F.lit(1 << k) for k in range(31)])
+
+    def scan(first: Column) -> Column:
+        return F.aggregate(
+            F.filter(distances, lambda d: d < F.size(first)),
+            first,
+            lambda acc, d: F.transform(
+                acc, lambda item, i: F.when(i < d, item).otherwise(combine(F.get(acc, i - d), item))
+            ),
+        )
+
+    return let(items, scan)
+
+
 def _explode_rows(df: DataFrame, array_col: str, *keep: str) -> DataFrame:
     """Inline an array of structs, dropping hands whose array is empty or NULL.
 
@@ -134,26 +154,27 @@ def _raw_lines(lines: Column) -> Column:
     )
 
 
-BODY_ITEM = "struct<line_no:bigint,line:string,kind:string,stage:string>"
-
-
 def _body(raw: Column) -> Column:
-    """kind is seat, marker or other; stage is the last marker's at or before the line.
-
-    One left fold over the lines carries the stage in force.
-    """
-
-    def item(b: Column, stage: Column) -> Column:
-        kind = F.when(b["is_seat"], F.lit("seat")).when(b["marker"].isNotNull(), F.lit("marker")).otherwise(F.lit("other"))
-        return F.struct(b["line_no"].alias("line_no"), b["line"].alias("line"), kind.alias("kind"), stage.alias("stage"))
+    """kind is seat, marker or other; stage is the last marker's at or before the line."""
 
-    start = F.struct(F.lit("preflop").alias("stage"), F.array().cast(f"array<{BODY_ITEM}>").alias("out"))
+    def with_stages(raw: Column, markers: Column) -> Column:
+        return F.transform(
+            raw,
+            lambda b, i: F.struct(
+                b["line_no"].alias("line_no"),
+                b["line"].alias("line"),
+                F.when(b["is_seat"], F.lit("seat"))
+                .when(b["marker"].isNotNull(), F.lit("marker"))
+                .otherwise(F.lit("other"))
+                .alias("kind"),
+                F.coalesce(F.get(markers, i), F.lit("preflop")).alias("stage"),
+            ),
+        )
 
-    def step(acc: Column, b: Column) -> Column:
-        stage = F.coalesce(b["marker"], acc["stage"])
-        return F.struct(stage.alias("stage"), F.array_append(acc["out"], item(b, stage)).alias("out"))
+    def latest_markers(raw: Column) -> Column:
+        return running(F.transform(raw, lambda b: b["marker"]), lambda earlier, later: F.coalesce(later, earlier))
 
-    return F.aggregate(raw, start, step, lambda acc: acc["out"])
+    return let(raw, lambda raw: let(latest_markers(raw), lambda markers: with_stages(raw, markers)))
 
 
 def body_column(lines: Column) -> Column:
@@ -245,91 +266,118 @@ def _candidates(body: Column) -> Column:
     return F.filter(both, lambda e: e.isNotNull())
 
 
-EVENT_OUT = (
-    "struct<line_no:bigint,sub:int,name:string,action:string,amount:decimal(22,6),winner:string,"
-    "chips_won:decimal(22,6),stage:string,roster_line_no:bigint,seat:string,chips_inicial:decimal(22,6),"
-    "sequential_number:bigint,pot:decimal(22,6),chips:decimal(22,6)>"
-)
+def _since_markers(ev: Column) -> Column:
+    """For each marker or event: ``seq``, the events since the last marker other than hole cards, and ``pot``, the
+    amounts since the last flop marker."""
+    zero = F.lit(0).cast(MONEY)
 
+    def own(e: Column) -> Column:
+        return F.struct(
+            (e["sub"] >= 0).cast("long").alias("seq"),
+            ((e["sub"] < 0) & (e["stage"] != "preflop")).alias("new_seq"),
+            F.coalesce(e["amount"], zero).alias("pot"),
+            ((e["sub"] < 0) & (e["stage"] == "flop")).alias("new_pot"),
+        )
 
-def _entry_index(roster: Column, names: Column, e: Column) -> Column:
-    """1-based index of the latest roster entry for the event's name on an earlier line, or NULL.
+    def both(a: Column, b: Column) -> Column:
+        return F.struct(
+            F.when(b["new_seq"], b["seq"]).otherwise(a["seq"] + b["seq"]).alias("seq"),
+            (a["new_seq"] | b["new_seq"]).alias("new_seq"),
+            F.when(b["new_pot"], b["pot"]).otherwise((a["pot"] + b["pot"]).cast(MONEY)).alias("pot"),
+            (a["new_pot"] | b["new_pot"]).alias("new_pot"),
+        )
 
-    The last entry with the name is found natively; only when that entry lies
-    after the event (a seat line repeated later in the hand) are the entries
-    searched one by one.
-    """
-    last = F.array_position(F.reverse(names), e["name"])
-    j = (F.size(names) - last + 1).cast("int")
-    earlier = F.array_max(
-        F.transform(roster, lambda r, i: F.when((r["name"] == e["name"]) & (r["line_no"] < e["line_no"]), i + 1))
-    )
-    return F.when(last == 0, F.lit(None).cast("int")).when(
-        F.element_at(roster, j)["line_no"] < e["line_no"], j
-    ).otherwise(earlier)
+    return running(F.transform(ev, own), both)
 
 
-def _resolve(ev: Column, roster: Column) -> Column:
-    """One left fold over markers and events of a hand.
+def _seats_of(ev: Column, roster: Column) -> Column:
+    """For each marker or event: ``entry``, the 0-based index of the latest earlier seat line with its name, and
+    ``spent``, the name's amounts since that line.
 
-    Carries the count of events since the last marker other than hole cards
-    (sequence numbers), the amounts since the last flop marker (the pot), and
-    the amounts spent per roster entry (stacks; a repeated seat line is a new
-    entry, so its stack starts again).  Markers leave no row.
+    Seat lines and events are sorted by name and line, so that what belongs to a seat line follows it, and are put
+    back in order afterwards; the seat lines then come last.  A repeated seat line starts its player's stack again.
     """
     zero = F.lit(0).cast(MONEY)
-    names = F.transform(roster, lambda r: r["name"])
-    start = F.struct(
-        F.array().cast(f"array<{EVENT_OUT}>").alias("out"),
-        F.lit(0).cast("long").alias("seq"),
-        zero.alias("pot"),
-        F.transform(roster, lambda r: zero).alias("spent"),
+
+    def item(row: Column, sub: Column, order: Column, entry: Column, amount: Column) -> Column:
+        return F.struct(
+            row["name"].alias("name"),
+            row["line_no"].alias("line_no"),
+            sub.alias("sub"),
+            order.alias("order"),
+            entry.alias("entry"),
+            F.coalesce(amount, zero).alias("spent"),
+        )
+
+    rows = F.concat(
+        F.transform(ev, lambda e, i: item(e, e["sub"], i, F.lit(None).cast("int"), e["amount"])),
+        F.transform(roster, lambda r, i: item(r, F.lit(-1), F.size(ev) + i, i, zero)),
     )
 
-    def on_marker(acc: Column, e: Column) -> Column:
+    def own(by_name: Column):
+        return lambda r, i: F.struct(
+            r["entry"].alias("entry"),
+            r["spent"].alias("spent"),
+            (r["entry"].isNotNull() | ~r["name"].eqNullSafe(F.get(by_name, i - 1)["name"])).alias("first"),
+        )
+
+    def both(a: Column, b: Column) -> Column:
         return F.struct(
-            acc["out"].alias("out"),
-            F.when(e["stage"] == "preflop", acc["seq"]).otherwise(F.lit(0).cast("long")).alias("seq"),
-            F.when(e["stage"] == "flop", zero).otherwise(acc["pot"]).alias("pot"),
-            acc["spent"].alias("spent"),
+            F.when(b["first"], b["entry"]).otherwise(a["entry"]).alias("entry"),
+            F.when(b["first"], b["spent"]).otherwise((a["spent"] + b["spent"]).cast(MONEY)).alias("spent"),
+            (a["first"] | b["first"]).alias("first"),
         )
 
-    def on_event(acc: Column, e: Column) -> Column:
-        def with_index(j: Column) -> Column:
-            amount = F.coalesce(e["amount"], zero)
-            spent = F.when(
-                j.isNotNull() & e["amount"].isNotNull(),
-                F.transform(acc["spent"], lambda s, i: F.when(i + 1 == j, (s + amount).cast(MONEY)).otherwise(s)),
-            ).otherwise(acc["spent"])
-            entry = F.element_at(roster, j)
-            seq = acc["seq"] + 1
-            pot = (acc["pot"] + amount).cast(MONEY)
-            row = F.struct(
-                e["line_no"].alias("line_no"),
-                e["sub"].alias("sub"),
-                e["name"].alias("name"),
-                e["action"].alias("action"),
-                e["amount"].alias("amount"),
-                e["winner"].alias("winner"),
-                e["chips_won"].alias("chips_won"),
-                e["stage"].alias("stage"),
-                entry["line_no"].alias("roster_line_no"),
-                entry["seat"].alias("seat"),
-                entry["chips_inicial"].alias("chips_inicial"),
-                seq.alias("sequential_number"),
-                pot.alias("pot"),
-                (entry["chips_inicial"] - F.element_at(spent, j)).cast(MONEY).alias("chips"),
-            )
-            return F.struct(
-                F.array_append(acc["out"], row).alias("out"), seq.alias("seq"), pot.alias("pot"), spent.alias("spent")
+    def in_order(by_name: Column, found: Column) -> Column:
+        return F.array_sort(
+            F.transform(
+                by_name,
+                lambda r, i: F.struct(
+                    r["order"].alias("order"), F.get(found, i)["entry"].alias("entry"), F.get(found, i)["spent"].alias("spent")
+                ),
             )
+        )
+
+    return let(
+        F.array_sort(rows),
+        lambda by_name: let(
+            running(F.transform(by_name, own(by_name)), both), lambda found: in_order(by_name, found)
+        ),
+    )
 
-        return let(_entry_index(roster, names, e), with_index)
 
-    def step(acc: Column, e: Column) -> Column:
-        return F.when(e["sub"] < 0, on_marker(acc, e)).otherwise(on_event(acc, e))
+def _resolve(ev: Column, roster: Column) -> Column:
+    """The events with their seat, sequence number, pot and stack; markers leave no row."""
+
+    def row(e: Column, since: Column, seat: Column) -> Column:
+        entry = F.get(roster, seat["entry"])
+        return F.struct(
+            e["line_no"].alias("line_no"),
+            e["sub"].alias("sub"),
+            e["name"].alias("name"),
+            e["action"].alias("action"),
+            e["amount"].alias("amount"),
+            e["winner"].alias("winner"),
+            e["chips_won"].alias("chips_won"),
+            e["stage"].alias("stage"),
+            entry["line_no"].alias("roster_line_no"),
+            entry["seat"].alias("seat"),
+            entry["chips_inicial"].alias("chips_inicial"),
+            since["seq"].alias("sequential_number"),
+            since["pot"].alias("pot"),
+            (entry["chips_inicial"] - seat["spent"]).cast(MONEY).alias("chips"),
+        )
 
-    return F.aggregate(ev, start, step, lambda acc: acc["out"])
+    def rows(ev: Column, since: Column, seats: Column) -> Column:
+        resolved = F.transform(ev, lambda e, i: row(e, F.get(since, i), F.get(seats, i)))
+        return F.filter(resolved, lambda r: r["sub"] >= 0)
+
+    return let(
+        ev,
+        lambda ev: let(
+            _since_markers(ev), lambda since: let(_seats_of(ev, roster), lambda seats: rows(ev, since, seats))
+        ),
+    )
 
 
 # ------------------------------------------------------------ whole-hand parse

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from railbird.operators import hands as H
 from railbird.operators.manifest import diff_manifest
 from railbird.schemas import ACTION_COLUMNS, LISTING
-from railbird.session import checkpoint_root, path_exists, scratch_path
+from railbird.session import path_exists, scratch_path
 from railbird.sources.tables import read_actions, write_table
 
+DIFFERENCES = "path string, length long, modification_time timestamp, status string"
+
 
 @dataclass(frozen=True)
 class TablePaths:
@@ -53,7 +55,8 @@ def refresh_action_table(spark: SparkSession, files: DataFrame, paths: TablePath
 
     ``files`` is the current directory: ``path, text, length,
     modification_time``.  Files are compared with the saved manifest by path,
-    length and modification time.  Returns True when it rebuilt.
+    length and modification time; their texts are read only to rebuild.
+    Returns True when it rebuilt.
     """
     listing = listing_of(files)
     if path_exists(spark, paths.manifest):
@@ -68,6 +71,14 @@ def refresh_action_table(spark: SparkSession, files: DataFrame, paths: TablePath
     return True
 
 
+def modified_within(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """``files`` narrowed to the span of modification times in ``paths``, a condition that scans can check unread."""
+    micros = F.unix_micros("modification_time")
+    span = paths.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).first()
+    first, last = (F.timestamp_micros(F.lit(t).cast("long")) for t in span)
+    return files.where(F.col("modification_time").between(first, last))
+
+
 def upsert_changed_files(spark: SparkSession, files: DataFrame, current: TablePaths, updated: TablePaths) -> dict:
     """Write an updated action table that re-parses only new and changed files.
 
@@ -76,25 +87,29 @@ def upsert_changed_files(spark: SparkSession, files: DataFrame, current: TablePa
     result goes to ``updated`` (a new version; the current one stays readable
     while the job runs), the quarantine table likewise, then the new manifest.
     Returns the number of paths per status.
+
+    Texts are read only of files modified within the span of the new and
+    changed ones (``modification_time`` must not be null).  The differing paths
+    are saved first, so Spark knows their size: while they are few they are
+    broadcast, and neither texts nor table rows are shuffled.
     """
-    checkpoint_root(spark)
     listing = listing_of(files)
     manifest = spark.read.schema(LISTING).parquet(current.manifest)
-    diff = diff_manifest(listing, manifest).select("path", "status").checkpoint()
+    differences = scratch_path(spark, "differences")
+    diff_manifest(listing, manifest).write.partitionBy("status").parquet(differences)
+    diff = spark.read.schema(DIFFERENCES).parquet(differences)
     counts = {r["status"]: r["n"] for r in diff.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    keep = diff.where(F.col("status") == "same").select("path")
-    redo = diff.where(F.col("status").isin("new", "changed")).select("path")
+    replaced = diff.where(F.col("status").isin("changed", "gone")).select("path")
+    redo = diff.where(F.col("status").isin("new", "changed"))
 
-    kept = read_actions(spark, current.actions).join(keep, "path", "left_semi")
-    fresh_files = files.join(redo, "path", "left_semi")
-    actions = kept.unionByName(H.action_table(fresh_files).select(*ACTION_COLUMNS))
-    write_table(actions, updated.actions)
+    fresh_files = modified_within(files, redo).join(redo.select("path"), "path", "left_semi")
+    kept = read_actions(spark, current.actions).join(replaced, "path", "left_anti")
+    write_table(kept.unionByName(H.action_table(fresh_files).select(*ACTION_COLUMNS)), updated.actions)
 
-    old_rejects = spark.read.parquet(current.rejects).join(keep, "path", "left_semi") if path_exists(
-        spark, current.rejects
-    ) else None
     rejects = H.hand_rejects(fresh_files)
-    write_table(rejects if old_rejects is None else old_rejects.unionByName(rejects), updated.rejects)
+    if path_exists(spark, current.rejects):
+        rejects = spark.read.parquet(current.rejects).join(replaced, "path", "left_anti").unionByName(rejects)
+    write_table(rejects, updated.rejects)
     write_table(listing, updated.manifest)
     return counts
 

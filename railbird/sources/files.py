@@ -1,7 +1,9 @@
 """Raw file directories: hand-history text files and screenshot images.
 
-Both readers return the same columns as the stored tables, so every job works
-on either.  File names may contain spaces, ``$``, quotes and colons.
+The readers return the same columns as the stored tables, so every job works on either.  Paths are those of the file
+system, with spaces, ``$`` and quotes unchanged.  Spark's file sources cannot open names containing ':' (Hadoop paths
+treat it as a scheme separator), so captures named with times such as ``capture_2024-05-12:23-13-25.png`` must be
+renamed or loaded as a table of ``(path, content)``, which every job accepts.
 """
 
 from __future__ import annotations
@@ -9,43 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _binary_files(spark: SparkSession, directory: str, recursive: bool = True, glob: str | None = None) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(directory)
+
 
 def read_history_dir(spark: SparkSession, directory: str, recursive: bool = True) -> DataFrame:
     """Every file under ``directory`` as one row ``(path, text, length, modification_time)``.
 
-    Files are read whole (a hand never straddles a split) with text-mode
-    decoding; line ends are normalised by the parser.
+    Files are read whole (a hand never straddles a split) as UTF-8; line ends are normalised by the parser.  A file is
+    opened only if its text is asked for and filters on its length and modification time let it pass.
     """
-    df = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(directory)
-    )
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("text"),
-        F.col("_metadata.file_size").alias("length"),
-        F.col("_metadata.file_modification_time").alias("modification_time"),
+    return _binary_files(spark, directory, recursive).select(
+        "path",
+        F.col("content").cast("string").alias("text"),
+        "length",
+        F.col("modificationTime").alias("modification_time"),
     )
 
 
 def list_files(spark: SparkSession, directory: str, glob: str | None = None) -> DataFrame:
     """The listing ``(path, length, modification_time)`` without reading contents."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(directory)
-    return df.select(F.col("path"), F.col("length"), F.col("modificationTime").alias("modification_time"))
+    return _binary_files(spark, directory, glob=glob).select(
+        "path", "length", F.col("modificationTime").alias("modification_time")
+    )
 
 
 def read_image_dir(spark: SparkSession, directory: str) -> DataFrame:
-    """Image files under ``directory`` as ``(path, content)``; filtering is left to the caller.
-
-    Spark's file sources cannot open names containing ':' (Hadoop paths treat
-    it as a scheme separator), so captures named with times such as
-    ``capture_2024-05-12:23-13-25.png`` must be renamed or loaded as a table of
-    ``(path, content)``, which every job accepts.
-    """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(directory)
-    return df.select("path", "content")
+    """Image files under ``directory`` as ``(path, content)``; filtering is left to the caller."""
+    return _binary_files(spark, directory).select("path", "content")

@@ -22,6 +22,7 @@ from railbird.operators import stats as S
 from railbird.operators import tracking as TR
 from railbird.plans.ingest import TablePaths
 from railbird.schemas import ACTION_COLUMNS, ACTIONS, BY_STAGE, STAGES_REACHED
+from railbird.sources.files import BINARY_FILES
 from railbird.sources.tables import write_table
 
 
@@ -50,11 +51,10 @@ def _run(writer, checkpoint: str, available_now: bool, processing_time: str | No
 
 def history_file_stream(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files under ``directory`` as ``(path, text)``, each file read whole."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.schema(BINARY_FILES).format("binaryFile")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(directory)
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    return reader.load(directory).select("path", F.col("content").cast("string").alias("text"))
 
 
 def table_stream(spark: SparkSession, directory: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -102,3 +102,26 @@ def test_every_block_is_accepted_or_rejected(spark, data_dir, sf):
     rejected = H.hand_rejects(f).count()
     accepted = H.with_header(H.split_hands(H.read_histories(f))).where("error is null").count()
     assert blocks == rejected + accepted
+
+
+def test_a_block_of_many_hands_equals_a_line_by_line_reading(spark):
+    """One block whose hands are not separated: each seat line starts its player's stack again."""
+    hand = [
+        "Seat 1: ann ($10 in chips)", "Seat 2: bob ($9 in chips)", "*** HOLE CARDS ***", "ann: bets $0.50",
+        "bob: calls $0.50", "*** FLOP *** [2c 3c 4c]", "ann: bets $1.25", "bob: folds",
+    ]  # made-up hands
+    lines = [*GOLDEN.split("\n")[:2], *hand * 300]
+    rows = H.action_table(files(spark, ("long.txt", "\n".join(lines)))).orderBy("line_no").collect()
+    want, stacks, pot, number, stage = [], {}, 0.0, 0, "preflop"
+    for line in lines[2:]:
+        if line.startswith("Seat"):
+            stacks[line[8:11]] = 10.0 if "ann" in line else 9.0
+        elif line.startswith("***"):
+            stage = "flop" if "FLOP" in line else "preflop"
+            pot, number = (0.0, 0) if stage == "flop" else (pot, number)
+        else:
+            spent = float(line.split("$")[1]) if "$" in line else 0.0
+            pot, number = pot + spent, number + 1
+            stacks[line[:3]] -= spent
+            want.append((line[:3], stage, number, pot, stacks[line[:3]]))
+    assert [(r.player, r.stage, r.sequential_number, r.pot, r.chips) for r in rows] == want

@@ -1,8 +1,10 @@
 import datetime as dt
+import os
 
 from railbird.operators.manifest import diff_manifest
 from railbird.plans import ingest
 from railbird.schemas import LISTING
+from railbird.sources.files import read_history_dir
 from hands_fixtures import EDGES, GOLDEN
 
 T0 = dt.datetime(2024, 1, 1)
@@ -45,3 +47,28 @@ def test_upsert_equals_full_rebuild(spark, tmp_out):
     a, b = spark.read.parquet(new.actions), spark.read.parquet(full.actions)
     assert a.count() == b.count() == 13 + 13 + 10
     assert a.exceptAll(b).count() == 0
+
+
+def test_upsert_of_a_folder_opens_only_new_and_changed_files(spark, tmp_out):
+    folder = f"{tmp_out}/in"
+    os.mkdir(folder)
+
+    def put(name, text, modified):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+        os.utime(f"{folder}/{name}", (modified, modified))
+
+    put("a b.txt", GOLDEN, 1_700_000_000)
+    put("e.txt", EDGES, 1_700_000_000)
+    old, new = ingest.TablePaths.under(f"{tmp_out}/v1"), ingest.TablePaths.under(f"{tmp_out}/v2")
+    assert ingest.refresh_action_table(spark, read_history_dir(spark, folder), old) is True
+
+    put("e.txt", GOLDEN, 1_700_000_500)
+    put("new.txt", EDGES, 1_700_000_900)
+    files = read_history_dir(spark, folder)
+    opened = ingest.modified_within(files, files.where("path like '%e.txt' or path like '%new.txt'"))
+    assert sorted(os.path.basename(r.path) for r in opened.collect()) == ["e.txt", "new.txt"]
+    assert ingest.upsert_changed_files(spark, files, old, new) == {"same": 1, "changed": 1, "new": 1}
+    rows = spark.read.parquet(new.actions).groupBy("path").count().collect()
+    assert {os.path.basename(r.path): r["count"] for r in rows} == {"a b.txt": 13, "e.txt": 13, "new.txt": 10}
+    assert ingest.refresh_action_table(spark, files, new) is False

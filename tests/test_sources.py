@@ -14,10 +14,10 @@ def test_history_dir_reads_whole_files_with_odd_names(spark, tmp_out):
         fh.write(GOLDEN.replace("\n", "\r\n"))
     files = read_history_dir(spark, os.path.join(tmp_out, "hh"))
     row = files.first()
-    assert row.path.endswith(name.replace(" ", "%20")) or row.path.endswith(name)
+    assert row.path.endswith(f"/{name}")
     assert row.length == os.path.getsize(os.path.join(d, name))
     assert H.action_table(files).count() == 13
-    assert list_files(spark, os.path.join(tmp_out, "hh")).count() == 1
+    assert [r.path for r in list_files(spark, os.path.join(tmp_out, "hh")).collect()] == [row.path]
 
 
 def test_image_dir_keeps_exact_png_names(spark, tmp_out):

@@ -3,6 +3,7 @@ import os
 from railbird.operators import hands as H
 from railbird.plans.ingest import TablePaths
 from railbird.schemas import ACTIONS
+from railbird.sources.files import read_history_dir
 from railbird.streaming import jobs as J
 from hands_fixtures import EDGES, GOLDEN
 
@@ -20,8 +21,8 @@ def test_text_file_stream_equals_batch_across_a_restart(spark, tmp_out):
     J.start_history_ingest(J.history_file_stream(spark, landing), paths, ckpt).awaitTermination()
     J.start_history_ingest(J.history_file_stream(spark, landing), paths, ckpt).awaitTermination()
     streamed = J.read_batches(spark, paths.actions, ACTIONS)
-    batch = H.action_table(spark.read.text(landing, wholetext=True).selectExpr("_metadata.file_path as path", "value as text"))
-    assert streamed.count() == 28
+    batch = H.action_table(read_history_dir(spark, landing))
+    assert streamed.count() == 13 + 10
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
@@ -43,7 +44,7 @@ def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
         stream = J.history_file_stream(spark, landing, max_files_per_trigger=1)
         J.start_statistics_stream(stream, paths, os.path.join(tmp_out, "facts"), stats_root, ckpt).awaitTermination()
     stages, streets = J.latest_statistics(spark, stats_root)
-    files = spark.read.text(landing, wholetext=True).selectExpr("_metadata.file_path as path", "value as text")
+    files = read_history_dir(spark, landing)
     actions = H.action_table(files)
 
     def r(df):
