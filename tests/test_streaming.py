@@ -55,5 +55,5 @@ def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
     for got, want in [(streets, want_streets), (stages, want_stages)]:
         assert got.count() == want.count()
         assert r(got).exceptAll(r(want)).count() == 0
-    eli = streets.where("player = 'eli' and stage = 'river'").first()
-    assert eli.n_hands == 1 and eli.n_bets == 2 and eli.n_bets_won == 2
+    rex = streets.where("player = 'rex' and stage = 'turn'").first()
+    assert rex.n_hands == 1 and rex.n_bets == 2 and rex.n_bets_won == 2
