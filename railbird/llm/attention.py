@@ -6,13 +6,20 @@ class, so that a token costs a few thousand operations and the probabilities of
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 SIDE = 64  #: classes, and ids in each
 END = SIDE * SIDE - 1  #: the id that stands before a text and ends it
-WIDTH, HIDDEN = 24, 48
+WIDTH, HIDDEN, WINDOW = 24, 48, 32
+SHAPES = {
+    "embed": (SIDE * SIDE, WIDTH), "place": (WINDOW, WIDTH),
+    "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH),
+    "up": (WIDTH, HIDDEN), "up_bias": (HIDDEN,), "down": (HIDDEN, WIDTH),
+    "class": (WIDTH, SIDE), "class_bias": (SIDE,), "member": (SIDE, WIDTH, SIDE), "member_bias": (SIDE, SIDE),
+}
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -27,7 +34,7 @@ class AttentionModel:
     """Weights by name, and the windows it was trained for."""
 
     weights: dict[str, np.ndarray]
-    window: int = 32
+    window: int = WINDOW
     stride: int = 24
 
     def _forward(self, ids: np.ndarray) -> dict[str, np.ndarray]:
@@ -43,13 +50,6 @@ class AttentionModel:
         z = np.maximum(h @ w["up"] + w["up_bias"], 0)
         return {"x": x, "q": q, "k": k, "v": v, "attend": attend, "mixed": mixed, "h": h, "z": z, "out": h + z @ w["down"]}
 
-    def _members(self, out: np.ndarray, targets: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """The rows of ``out`` by the class of their target."""
-        classes = targets // SIDE
-        order = np.argsort(classes.astype(np.uint8), kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(SIDE + 1))
-        return [(c, order[a:b]) for c, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
-
     def log_probabilities(self, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural logarithms for the ``scored`` places of the windows ``ids``, in reading order."""
         w, size = self.weights, self.window
@@ -119,33 +119,56 @@ def _log_share(logits: np.ndarray, picked: np.ndarray) -> np.ndarray:
     return np.log(parts[np.arange(len(parts)), picked] / np.dot(parts, np.ones(parts.shape[1], np.float32)))
 
 
-def train_attention(line: np.ndarray, steps: int, batch: int = 96, rate: float = 6e-3, window: int = 32) -> AttentionModel:
-    """Fit a model to windows of ``line``, texts one after another with an end id before each, by Adam steps."""
-    draw = np.random.default_rng(0)
-    normal = lambda *shape: (draw.standard_normal(shape) * shape[-2] ** -0.5).astype(np.float32)
-    zeros = lambda *shape: np.zeros(shape, np.float32)
-    counts = np.bincount(line, minlength=SIDE * SIDE).astype(np.float32).reshape(SIDE, SIDE) + 0.1
-    w = {
-        "embed": normal(SIDE * SIDE, WIDTH) * 40, "place": zeros(window, WIDTH),
-        "query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH), "mix": normal(WIDTH, WIDTH) / 4,
-        "up": normal(WIDTH, HIDDEN), "up_bias": zeros(HIDDEN), "down": normal(HIDDEN, WIDTH) / 4,
-        "class": zeros(WIDTH, SIDE), "class_bias": np.log(counts.sum(1) / counts.sum()),
-        "member": zeros(SIDE, WIDTH, SIDE), "member_bias": np.log(counts / counts.sum(1, keepdims=True)),
-    }
-    model = AttentionModel(w | {"mask": np.triu(np.full((window, window), -1e9, np.float32), 1), "seen": np.tri(window, dtype=np.float32)}, window)
-    line = np.append(line, np.full(window + 1, END))
-    first, second = {k: zeros(*v.shape) for k, v in w.items()}, {k: zeros(*v.shape) for k, v in w.items()}
-    for step in range(1, steps + 1):
-        read = draw.integers(0, len(line) - window, batch)[:, None] + np.arange(window)
-        ids, wanted = line[read], line[read + 1].ravel()
-        slopes = _slopes(model, ids, wanted)
-        pace = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
-        for name, slope in slopes.items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope * slope - second[name])
-            w[name] -= np.float32(pace / (1 - 0.9**step)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-        model.weights.update(w)
-    return model
+def _named(vector: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of a vector of all weights by name, as views of it."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()]).tolist()
+    return {name: vector[end - np.prod(shape) : end].reshape(shape) for (name, shape), end in zip(SHAPES.items(), ends, strict=True)}
+
+
+def first_state(counts: np.ndarray) -> np.ndarray:
+    """Where training starts: weights, and the running means of their slopes and of the squares of these, as rows.
+
+    ``counts`` says how often each id occurs.
+    """
+    state = np.zeros((3, sum(np.prod(shape) for shape in SHAPES.values())), np.float32)
+    w, draw = _named(state[0]), np.random.default_rng(0)
+    for name, scale in {"embed": 40, "query": 1, "key": 1, "value": 1, "mix": 0.25, "up": 1, "down": 0.25}.items():
+        w[name][:] = draw.standard_normal(SHAPES[name]) * SHAPES[name][0] ** -0.5 * scale
+    counts = counts.astype(np.float64).reshape(SIDE, SIDE) + 0.1
+    w["class_bias"][:] = np.log(counts.sum(1) / counts.sum())
+    w["member_bias"][:] = np.log(counts / counts.sum(1, keepdims=True))
+    return state
+
+
+def model_of(state: np.ndarray) -> AttentionModel:
+    mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+    return AttentionModel(_named(state[0]) | {"mask": mask, "seen": np.tri(WINDOW, dtype=np.float32)}, WINDOW)
+
+
+def train_attention(state: np.ndarray, batches: Iterable[np.ndarray], rate: float) -> None:
+    """Take an Adam step for each batch of windows, rows of ``WINDOW`` ids and the one that follows, and update ``state``."""
+    weights, first, second = state
+    model, fresh, step = model_of(state), not second.any(), 0
+    for step, windows in enumerate(batches, 1):
+        found = _slopes(model, windows[:, :-1], windows[:, 1:].ravel())
+        slope = np.concatenate([found[name].ravel() for name in SHAPES])
+        first += np.float32(0.1) * (slope - first)
+        slope *= slope
+        slope -= second
+        slope *= np.float32(0.01)
+        second += slope
+        # Means that began at zero are too small by these shares.
+        low, square = (1 - 0.9**step, 1 - 0.99**step) if fresh else (1, 1)
+        pace = rate * (min(1, step / 50) if fresh else 1) / low
+        np.multiply(second, np.float32(1 / square), out=slope)
+        np.sqrt(slope, out=slope)
+        slope += np.float32(1e-8)
+        np.divide(first, slope, out=slope)
+        slope *= np.float32(pace)
+        weights -= slope
+    if fresh and step:
+        first /= np.float32(1 - 0.9**step)
+        second /= np.float32(1 - 0.99**step)
 
 
 def _slopes(model: AttentionModel, ids: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
@@ -158,13 +181,22 @@ def _slopes(model: AttentionModel, ids: np.ndarray, wanted: np.ndarray) -> dict[
     error *= share
     slopes = {"class": out.T @ error, "class_bias": error.sum(0)}
     back = error @ w["class"].T
+    order = np.argsort((wanted // SIDE).astype(np.uint8), kind="stable")
+    edges = np.searchsorted(wanted[order] // SIDE, np.arange(SIDE + 1)).tolist()
+    spans = [slice(a, b) for a, b in zip(edges, edges[1:], strict=False)]
+    out, error, behind = out[order], np.empty((len(order), SIDE), np.float32), np.empty_like(out)
+    for c, own in enumerate(spans):
+        np.dot(out[own], w["member"][c], out=error[own])
+        error[own] += w["member_bias"][c]
+    _softmax(error)
+    error[rows, wanted[order] % SIDE] -= 1
+    error *= share
     slopes["member"], slopes["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-    for c, members in model._members(out, wanted):
-        error = _softmax(out[members] @ w["member"][c] + w["member_bias"][c])
-        error[rows[: len(members)], wanted[members] % SIDE] -= 1
-        error *= share
-        slopes["member"][c], slopes["member_bias"][c] = out[members].T @ error, error.sum(0)
-        back[members] += error @ w["member"][c].T
+    for c, own in enumerate(spans):
+        np.dot(out[own].T, error[own], out=slopes["member"][c])
+        slopes["member_bias"][c] = error[own].sum(0)
+        np.dot(error[own], w["member"][c].T, out=behind[own])
+    back[order] += behind
     back = back.reshape(f["out"].shape)
     hidden = (back @ w["down"].T) * (f["z"] > 0)
     slopes |= {"down": flat(f["z"]).T @ flat(back), "up": flat(f["h"]).T @ flat(hidden), "up_bias": flat(hidden).sum(0)}
@@ -178,5 +210,7 @@ def _slopes(model: AttentionModel, ids: np.ndarray, wanted: np.ndarray) -> dict[
     for name, slope in (("query", query), ("key", key), ("value", value)):
         slopes[name] = flat(f["x"]).T @ flat(slope)
     slopes["place"], slopes["embed"] = x.sum(0), np.zeros_like(w["embed"])
-    np.add.at(slopes["embed"], ids.ravel(), flat(x))
+    order = np.argsort(ids.ravel(), kind="stable")
+    found, heads = np.unique(ids.ravel()[order], return_index=True)
+    slopes["embed"][found] = np.add.reduceat(flat(x)[order], heads)
     return slopes

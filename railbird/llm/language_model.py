@@ -1,8 +1,9 @@
 """Scoring documents with a language model: how likely each text is, beside word frequencies of the corpus.
 
-A self-attention model learns from a bounded sample of the corpus and scores every text.  The frequencies come from
-all texts to learn from.  They are never gathered in one place: each chunk of documents sends its distinct words to
-buckets, and gets the corpus counts of these words back.
+A self-attention model learns from all texts to learn from and scores every text.  Tasks train it side by side on
+their own texts, and their weights are averaged from time to time.  The frequencies come from the same texts.  They are
+never gathered in one place: each chunk of documents sends its distinct words to buckets, and gets the corpus counts of
+these words back.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbird.llm.attention import END, AttentionModel, train_attention
+from railbird.llm.attention import END, SIDE, WINDOW, AttentionModel, first_state, model_of, train_attention
 from railbird.llm.subwords import merge_ranks, piece_encoder
 from railbird.llm.superkmers import bucket_count, packed, unpacked
 from railbird.llm.tables import document_chunks, ranges, texts
 from railbird.session import scratch_path
 
 NO_ID = np.iinfo(np.int64).min
+SLICES = 64  #: parts in which the weights are averaged, so that no task holds all weights of all tasks
 STORED = "chunk long, bucket long, value binary, tokens long, words long"
 
 
@@ -44,13 +46,105 @@ class SubwordWords:
         return np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum())), sizes
 
 
-def fit_language_model(docs: DataFrame, vocabulary: str, max_samples: int = 3000, steps: int = 1200) -> AttentionModel:
-    """Train on the whole texts of at most ``max_samples`` documents, those with the smallest hashes of their ids."""
-    chosen = docs.where("doc_id is not null").select(F.col("doc_id").cast("long")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_samples)
-    rows = texts(docs).join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", kind="stable")
-    subwords = SubwordWords(vocabulary)
-    lines = [np.append(END, subwords(tokens(t.encode())[:-1])[0]) for t in rows["text"]]
-    return train_attention(np.concatenate([np.array([END]), *lines]), steps)
+def numbered(parts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct tokens of some texts, and each text as places in that list."""
+    numbers: dict[bytes, int] = {}
+    each = [np.array([numbers.setdefault(w, len(numbers)) for w in tokens(p)], np.int64) for p in parts]
+    return list(numbers), each
+
+
+def save_windows(docs: DataFrame, vocabulary: str, rounds: int, chunk_bytes: int) -> DataFrame:
+    """``(windows, round)``: the texts as windows of subword ids, each of which is in one round, saved by round.
+
+    Texts follow one another with an end between them.  Every id is to be predicted in exactly one window.  Each round
+    gets windows from all over the texts.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, draw = SubwordWords(vocabulary), np.random.default_rng(TaskContext.get().partitionId())
+        for _, parts in document_chunks(batches, chunk_bytes):
+            words, each = numbered(parts)
+            ids, sizes = subwords(words)
+            at = np.cumsum(sizes) - sizes
+            ending = words.index(b"")
+            at[ending], sizes[ending] = len(ids), 1
+            flat = np.concatenate(each)
+            line = np.append(ids, END).astype(np.uint16)[ranges(at[flat], sizes[flat])]
+            count = -(-len(line) // WINDOW)
+            line = np.concatenate([[END], line, np.full(count * WINDOW - len(line), END)]).astype("<u2")
+            shares = np.array_split(draw.permutation(count), rounds)
+            values = [line[share[:, None] * WINDOW + np.arange(WINDOW + 1)].tobytes() for share in shares]
+            places = draw.permutation(rounds)  # else short chunks would all go to the first rounds
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary()), pa.array(places, pa.int32())], ["windows", "round"])
+
+    saved = scratch_path(docs.sparkSession, "windows")
+    texts(docs).mapInArrow(cut, "windows binary, round int").where("length(windows) > 0").write.partitionBy("round").parquet(saved)
+    return docs.sparkSession.read.schema("windows binary, round int").parquet(saved)
+
+
+def _windows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2").reshape(-1, WINDOW + 1)
+
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SIDE * SIDE, np.int64)
+    for batch in batches:
+        counts += np.bincount(_windows(batch)[:, 1:].ravel(), minlength=len(counts))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["id", "n"])
+
+
+def _average(parts: pa.Table) -> pa.Table:
+    """The mean of a slice of the tasks' states, weighted by the windows that each has seen."""
+    parts = parts.sort_by("task")  # sums of floats depend on their order
+    total, seen = 0.0, sum(parts["seen"].to_pylist())
+    for count, value in zip(parts["seen"].to_pylist(), parts["value"], strict=True):
+        total = total + np.frombuffer(value.as_py(), np.float32).astype(np.float64) * (count / seen)
+    return pa.table({"slice": parts["slice"][:1], "value": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+def fit_language_model(
+    docs: DataFrame, vocabulary: str, steps: int = 1200, rounds: int = 12, batch: int = 96, rate: float = 6e-3, chunk_bytes: int = 16 << 20
+) -> AttentionModel:
+    """Train on the whole texts of all ``docs``.
+
+    In each round every task starts from the same weights and takes gradient steps over its own windows, ``batch`` at
+    a time; then the weights are averaged.  More input means more tasks and more windows, not more rounds.  Every
+    window is read equally often: once, or as often as it takes to make ``steps`` steps from a small input.
+    """
+    windows = save_windows(docs, vocabulary, rounds, chunk_bytes)
+    counts = np.zeros(SIDE * SIDE, np.int64)
+    for number, n in windows.select("windows").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+        counts[number] = n
+    state, total = first_state(counts), int(counts.sum()) // WINDOW
+    if not total:
+        return model_of(state)
+    passes = -(-steps * batch // total)
+    shares, repeats = min(passes, rounds), -(-passes // rounds)
+    tasks = max(1, total * shares * repeats // (steps * batch))  # so each takes steps / rounds in a round at least
+
+    for current in range(rounds):
+        pace = rate * (1 - 0.95 * current / max(1, rounds - 1))
+
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = state, pace: float = pace, current: int = current) -> Iterator[pa.RecordBatch]:
+            task, own, seen = TaskContext.get().partitionId(), start.copy(), 0
+            draw = np.random.default_rng((current, task))
+            for found in batches:
+                held = _windows(found)
+                seen += len(held)
+                count = max(1, round(len(held) / batch))
+                parts = (p for _ in range(repeats) for p in np.array_split(draw.permutation(len(held)), count))
+                train_attention(own, (held[p].astype(np.int64) for p in parts), pace)
+            if seen:
+                values = [v.tobytes() for v in np.array_split(own.ravel(), SLICES)]
+                columns = (range(SLICES), [task] * SLICES, [seen] * SLICES)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(values, pa.binary())], ["slice", "task", "seen", "value"])
+
+        own_share = windows.where(F.col("round").isin([(current * shares + i) % rounds for i in range(shares)])).select("windows")
+        learned = own_share.coalesce(tasks).mapInArrow(learn, "slice long, task long, seen long, value binary")
+        means = dict(learned.groupBy("slice").applyInArrow(_average, "slice long, value binary").collect())
+        if means:
+            state = np.frombuffer(b"".join(means[i] for i in range(SLICES)), np.float32).reshape(state.shape)
+    return model_of(state)
 
 
 def _count_words(spans: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +197,7 @@ def score_texts(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, chunk = SubwordWords(vocabulary), TaskContext.get().partitionId() << 40
         for docs, parts in document_chunks(batches, chunk_bytes):
-            numbers: dict[bytes, int] = {}
-            each = [np.array([numbers.setdefault(w, len(numbers)) for w in tokens(p)], np.int64) for p in parts]
-            words = list(numbers)
+            words, each = numbered(parts)
             ids, sizes = subwords(words)
             at, scores = np.cumsum(sizes) - sizes, []
             for first in range(0, len(each), 64):

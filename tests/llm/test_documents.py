@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from rows import documents, odd_texts, prose
 from tokenizers import Tokenizer
 
@@ -134,6 +135,15 @@ def test_language_model_beats_chance_and_counts_words(spark, subwords):
     assert sum(r.score for r in held) > sum(len(texts[r.doc_id]) for r in held) * -np.log10(26)
 
 
+def test_language_model_learns_from_every_document(spark, subwords):
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    common, late = "the cat sat on the mat again", "quick brown foxes jump over lazy dogs"
+    docs = spark.createDataFrame([(i, common if n < 3000 else late) for n, i in enumerate(ids)], "doc_id long, text string")
+    model = language_model.fit_language_model(docs, subwords, steps=200)
+    found = language_model.score_texts(docs.where(F.col("doc_id") == ids[-1]), F.lit(True), model, subwords).first()
+    assert found.score > -2  # a quarter of the texts are this one
+
+
 def test_licence_notices(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     docs = documents(spark, [f"{prose(50, 1)}\n{notice}\n{prose(20, 2)}", *(prose(60, i) for i in range(3, 60)), None, ""])
