@@ -1,8 +1,8 @@
 """Finding licence notices in documents with a classifier of paragraphs.
 
 Logistic regression over hashed word n-grams tells licence families from each other and from any other text.  It
-learns from the notices below and from paragraphs of the corpus.  How sure it must be is set on further paragraphs of
-the corpus, and a notice counts as confirmed if it also shares most word pairs with a notice of its family.
+learns from the notices below and from paragraphs of the corpus.  How sure it must be is set on all paragraphs of the
+corpus that name no licence, and a notice counts as confirmed if it also shares most word pairs with a notice of its family.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbird.session import checkpoint_root
+from railbird.session import checkpoint_root, scratch_path
 
 UNKNOWN = "unknown"
 #: Customary notices by licence family, as projects put them on their files.
@@ -56,6 +56,13 @@ OTHER = [
     "Creative people share their work in common spaces.",
 ]
 FAMILIES = [UNKNOWN, *NOTICES]
+#: Words of which every notice has one.
+HINT = r"(?i)licen[cs]e|permission|redistribut|domain"
+#: Text that names a licence, in whatever words and of whatever family.
+NAMED = (
+    r"(?i)licen[cs]ed\s+under|\bcc[ -]?(by|0)\b|creative\s+commons|public\s+domain|terms\s+of\s+(the|an?)\s.{0,60}licen[cs]e"
+    r"|\b(apache|mit|bsd|isc|gnu|general\s+public|[al]?gpl|mozilla|mpl|eupl|eclipse|artistic|boost)\b.{0,40}\blicen[cs]e"
+)
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -74,12 +81,17 @@ def word_pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def fit_licences(docs: DataFrame, max_samples: int = 400, features: int = 1 << 12) -> tuple[PipelineModel, float]:
-    """The classifier, and the probability from which a family is believed.
+def names_no_licence() -> Column:
+    """Whether a paragraph neither names a licence nor shares most word pairs with a notice."""
+    alike = F.greatest(*[similarity(F.col("words"), f) for f in NOTICES]) >= 0.5
+    return ~F.col("text").rlike(NAMED) & ~(F.col("text").rlike(HINT) & alike)
+
+
+def fit_classifier(docs: DataFrame, max_samples: int = 400, features: int = 1 << 12) -> PipelineModel:
+    """The classifier of paragraphs.
 
     Other text is learned from the paragraphs of at most ``max_samples`` documents, those with the smallest hashes of
-    their ids, half of which set the threshold instead.  Their paragraphs that share most word pairs with a notice
-    are left out.
+    their ids, without those that name a licence.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -87,11 +99,10 @@ def fit_licences(docs: DataFrame, max_samples: int = 400, features: int = 1 << 1
     examples = with_words(spark.createDataFrame(known + [(0.0, text) for text in OTHER], "label double, text string")).withColumn("weight", F.lit(20.0))
     chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_samples)
     sample = paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    others = sample.withColumn("similarity", F.greatest(*[similarity(F.col("words"), f) for f in NOTICES])).where("similarity < 0.5").coalesce(1).checkpoint()
-    learned = F.xxhash64("doc_id") % 2 == 0
-    rows = examples.unionByName(others.where(learned).select(F.lit(0.0).alias("label"), "text", "words", F.lit(1.0).alias("weight")))
+    others = sample.where(names_no_licence()).coalesce(1).checkpoint()
+    rows = examples.unionByName(others.select(F.lit(0.0).alias("label"), "text", "words", F.lit(1.0).alias("weight")))
     rows = rows.coalesce(1)  # a few thousand short rows: one task makes the many passes over them cheap
-    model = Pipeline(
+    return Pipeline(
         stages=[
             NGram(n=2, inputCol="words", outputCol="pairs"),
             HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="one"),
@@ -100,9 +111,30 @@ def fit_licences(docs: DataFrame, max_samples: int = 400, features: int = 1 << 1
             LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, weightCol="weight"),
         ]
     ).fit(rows)
-    surest = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
-    threshold = model.transform(others.where(~learned)).agg(F.percentile_approx(surest, 0.999)).first()[0]
-    return model, max(0.5, threshold or 0.0)
+
+
+def score_paragraphs(docs: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every paragraph with its likeliest family, how likely that is, and whether it is surely ``other`` text.
+
+    ``surest`` is the largest probability of a licence family.  Texts are kept only where a family is the likeliest.
+    """
+    scored = model.transform(paragraphs(docs)).withColumn("chances", vector_to_array("probability"))
+    family = F.get(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int"))
+    return scored.select(
+        "doc_id", "paragraph", F.when(F.col("prediction") > 0, F.col("text")).alias("text"), family.alias("family"),
+        F.array_max(F.slice("chances", 2, len(NOTICES))).alias("surest"), names_no_licence().alias("other"),
+    )
+
+
+def belief_threshold(scored: DataFrame) -> float:
+    """The probability that at most one in 1000 paragraphs of other text exceeds, over all of them, and 0.5 at least."""
+    return max(0.5, scored.where("other").agg(F.percentile_approx("surest", 0.999)).first()[0] or 0.0)
+
+
+def fit_licences(docs: DataFrame, max_samples: int = 400, features: int = 1 << 12) -> tuple[PipelineModel, float]:
+    """The classifier, and the probability from which a family is believed."""
+    model = fit_classifier(docs, max_samples, features)
+    return model, belief_threshold(score_paragraphs(docs, model))
 
 
 def similarity(words: Column, family: str) -> Column:
@@ -124,9 +156,20 @@ def find_licences(docs: DataFrame, model: PipelineModel, threshold: float, min_s
     Nothing is shuffled.  Null and empty texts have no paragraphs; a null ``doc_id`` stays null; repeated rows are
     reported each.  Other columns of ``docs`` are not read.
     """
-    scored = model.transform(paragraphs(docs)).withColumn("chances", vector_to_array("probability"))
-    family = F.get(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int"))
-    found = scored.where("prediction > 0").select("doc_id", "paragraph", "text", "words", family.alias("family"), F.array_max("chances").alias("probability"))
-    found = found.where(F.col("probability") >= threshold)
+    return believed(score_paragraphs(docs, model), threshold, min_similarity)
+
+
+def believed(scored: DataFrame, threshold: float, min_similarity: float = 0.6) -> DataFrame:
+    """The scored paragraphs that are taken for notices, as ``find_licences`` returns them."""
+    found = with_words(scored.where((F.col("family") != UNKNOWN) & (F.col("surest") >= threshold)))
     shared = F.coalesce(*[F.when(F.col("family") == f, similarity(F.col("words"), f)) for f in NOTICES])
-    return found.withColumn("similarity", shared).withColumn("confirmed", F.col("similarity") >= min_similarity).drop("words")
+    found = found.select("doc_id", "paragraph", "text", "family", F.col("surest").alias("probability"), shared.alias("similarity"))
+    return found.withColumn("confirmed", F.col("similarity") >= min_similarity)
+
+
+def fit_and_find_licences(docs: DataFrame) -> DataFrame:
+    """``find_licences`` with a classifier and threshold from the same documents; each paragraph is scored once."""
+    saved = scratch_path(docs.sparkSession, "paragraphs")
+    score_paragraphs(docs, fit_classifier(docs)).write.parquet(saved)
+    scored = docs.sparkSession.read.parquet(saved)
+    return believed(scored, belief_threshold(scored))

@@ -97,9 +97,7 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licence notices in all documents, with their family and how sure it is."""
-    docs = read_table(spark, base, "documents")
-    model, threshold = licences.fit_licences(docs)
-    return licences.find_licences(docs, model, threshold)
+    return licences.fit_and_find_licences(read_table(spark, base, "documents"))
 
 
 def repaired_conversations(spark: SparkSession, base: str) -> DataFrame:

@@ -152,6 +152,17 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family, r.confirmed) for r in found] == [(1, 1, "GPL", True)]
 
 
+def test_notices_in_other_words_do_not_raise_the_threshold(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    other = "Code here is licensed under GNU GPL terms, see the General Public License text."
+    docs = documents(spark, [f"{prose(30, i)}\n{other if i % 2 else notice}" for i in range(60)], 0)
+    model, threshold = licences.fit_licences(docs)
+    assert threshold == 0.5
+    found = licences.find_licences(docs, model, threshold).where("confirmed")
+    assert {r.doc_id for r in found.collect()} == set(range(0, 60, 2))
+    assert licences.fit_and_find_licences(docs).where("confirmed").count() == 30
+
+
 ROLES = ["system", "user", "assistant", None]
 
 
