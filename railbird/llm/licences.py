@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbird.llm.quality import let
 from railbird.session import checkpoint_root, scratch_path
 
 UNKNOWN = "unknown"
@@ -58,6 +59,8 @@ OTHER = [
 FAMILIES = [UNKNOWN, *NOTICES]
 #: Words of which every notice has one.
 HINT = r"(?i)licen[cs]e|permission|redistribut|domain"
+#: What stands around the text of a line in a comment, and white space.
+COMMENT_MARKS = r"^\s*(?:(?:[/*#;%!<>\"'-]+|(?i:rem|dnl)(?=\s|$))\s*)?|\s*(?:\*+/|-->|\*+)?\s*$"
 #: Text that names a licence, in whatever words and of whatever family.
 NAMED = (
     r"(?i)licen[cs]ed\s+under|\bcc[ -]?(by|0)\b|creative\s+commons|public\s+domain|terms\s+of\s+(the|an?)\s.{0,60}licen[cs]e"
@@ -66,15 +69,63 @@ NAMED = (
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, paragraph, text, words)``: the lines of whole texts that have words, numbered from 0."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return with_words(lines)
+    """``(doc_id, paragraph, text, words)``: the lines of whole texts that have words, numbered from 0.
+
+    A notice that is wrapped over several lines is one paragraph with the number of its first line.
+    """
+    plain = lambda lines: F.transform(lines, lambda line, i: F.struct(i.alias("paragraph"), line.alias("text")))
+
+    def joined(lines: Column) -> Column:
+        def parts(notices: Column) -> Column:
+            inside = lambda line: F.exists(notices, lambda n: (n["first"] <= line["paragraph"]) & (line["paragraph"] < n["first"] + n["lines"]))
+            whole = F.transform(notices, lambda n: F.struct(n["first"].alias("paragraph"), n["text"].alias("text")))
+            return F.concat(F.filter(plain(lines), lambda line: ~inside(line)), whole)
+
+        return let(wrapped_notices(lines), parts)
+
+    lines = F.split("text", "\n")
+    found = F.when(F.col("text").rlike(HINT), let(lines, joined)).otherwise(plain(lines))
+    return with_words(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(found)))
+
+
+def wrapped_notices(lines: Column, max_lines: int = 8) -> Column:
+    """Neighbouring lines that together share more word pairs with a notice than any of them alone.
+
+    Comment marks are taken off first, and blank lines end a paragraph.  Of spans that overlap, the one most like a
+    notice stays, the shortest of several.
+    """
+
+    def spans(clean: Column) -> Column:
+        def from_line(line: Column, i: Column) -> Column:
+            longest = F.least(F.lit(max_lines), F.size(clean) - i)
+            own = F.transform(F.sequence(F.lit(1), longest), lambda n: F.struct(i.alias("first"), n.alias("lines"), F.slice(clean, i + 1, n).alias("parts")))
+            return F.filter(own, lambda s: ~F.array_contains(s["parts"], ""))
+
+        return F.flatten(F.transform(clean, from_line))
+
+    def rated(span: Column) -> Column:
+        text = F.array_join(span["parts"], " ")
+        share = let(words_of(text), lambda words: F.greatest(*[similarity(words, f) for f in NOTICES]))
+        return F.struct((-share).alias("rank"), span["lines"].alias("lines"), span["first"].alias("first"), text.alias("text"))
+
+    def apart(ordered: Column) -> Column:
+        meets = lambda a, b: (a["first"] < b["first"] + b["lines"]) & (b["first"] < a["first"] + a["lines"])
+        return F.aggregate(ordered, F.slice(ordered, 1, 0), lambda kept, s: F.when(F.exists(kept, lambda k: meets(k, s)), kept).otherwise(F.concat(kept, F.array(s))))
+
+    clean = F.transform(lines, lambda line: F.regexp_replace(line, COMMENT_MARKS, ""))
+    likely = F.filter(let(clean, spans), lambda s: F.array_join(s["parts"], " ").rlike(HINT))
+    ordered = F.sort_array(F.filter(F.transform(likely, rated), lambda s: s["rank"] <= -0.5))
+    return F.filter(let(ordered, apart), lambda s: s["lines"] > 1)
+
+
+def words_of(text: Column) -> Column:
+    """The lower-case words (letters and digits) of a text."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """Adds the lower-case words (letters and digits) of each text and drops texts without any."""
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    return lines.withColumn("words", words).where(F.size("words") > 0)
+    """Adds the words of each text and drops texts without any."""
+    return lines.withColumn("words", words_of(F.col("text"))).where(F.size("words") > 0)
 
 
 def word_pairs(words: Column) -> Column:
@@ -141,7 +192,7 @@ def similarity(words: Column, family: str) -> Column:
     """The largest share of a notice's word pairs that the words hold, over the family's notices."""
     scores = []
     for notice in NOTICES[family]:
-        own = word_pairs(F.array_remove(F.split(F.lower(F.lit(notice)), r"[^\p{L}\p{N}]+"), ""))
+        own = word_pairs(words_of(F.lit(notice)))
         scores.append(F.size(F.array_intersect(word_pairs(words), own)) / F.size(F.array_distinct(own)))
     return F.greatest(*scores) if len(scores) > 1 else scores[0]
 

@@ -163,6 +163,23 @@ def test_notices_in_other_words_do_not_raise_the_threshold(spark):
     assert licences.fit_and_find_licences(docs).where("confirmed").count() == 30
 
 
+def test_wrapped_notices(spark):
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice."""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License."""
+    lgpl = """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation."""
+    docs = documents(spark, [f"{prose(9, i)}\n{notice}\n\n{prose(40, -i)}" for i, notice in enumerate((bsd, gpl, lgpl), 1)] + [prose(60, i) for i in range(9, 60)])
+    found = licences.find_licences(docs, *licences.fit_licences(docs)).where("confirmed").collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "BSD"), (2, 1, "GPL"), (3, 1, "LGPL")}
+    assert all(r.similarity > 0.9 for r in found)
+
+
 ROLES = ["system", "user", "assistant", None]
 
 
