@@ -12,6 +12,7 @@ from railbird.llm import (
     decontamination,
     language_model,
     licences,
+    manifest,
     packing,
     passages,
     quality,
@@ -103,3 +104,15 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, base: str) -> DataFrame:
     """All conversations with their roles in legal order, rendered turn by turn."""
     return chat.repair_conversations(read_table(spark, base, "conversations"))
+
+
+def tampered_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The hash tree over all documents, and a trial of it: one row in seven is checked with a wrong length."""
+    docs, columns = read_table(spark, base, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    digest = manifest.leaf([F.col(c) for c in columns])
+    wrong = manifest.leaf([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    rows = docs.select("doc_id", "lang", digest.alias("digest"), F.when(in_fold(F.col("doc_id"), 7, 0), wrong).alias("wrong"))
+    found = manifest.check_rows(rows.select("doc_id", "lang", "digest", F.coalesce("wrong", "digest").alias("found")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", "verified"
+    )
