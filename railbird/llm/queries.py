@@ -14,6 +14,7 @@ from railbird.llm import (
     licences,
     manifest,
     packing,
+    passage_quality,
     passages,
     quality,
     simhash,
@@ -86,6 +87,16 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return quality.judge_quality(read_table(spark, base, "documents")).drop("left_words")
 
 
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How good each document is, by a model that has seen the labels of four fifths of the documents."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    model = passage_quality.fit_quality(docs, labels.where(~held_out))
+    return passage_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is, by a model and word counts that have not seen one fifth of the documents."""
     docs, subwords = read_table(spark, base, "documents"), vocabulary(SEQUENCE_VOCABULARY)
