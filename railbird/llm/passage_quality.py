@@ -103,15 +103,17 @@ class AttentionPool:
         return float(self.pool(np.concatenate(codes), np.zeros(1, np.int64))[0][0])
 
 
-def train(samples: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 3e-3) -> AttentionPool:
+def train(samples: list[bytes], labels: np.ndarray, epochs: int = 12, min_steps: int = 600, batch: int = 32, rate: float = 3e-3) -> AttentionPool:
     """Fit all weights together, by Adam steps over batches of whole documents.
 
+    The samples are gone through ``epochs`` times, a few of them more often, until ``min_steps`` steps are made.
+
     Without samples the score of any text stays near one half; with one label only it goes towards that label.
     """
     model, draw = AttentionPool(), np.random.default_rng(1)
     mean, square = ({k: np.zeros_like(w) for k, w in model.w.items()} for _ in range(2))
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, min_steps * batch // len(samples)) if samples else 0):
         order = draw.permutation(len(samples))
         for i in range(0, len(order), batch):
             chosen, step = order[i : i + batch], step + 1
