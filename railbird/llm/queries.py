@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railbird.llm import (
     chat,
+    collocations,
     decontamination,
     language_model,
     licences,
@@ -117,6 +118,11 @@ def repaired_conversations(spark: SparkSession, base: str) -> DataFrame:
     return chat.repair_conversations(read_table(spark, base, "conversations"))
 
 
+def collocations_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts belong together most."""
+    return collocations.find_collocations(read_table(spark, base, "documents"))
+
+
 def tampered_rows(spark: SparkSession, base: str) -> DataFrame:
     """The hash tree over all documents, and a trial of it: one row in seven is checked with a wrong length."""
     docs, columns = read_table(spark, base, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
