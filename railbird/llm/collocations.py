@@ -243,10 +243,12 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phrases:
     phrases.unionByName(words).withColumn("number", F.monotonically_increasing_id()).write.parquet(candidates)
     listed = spark.read.parquet(candidates)
 
+    # Each task sends the counts of a whole trie, so a task takes several of the partitions that are read.
+    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 8)
     tries = -(-listed.count() // trie_phrases)
     for i in range(tries):
         rows = listed.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == i).collect()  # about trie_phrases rows
-        part = texts.mapInArrow(count_with(build_trie(rows)), "number long, n long")
+        part = texts.coalesce(tasks).mapInArrow(count_with(build_trie(rows)), "number long, n long")
         part.groupBy("number").agg(F.sum("n").alias("a")).write.mode("append").parquet(counts)
     numbered = spark.read.schema("number long, a long").parquet(counts) if tries else spark.createDataFrame([], "number long, a long")
     exact = listed.join(numbered, "number").select("lang", "phrase", "a").where(F.col("a") >= min_count)
