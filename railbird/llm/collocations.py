@@ -29,7 +29,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 NO_LANGUAGE = "und"
 PAIR_BITS = 27  #: size of the filter of frequent pairs: 16 MB
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 
 @dataclass
@@ -94,6 +94,29 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
     return found
 
 
+def added_up(batches: Iterator[pa.RecordBatch], max_rows: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """The rows with their ``n`` summed over equal other columns, as far as ``max_rows`` rows can be held."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+
+    def summed() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        keys = [c for c in table.column_names if c != "n"]
+        return table.group_by(keys).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > max_rows:
+            held = summed()
+            rows = sum(b.num_rows for b in held)
+            if rows > max_rows // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from summed()
+
+
 def phrase_counter(frequent: np.ndarray, max_words: int) -> Callable:
     """Lists the phrases of up to ``max_words`` words in which all pairs pass the filter, with their counts."""
 
@@ -112,7 +135,7 @@ def phrase_counter(frequent: np.ndarray, max_words: int) -> Callable:
                 phrases = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(letters[ranges(starts, sizes)]))
                 yield pa.record_batch({"lang": pa.array([language] * len(sizes), pa.string()), "phrase": phrases, "n": counts})
 
-    return count
+    return lambda batches: added_up(count(batches))
 
 
 @dataclass

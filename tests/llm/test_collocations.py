@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from rows import documents, odd_texts, prose
 
@@ -69,3 +70,15 @@ def test_trie_holds_exactly_its_phrases():
         assert ends[state] == i
     reachable = sum(trie.check >= 0)
     assert reachable == len(states) - 2 == len(set(states.values())) - 2
+
+
+def test_counts_are_added_up_in_parts():
+    rows = [(random.Random(i).choice("abcdefgh"), i) for i in range(300)]
+    batches = (pa.record_batch({"phrase": [p], "n": [n]}) for p, n in rows)
+    found, expected = Counter(), Counter()
+    for batch in C.added_up(batches, max_rows=9):
+        for row in batch.to_pylist():
+            found[row["phrase"]] += row["n"]
+    for p, n in rows:
+        expected[p] += n
+    assert found == expected and list(C.added_up(iter([]))) == []
