@@ -135,7 +135,8 @@ def word_pairs(words: Column) -> Column:
 def names_no_licence() -> Column:
     """Whether a paragraph neither names a licence nor shares most word pairs with a notice."""
     alike = F.greatest(*[similarity(F.col("words"), f) for f in NOTICES]) >= 0.5
-    return ~F.col("text").rlike(NAMED) & ~(F.col("text").rlike(HINT) & alike)
+    # Spark prepares the shared parts of the comparison for every row unless a branch holds them.
+    return ~F.col("text").rlike(NAMED) & ~F.when(F.col("text").rlike(HINT), alike).otherwise(False)
 
 
 def fit_classifier(docs: DataFrame, max_samples: int = 400, features: int = 1 << 12) -> PipelineModel:
