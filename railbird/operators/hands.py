@@ -476,7 +476,12 @@ def action_table(files: DataFrame) -> DataFrame:
     One row per action or payout of every accepted hand; nothing is
     deduplicated, so a hand present in two files is parsed twice.
     """
-    return _action_rows_from(parse_hands(split_hands(read_histories(files))))
+    return actions_of(split_hands(read_histories(files)))
+
+
+def actions_of(hands: DataFrame) -> DataFrame:
+    """The action table over hand blocks ``(path, hand_idx, hand_text)``, wherever they were read."""
+    return _action_rows_from(parse_hands(hands))
 
 
 def hand_rejects(files: DataFrame) -> DataFrame:

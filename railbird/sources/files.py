@@ -2,8 +2,8 @@
 
 The readers return the same columns as the stored tables, so every job works on either.  Paths are those of the file
 system, with spaces, ``$`` and quotes unchanged.  Spark's file sources cannot open names containing ':' (Hadoop paths
-treat it as a scheme separator), so captures named with times such as ``capture_2024-05-12:23-13-25.png`` must be
-renamed or loaded as a table of ``(path, content)``, which every job accepts.
+treat it as a scheme separator); :mod:`railbird.sources.captures` reads such files.  Files that do not fit in one row
+are read by :mod:`railbird.sources.histories`.
 """
 
 from __future__ import annotations

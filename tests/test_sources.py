@@ -2,6 +2,7 @@ import os
 
 from railbird.operators import hands as H
 from railbird.operators.inference import png_screenshots
+from railbird.sources.captures import read_capture_dir
 from railbird.sources.files import list_files, read_history_dir, read_image_dir
 from hands_fixtures import GOLDEN
 
@@ -36,3 +37,23 @@ def test_image_dir_keeps_exact_png_names(spark, tmp_out):
 def test_colon_names_in_a_screenshot_table(spark):
     df = spark.createDataFrame([(1, "cap/capture_2024-05-12:23-13-25.png", b"x")], "shot_id long, path string, content binary")
     assert png_screenshots(df).count() == 1
+
+
+def test_capture_dir_reads_names_with_times(spark, tmp_out):
+    # Made-up image bytes, some of them none.
+    content = {"capture_2024-05-12:23-13-25.png": b"a" * 50, "sub/b:c.PNG": b"", "d 'e' $.png": b"xyz", "ü:1.jpg": bytes(range(256))}
+    os.makedirs(os.path.join(tmp_out, "sub"))
+    for name, data in content.items():
+        with open(os.path.join(tmp_out, name), "wb") as file:
+            file.write(data)
+    for task_bytes in (1, 1 << 20):
+        shots = read_capture_dir(spark, tmp_out, task_bytes)
+        rows = {os.path.relpath(r.path, tmp_out): r for r in shots.collect()}
+        assert {name: bytes(r.content) for name, r in rows.items()} == content
+        assert all(r.length == len(r.content) and r.modification_time for r in rows.values())
+        assert shots.rdd.getNumPartitions() == (4 if task_bytes == 1 else 1)
+    assert sorted(os.path.basename(r.path) for r in png_screenshots(shots).collect()) == ["capture_2024-05-12:23-13-25.png", "d 'e' $.png"]
+
+
+def test_empty_capture_dir(spark, tmp_out):
+    assert read_capture_dir(spark, tmp_out).collect() == []
