@@ -71,12 +71,22 @@ def refresh_action_table(spark: SparkSession, files: DataFrame, paths: TablePath
     return True
 
 
-def modified_within(files: DataFrame, paths: DataFrame) -> DataFrame:
-    """``files`` narrowed to the span of modification times in ``paths``, a condition that scans can check unread."""
+def modified_within(files: DataFrame, paths: DataFrame, max_spans: int = 100) -> DataFrame:
+    """``files`` narrowed to the modification times around those in ``paths``, a condition that scans can check unread.
+
+    Each day has a span of its own, and days are joined across the smallest gaps while there are over ``max_spans``.
+    """
     micros = F.unix_micros("modification_time")
-    span = paths.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).first()
-    first, last = (F.timestamp_micros(F.lit(t).cast("long")) for t in span)
-    return files.where(F.col("modification_time").between(first, last))
+    days = paths.groupBy(F.floor(micros / 86_400_000_000)).agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+    days = sorted((row["first"], row["last"]) for row in days.collect() if row["first"] is not None)
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1][1] - days[i][0])[: max_spans - 1]
+    cuts = [0, *sorted(gaps), len(days)]
+    time = lambda at: F.timestamp_micros(F.lit(at).cast("long"))
+    within = F.lit(False)
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        if start < end:
+            within = within | F.col("modification_time").between(time(days[start][0]), time(days[end - 1][1]))
+    return files.where(within)
 
 
 def upsert_changed_files(spark: SparkSession, files: DataFrame, current: TablePaths, updated: TablePaths) -> dict:
