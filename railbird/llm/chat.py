@@ -125,13 +125,16 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     over several.  Each partition sums up its first and last conversation as a table of costs between states; joining
     these tables fixes the states at the partitions' edges, and each partition repairs its part on its own.
 
-    A message stored twice with the same turn, role and text counts once.  Unknown and null roles get the role that fits
+    Text cannot open or close a turn: ``<|`` in a message is written ``<||``, which is undone by replacing it back.
+
+    A message stored twice with the same turn, role and text counts once; equal messages without a turn count each.  Unknown and null roles get the role that fits
     best, null texts are empty, messages without a turn come last, and those without ``conv_id`` form one conversation.
     """
     checkpoint_root(conversations.sparkSession)
     role = F.lower(F.trim("role"))
     ordered = (
-        conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||")).alias("text"))
+        .withColumn("own", F.when(F.col("turn").isNull(), F.monotonically_increasing_id()))
         .distinct()
         .repartitionByRange("conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"))
         .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"))

@@ -48,8 +48,9 @@ def closest_distance(item: str, text: str) -> int:
 class ItemMatcher:
     """Finds the items of one block in a text."""
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
-        self.items = [(number, text, int(len(text) * error_rate)) for number, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(number, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for number, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -69,6 +70,11 @@ class ItemMatcher:
         found: dict[int | None, int] = {}
         for i, places in begins.items():
             number, item, budget = self.items[i]
+            if len(item) < self.min_chars:  # only as words of their own
+                sides = ((text[begin - 1 : begin], text[begin + len(item) : begin + len(item) + 1]) for begin in places)
+                if any(not before.isalnum() and not after.isalnum() for before, after in sides):
+                    found[number] = 0
+                continue
             distance, reach = budget + 1, -1
             for begin in sorted(places):
                 if text.startswith(item, max(begin, 0)):
@@ -85,12 +91,12 @@ class ItemMatcher:
         return found
 
 
-def item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     """The items in blocks of a bounded size, fetched one block at a time."""
     block, held = [], 0
     for number, text in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         text = normalised(text)
-        if len(text) < min_chars:
+        if not text.strip():
             continue
         if block and held + len(text) > block_chars:
             yield block
@@ -109,7 +115,8 @@ def find_benchmark_items(
     Case and the amount of white space do not count.  The items go to the documents in blocks of ``block_chars``
     characters, so no task holds more however large the benchmark is, and only hits are shuffled.
 
-    Items of fewer than ``min_chars`` characters or without text are too common to tell anything and are passed over.
+    Items of fewer than ``min_chars`` characters count only word for word, and not as a part of longer words.  Items
+    without text are passed over.
     Items that share an id are one item with several texts, and likewise for documents: the smallest distance counts.
     Null texts hold nothing; a null ``doc_id`` or ``item_id`` is reported as null.
     """
@@ -118,7 +125,7 @@ def find_benchmark_items(
 
     def hits(block: list[tuple[int | None, str]]) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = ItemMatcher(block, error_rate)
+            matcher = ItemMatcher(block, error_rate, min_chars)
             for ids, parts in document_chunks(batches, 8 << 20):
                 rows = [(doc, *hit) for doc, p in zip(ids, parts, strict=True) for hit in matcher.find(p.decode()).items()]
                 columns = zip(*rows, strict=True) if rows else [[]] * 3
@@ -126,7 +133,7 @@ def find_benchmark_items(
 
         return source.mapInArrow(match, schema)
 
-    found = [hits(block) for block in item_blocks(benchmark, min_chars, block_chars)]
+    found = [hits(block) for block in item_blocks(benchmark, block_chars)]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
@@ -139,11 +146,11 @@ def drop_contaminated(
 
     def free_of(block: list[tuple[int | None, str]]) -> Callable[[], Callable[[bytes], bool]]:
         def make_test() -> Callable[[bytes], bool]:
-            matcher = ItemMatcher(block, error_rate)
+            matcher = ItemMatcher(block, error_rate, min_chars)
             return lambda text: not matcher.find(text.decode())
 
         return make_test
 
-    for block in item_blocks(benchmark, min_chars, block_chars):
+    for block in item_blocks(benchmark, block_chars):
         docs = keep_rows(docs, free_of(block))
     return docs
