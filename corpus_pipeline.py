@@ -24,15 +24,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id stays."""
+    """Of each group of near copies the document with the smallest id stays, and of a row stored several times one."""
     found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_earlier_strings(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Strings of 100 bytes that start earlier in the corpus are cut out; documents left without text go."""
-    kept = suffixes.cut_earlier_strings(docs).where("trim(text) <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    """Strings of 100 bytes that start earlier in the corpus are cut out; documents that this leaves without text go."""
+    marked = docs.withColumn("blank_before", F.coalesce(F.trim("text") == "", F.lit(True)))
+    kept = suffixes.cut_earlier_strings(marked).where("blank_before or trim(text) <> ''")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
