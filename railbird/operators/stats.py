@@ -337,15 +337,15 @@ def player_position_profile(actions: DataFrame) -> DataFrame:
     )
 
 
-def _combo(action: Column) -> Column:
-    """Two shown cards as ``AKs``, ``T9o`` or ``77``; NULL when the first brackets do not hold exactly two cards."""
+def combo(text: Column) -> Column:
+    """The two cards in the first brackets as ``AKs``, ``T9o`` or ``77``; NULL when they do not hold exactly two cards."""
     ranks = "23456789TJQKA"
     cards = r"^[^\[]*\[([2-9TJQKA])([cdhs]) ([2-9TJQKA])([cdhs])\]"
-    one, other = F.regexp_extract(action, cards, 1), F.regexp_extract(action, cards, 3)
-    suited = F.when(F.regexp_extract(action, cards, 2) == F.regexp_extract(action, cards, 4), "s").otherwise("o")
+    one, other = F.regexp_extract(text, cards, 1), F.regexp_extract(text, cards, 3)
+    suited = F.when(F.regexp_extract(text, cards, 2) == F.regexp_extract(text, cards, 4), "s").otherwise("o")
     falling = F.position(one, F.lit(ranks)) > F.position(other, F.lit(ranks))
     return (
-        F.when(~action.contains("shows") | (one == ""), F.lit(None).cast("string"))
+        F.when(one == "", F.lit(None).cast("string"))
         .when(one == other, F.concat(one, other))
         .when(falling, F.concat(one, other, suited))
         .otherwise(F.concat(other, one, suited))
@@ -357,7 +357,7 @@ def shown_ranges(actions: DataFrame) -> DataFrame:
 
     The rows of a player's hand are reduced to one before the roll-up, so copies of a hand count once.
     """
-    shown = F.when((F.col("stage") == "showdown") & F.col("seat").isNotNull(), _combo(F.col("action")))
+    shown = F.when((F.col("stage") == "showdown") & F.col("seat").isNotNull() & F.col("action").contains("shows"), combo(F.col("action")))
     feats = action_features(actions).where(F.col("player").isNotNull()).withColumn("combo", shown)
     hands = feats.groupBy(*PH).agg(
         F.max(F.when(F.col("stage") == "preflop", F.col("raise")).otherwise(0)).alias("raised"),

@@ -47,21 +47,28 @@ def extract_table_state(spark: SparkSession, base: str) -> DataFrame:
     return RP.table_state(_parsed(spark, base), screenshots(spark, base))
 
 
-def _depth_stats(spark: SparkSession, base: str) -> DataFrame:
-    return S.stages_reached(S.player_hand_facts(histories.actions(spark, base)))
+def _actions_of_opponents(spark: SparkSession, base: str, state: DataFrame) -> DataFrame:
+    """Only the rows of players in ``state``: statistics need no others of them, so the rest is never shuffled."""
+    return histories.actions(spark, base).join(state.select("player").distinct(), "player", "left_semi")
+
+
+def _depth_stats(spark: SparkSession, base: str, state: DataFrame) -> DataFrame:
+    return S.stages_reached(S.player_hand_facts(_actions_of_opponents(spark, base, state)))
 
 
 def opponent_street_stats(spark: SparkSession, base: str) -> DataFrame:
     state = extract_table_state(spark, base)
-    return RP.opponent_street_stats(state, S.by_stage(histories.actions(spark, base)))
+    return RP.opponent_street_stats(state, S.by_stage(_actions_of_opponents(spark, base, state)))
 
 
 def opponent_depth_stats(spark: SparkSession, base: str) -> DataFrame:
-    return RP.opponent_depth_stats(extract_table_state(spark, base), _depth_stats(spark, base))
+    state = extract_table_state(spark, base)
+    return RP.opponent_depth_stats(state, _depth_stats(spark, base, state))
 
 
 def advice_inputs(spark: SparkSession, base: str) -> DataFrame:
-    return RP.advice_inputs(extract_table_state(spark, base), screenshots(spark, base), _depth_stats(spark, base))
+    state = extract_table_state(spark, base)
+    return RP.advice_inputs(state, screenshots(spark, base), _depth_stats(spark, base, state))
 
 
 def look_up_opponents(spark: SparkSession, state: DataFrame, stages_path: str, by_stage_path: str) -> DataFrame:

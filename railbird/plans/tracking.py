@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railbird.operators import object_tracks as OT
 from railbird.operators import tracking as TR
 from railbird.session import checkpoint_root, scratch_path
 from railbird.sources.tables import read_table
@@ -30,6 +31,13 @@ def roi_resets_per_stream(spark: SparkSession, base: str) -> DataFrame:
     return TR.roi_resets_per_stream(TR.track_roi(frame_targets(spark, base)))
 
 
+def object_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """Every box with the first box of the track that it belongs to."""
+    path = scratch_path(spark, "regions")
+    track_roi(spark, base).select(*TR.FRAME_KEY, "x1", "y1").write.parquet(path)
+    return OT.object_tracks(spark.read.parquet(path), read_table(spark, base, "detections"))
+
+
 def detection_class_counts(spark: SparkSession, base: str) -> DataFrame:
     return TR.detection_class_counts(read_table(spark, base, "detections"), read_table(spark, base, "detector_classes"))
 
