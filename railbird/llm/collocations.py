@@ -29,7 +29,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 NO_LANGUAGE = "und"
 PAIR_BITS = 27  #: size of the filter of frequent pairs: 16 MB
-CHUNK = 2 << 20
+CHUNK = 4 << 20
 
 
 @dataclass
@@ -94,33 +94,42 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
     return found
 
 
-def added_up(batches: Iterator[pa.RecordBatch], max_rows: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """The rows with their ``n`` summed over equal other columns, as far as ``max_rows`` rows can be held."""
-    held: list[pa.RecordBatch] = []
-    rows = 0
-
-    def summed() -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(held)
+class HeldCounts:
+    """Rows held back to sum their ``n`` over equal other columns, as far as ``max_rows`` rows can be held."""
+
+    def __init__(self, max_rows: int = 1 << 17):
+        self.max_rows, self.held, self.rows = max_rows, [], 0
+
+    def add(self, batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """Takes a batch in; returns the rows for which there is no more room."""
+        self.held.append(batch)
+        self.rows += batch.num_rows
+        if self.rows <= self.max_rows:
+            return []
+        self.held = self.summed()
+        self.rows = sum(b.num_rows for b in self.held)
+        if self.rows <= self.max_rows // 2:
+            return []
+        full, self.held, self.rows = self.held, [], 0
+        return full
+
+    def summed(self) -> list[pa.RecordBatch]:
+        if not self.held:
+            return []
+        table = pa.Table.from_batches(self.held)
         keys = [c for c in table.column_names if c != "n"]
-        return table.group_by(keys).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
-
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows > max_rows:
-            held = summed()
-            rows = sum(b.num_rows for b in held)
-            if rows > max_rows // 2:
-                yield from held
-                held, rows = [], 0
-    if held:
-        yield from summed()
+        sums = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
 
 def phrase_counter(frequent: np.ndarray, max_words: int) -> Callable:
-    """Lists the phrases of up to ``max_words`` words in which all pairs pass the filter, with their counts."""
+    """Lists the phrases of up to ``max_words`` words in which all pairs pass the filter, with their counts.
+
+    The same pairs come up in every piece of text, so a task adds up theirs before it sends them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = HeldCounts()
         for language, words in by_language(batches):
             letters = np.frombuffer(words.data, np.uint8)
             hashes = RangeHashes(letters)
@@ -133,9 +142,11 @@ def phrase_counter(frequent: np.ndarray, max_words: int) -> Callable:
                 starts, sizes = starts[place], ends[place] - starts[place]
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 phrases = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(letters[ranges(starts, sizes)]))
-                yield pa.record_batch({"lang": pa.array([language] * len(sizes), pa.string()), "phrase": phrases, "n": counts})
+                found = pa.record_batch({"lang": pa.array([language] * len(sizes), pa.string()), "phrase": phrases, "n": counts})
+                yield from pairs.add(found) if length == 2 else [found]
+        yield from pairs.summed()
 
-    return lambda batches: added_up(count(batches))
+    return count
 
 
 @dataclass

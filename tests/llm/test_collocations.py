@@ -76,9 +76,11 @@ def test_counts_are_added_up_in_parts():
     rows = [(random.Random(i).choice("abcdefgh"), i) for i in range(300)]
     batches = (pa.record_batch({"phrase": [p], "n": [n]}) for p, n in rows)
     found, expected = Counter(), Counter()
-    for batch in C.added_up(batches, max_rows=9):
+    held = C.HeldCounts(max_rows=9)
+    parts = [b for batch in batches for b in held.add(batch)] + held.summed()
+    for batch in parts:
         for row in batch.to_pylist():
             found[row["phrase"]] += row["n"]
     for p, n in rows:
         expected[p] += n
-    assert found == expected and list(C.added_up(iter([]))) == []
+    assert found == expected and C.HeldCounts().summed() == []
