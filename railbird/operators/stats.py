@@ -352,12 +352,17 @@ def combo(text: Column) -> Column:
     )
 
 
+def _combo(action: Column) -> Column:
+    """The cards that an action shows, NULL for other actions."""
+    return F.when(action.contains("shows"), combo(action))
+
+
 def shown_ranges(actions: DataFrame) -> DataFrame:
     """Starting hands shown at showdown per player and position, and how many were raised preflop or won.
 
     The rows of a player's hand are reduced to one before the roll-up, so copies of a hand count once.
     """
-    shown = F.when((F.col("stage") == "showdown") & F.col("seat").isNotNull() & F.col("action").contains("shows"), combo(F.col("action")))
+    shown = F.when((F.col("stage") == "showdown") & F.col("seat").isNotNull(), _combo(F.col("action")))
     feats = action_features(actions).where(F.col("player").isNotNull()).withColumn("combo", shown)
     hands = feats.groupBy(*PH).agg(
         F.max(F.when(F.col("stage") == "preflop", F.col("raise")).otherwise(0)).alias("raised"),
