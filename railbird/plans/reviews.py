@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railbird.operators import hands as H
 from railbird.operators import inference as I
-from railbird.operators import lines, own_hands, ratings, readings
+from railbird.operators import equity, lines, own_hands, ratings, readings
 from railbird.operators import replies as RP
 from railbird.plans import advice, histories
 from railbird.session import path_exists, scratch_path
@@ -37,6 +37,10 @@ def starting_hand_results(spark: SparkSession, base: str) -> DataFrame:
     return own_hands.starting_hand_results(own_hands_of(spark, base), histories.seat_positions(spark, base))
 
 
+def hand_equity(spark: SparkSession, base: str) -> DataFrame:
+    return equity.hand_equity(histories.history_files(spark, base))
+
+
 def review_hands(spark: SparkSession, own: DataFrame, model_factory: I.ModelFactory, out: str) -> DataFrame:
     """Ask the model about every hand in ``own``; returns ``(hand_id, player, request, reply)``.
 
