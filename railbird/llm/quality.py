@@ -77,13 +77,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, min_documents: int = 10, host_share: float = 0.005, min_words: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, min_documents: int = 10, min_words: int = 50) -> DataFrame:
     """Base counts and verdict per document.
 
     ``base_failed`` is true for fewer than ``min_words`` words, or if over half the words lie in repeated windows of
-    three.  A line counts as furniture if more than ``min_documents`` documents of its host and more than
-    ``host_share`` of them have it, where copies of one text count as one document.  ``left_words`` are the words
-    outside such lines; a document with fewer than ``min_words`` or less than half of its words left is not kept.
+    three.  A line counts as furniture if more than ``min_documents`` documents of its host have it, however many the
+    host has; copies of one text count as one document, so that copies do not reject each other.  ``left_words`` are the
+    words outside such lines; a document with fewer than ``min_words`` or less than half of its words left is not kept.
 
     The texts are read once; the measures, which hold hashes instead of lines, are saved to the shared checkpoint
     folder.  Lines are counted by partial aggregation, so one that every document has does not load one task.
@@ -96,13 +96,10 @@ def judge_quality(docs: DataFrame, min_documents: int = 10, host_share: float =
     text_measures(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(saved)
     measures = spark.read.parquet(saved)
     lines = measures.select("row", "host", "text_hash", F.explode("lines").alias("line")).select("row", "host", "text_hash", "line.*")
-    hosts = measures.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
     furniture = (
         lines.groupBy("host", "hash")
         .agg(F.count_distinct("text_hash").alias("documents"))
         .where(F.col("documents") > min_documents)
-        .join(hosts, "host")
-        .where(F.col("documents") > host_share * F.col("host_documents"))
         .select("host", "hash")
     )
     removed = lines.join(furniture, ["host", "hash"]).groupBy("row").agg(F.sum("words").alias("removed_words"))

@@ -1,6 +1,7 @@
 """Packing, toxicity, quality, decontamination, language model, licences, chat and the pipeline's stages."""
 
 import os
+import re
 from collections import defaultdict
 from itertools import product
 from math import inf
@@ -83,6 +84,35 @@ def test_quality_removes_furniture(spark):
     assert found[43].n_repeat_words == 150 and found[43].base_failed
 
 
+def test_quality_equals_counting_by_hand(spark):
+    """Each text judged by plain loops, on a host so large that a shared line is rare on it."""
+    shared = "You can read all of our older reports in the archive"
+    texts = [prose(60, i) for i in range(2500)] + [f"{prose(50, i)}\n {shared.upper()} " for i in range(3000, 3011)]
+    texts += ["\n".join([shared] * 12 + [prose(60, 9000)]), f"{shared} \xa0 #1", "", None, " \t\n", "x y z x y z", "a\n\na\r\n$|"] * 2
+    docs = documents(spark, texts, 0).drop("source").selectExpr("*", "'h' source")
+    found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    lines = [[re.findall(r"[^\x20\x09-\x0D]+", line.lower()) for line in (text or "").split("\n")] for text in texts]
+    users = defaultdict(set)
+    for text, of_text in zip(texts, lines, strict=True):
+        for line in of_text:
+            users[" ".join(line)].add(text)
+    assert len(found) == len(texts)
+    for i, (text, of_text) in enumerate(zip(texts, words, strict=True)):
+        windows = [tuple(of_text[j : j + 3]) for j in range(len(of_text) - 2)]
+        repeated = {j + k for j, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        with_word = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
+        left = sum(len(line) for line in lines[i] if len(users[" ".join(line)]) <= 10)
+        failed = len(of_text) < 50 or 2 * len(repeated) > len(of_text)
+        row = found[i]
+        assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(of_text), sum(map(len, of_text)), len(repeated))
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(with_word) - len(set(with_word)))
+        assert (row.base_failed, row.left_words) == (failed, left)
+        assert row.kept == (not failed and left >= 50 and 2 * left >= len(of_text))
+    assert not found[2511].kept and found[2500].left_words == 50
+    assert quality.judge_quality(docs.limit(0)).count() == 0
+
+
 def brute_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
