@@ -209,8 +209,30 @@ def detection_class_counts(detections: DataFrame, classes: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("n_frames"),
         (F.sum("conf_sum") / F.sum("conf_n")).alias("avg_conf"),
     )
-    return counts.join(F.broadcast(classes.select("cls", "label")), "cls", "left").select(
-        "stream_id", "cls", "label", "n_boxes", "n_frames", "avg_conf"
+    return with_class_labels(counts, classes).select("stream_id", "cls", "label", "n_boxes", "n_frames", "avg_conf")
+
+
+def with_class_labels(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    return counts.join(F.broadcast(classes.select("cls", "label")), "cls", "left")
+
+
+def added_class_sums(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What the boxes in ``fresh`` add to the sums per stream and class, given the ``earlier`` boxes of their frames.
+
+    Copies of a box, within ``fresh`` or of an earlier one, add nothing.  A frame is counted for a class when its first
+    box of that class arrives.  ``conf_sum`` and ``conf_n`` are the sum and number of confidences that are not null.
+    """
+    box = ["stream_id", "frame_no", "box_idx", "cls", "conf"]
+    both = earlier.select(*box, F.lit(True).alias("old")).unionByName(fresh.select(*box, F.lit(False).alias("old")))
+    boxes = both.repartition(*FRAME_KEY).groupBy(*FRAME_KEY, "box_idx").agg(
+        F.first("cls").alias("cls"), F.first("conf").alias("conf"), F.bool_or("old").alias("old")
+    )
+    new = F.when(~F.col("old"), F.col("conf"))
+    per_frame = boxes.groupBy(*FRAME_KEY, "cls").agg(
+        F.count_if(~F.col("old")).alias("n"), F.bool_or("old").alias("shown"), F.sum(new).alias("conf_sum"), F.count(new).alias("conf_n")
+    )
+    return per_frame.where(F.col("n") > 0).groupBy("stream_id", "cls").agg(
+        F.sum("n").alias("n_boxes"), F.count_if(~F.col("shown")).alias("n_frames"), F.sum("conf_sum").alias("conf_sum"), F.sum("conf_n").alias("conf_n")
     )
 
 

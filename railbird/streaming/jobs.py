@@ -107,8 +107,8 @@ def _signed_update(current: DataFrame | None, after: DataFrame, before: DataFram
     return out.where(F.col(count_col) != 0)
 
 
-def _latest_version(spark: SparkSession, root: str, below: int) -> str | None:
-    """The folder of the highest batch id below ``below`` under ``root``, if any."""
+def _latest_version(spark: SparkSession, root: str, below: int, done: str = "_SUCCESS") -> str | None:
+    """The folder of the highest batch id below ``below`` under ``root``, if any; ``done`` is the file written last in it."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -117,14 +117,14 @@ def _latest_version(spark: SparkSession, root: str, below: int) -> str | None:
     ids = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("batch=") and int(name[6:]) < below:
+        if name.startswith("batch=") and int(name[6:]) < below and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), done)):
             ids.append(int(name[6:]))
     return batch_path(root, max(ids)) if ids else None
 
 
 def latest_statistics(spark: SparkSession, stats_root: str) -> tuple[DataFrame, DataFrame]:
     """The current (stages_reached, by_stage) written by :func:`start_statistics_stream`."""
-    latest = _latest_version(spark, stats_root, 1 << 62)
+    latest = _latest_version(spark, stats_root, 1 << 62, "by_stage/_SUCCESS")
     if latest is None:
         raise FileNotFoundError(f"no statistics under {stats_root}")
     return (
@@ -174,7 +174,7 @@ def start_statistics_stream(
         before = S.mark_hands(S.merge_player_hand_stage(earlier))
         after = S.mark_hands(S.merge_player_hand_stage(earlier.unionByName(fresh)))
 
-        previous = _latest_version(spark, stats_root, batch_id)
+        previous = _latest_version(spark, stats_root, batch_id, "by_stage/_SUCCESS")
         cur_stages = cur_streets = None
         if previous is not None:
             cur_stages = spark.read.schema(STAGES_REACHED).parquet(f"{previous}/stages_reached")
@@ -220,27 +220,58 @@ def start_describe_stream(
 # ----------------------------------------------------------------- detections
 
 
+BOX_LOG = "stream_id long, frame_no long, box_idx int, cls int, conf double, slot int, batch long"
+SLOTS, SLOT_FRAMES = 64, 4096
+CLASS_SUMS = ["n_boxes", "n_frames", "conf_sum", "conf_n"]
+
+
+def latest_class_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """The current counts written by :func:`start_class_count_stream`."""
+    latest = _latest_version(spark, counts_root, 1 << 62)
+    if latest is None:
+        raise FileNotFoundError(f"no class counts under {counts_root}")
+    return spark.read.parquet(latest).drop("conf_sum", "conf_n")
+
+
 def start_class_count_stream(
     detections: DataFrame,
     classes: DataFrame,
     box_log: str,
-    counts_path: str,
+    counts_root: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Per-stream, per-class detection counts kept current from the detection log.
+    """Per-stream, per-class detection counts kept current from the detection log, by additions.
+
+    Boxes are logged under their batch id, in slots that hold stretches of neighbouring frames.  A batch reads of the
+    earlier log only the slots that it touches itself, to find boxes that are copies of earlier ones and classes that
+    their frame has already shown, and adds the rest to the previous counts.  No row is dropped for being late.
 
-    Each batch of the log is appended to a box log under its batch id, and the
-    counts are rebuilt from the box log, which drops copies of a box wherever
-    they landed.  The stream keeps no state and drops no row, so late and
-    out-of-order rows are counted like the others.
+    Each batch writes a new version of the counts, which :func:`latest_class_counts` reads, so readers always find a
+    whole one, and a replayed batch rewrites its own version from the same inputs.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_path(box_log, batch_id))
         spark = batch.sparkSession
-        write_table(TR.detection_class_counts(read_batches(spark, box_log), classes), counts_path)
+        slot = F.pmod(F.xxhash64("stream_id", F.floor(F.col("frame_no") / SLOT_FRAMES)), F.lit(SLOTS)).cast("int")
+        boxes = batch.select("stream_id", "frame_no", "box_idx", "cls", "conf", slot.alias("slot")).repartition("slot")
+        boxes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("slot").parquet(batch_path(box_log, batch_id))
+
+        log = spark.read.schema(BOX_LOG).parquet(box_log)
+        fresh = log.where(F.col("batch") == batch_id)
+        slots = [row["slot"] for row in fresh.select("slot").distinct().collect()]
+        frames = fresh.select("stream_id", "frame_no").distinct()
+        earlier = log.where((F.col("batch") < batch_id) & F.col("slot").isin(slots))
+        same = earlier["stream_id"].eqNullSafe(frames["stream_id"]) & earlier["frame_no"].eqNullSafe(frames["frame_no"])
+        added = TR.added_class_sums(earlier.join(frames, same, "left_semi"), fresh)
+
+        previous = _latest_version(spark, counts_root, batch_id)
+        if previous is not None:
+            added = added.unionByName(spark.read.parquet(previous).select("stream_id", "cls", *CLASS_SUMS))
+        sums = added.groupBy("stream_id", "cls").agg(*[F.sum(c).alias(c) for c in CLASS_SUMS])
+        counts = TR.with_class_labels(sums.withColumn("avg_conf", F.try_divide("conf_sum", "conf_n")), classes)
+        write_table(counts.select("stream_id", "cls", "label", "n_boxes", "n_frames", "avg_conf", "conf_sum", "conf_n"), batch_path(counts_root, batch_id))
 
     return _run(detections.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
 

@@ -1,6 +1,7 @@
 import os
 
 from railbird.operators import hands as H
+from railbird.operators import tracking as TR
 from railbird.plans.ingest import TablePaths
 from railbird.schemas import ACTIONS
 from railbird.sources.files import read_history_dir
@@ -57,3 +58,26 @@ def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
         assert r(got).exceptAll(r(want)).count() == 0
     rex = streets.where("player = 'rex' and stage = 'turn'").first()
     assert rex.n_hands == 1 and rex.n_bets == 2 and rex.n_bets_won == 2
+
+
+def test_class_counts_by_additions_equal_batch(spark, tmp_out):
+    """Boxes made up for the test: copies within a batch and across batches, late ones, and far apart frames."""
+    schema = "stream_id long, frame_no long, box_idx int, cls int, conf double"
+    waves = [
+        [(1, 5, 0, 13, 0.5), (1, 5, 0, 13, 0.5), (1, 5, 1, 2, None), (1, 9000, 0, 13, 0.25), (2, 5, 0, 13, 0.75)],
+        [(1, 5, 0, 13, 0.5), (1, 5, 2, 13, 1.0), (1, 4, 0, 2, None), (2, 5, 1, 7, 0.5), (1, 9000, 0, 13, 0.25)],
+        [(1, 5, 2, 13, 1.0)],
+        [(3, 1, 0, 99, 0.5), (2, 5, 2, 7, None), (1, 5, 3, 2, 0.125)],
+    ]
+    classes = spark.createDataFrame([(13, "table"), (2, "card"), (7, "chip")], "cls int, label string")
+    landing, counts = f"{tmp_out}/landing", f"{tmp_out}/counts"
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        source = J.table_stream(spark, landing, spark.createDataFrame([], schema).schema)
+        J.start_class_count_stream(source, classes, f"{tmp_out}/boxes", counts, f"{tmp_out}/ckpt").awaitTermination()
+        want = TR.detection_class_counts(spark.createDataFrame([row for wave in waves[: i + 1] for row in wave], schema), classes)
+        found = J.latest_class_counts(spark, counts)
+        assert found.columns == want.columns and sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    # A version that is still being written is not read.
+    os.makedirs(f"{counts}/batch=77")
+    assert J.latest_class_counts(spark, counts).count() == found.count()
