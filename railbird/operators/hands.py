@@ -449,7 +449,10 @@ def _player(event) -> Column:
 
 
 def _action_rows_from(parsed: DataFrame) -> DataFrame:
-    ev = _explode_rows(parsed, "parsed.events", *HAND_KEY, *HEADER_COLUMNS)
+    return _action_columns(_explode_rows(parsed, "parsed.events", *HAND_KEY, *HEADER_COLUMNS))
+
+
+def _action_columns(ev: DataFrame, *others: str | Column) -> DataFrame:
     return ev.select(
         "path",
         "hand_idx",
@@ -467,6 +470,7 @@ def _action_rows_from(parsed: DataFrame) -> DataFrame:
         "action",
         "winner",
         F.col("chips_won").cast("double").alias("chips_won"),
+        *others,
     )
 
 
@@ -496,6 +500,30 @@ def hand_rejects(files: DataFrame) -> DataFrame:
     )
 
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def actions_and_rejects(files: DataFrame) -> DataFrame:
+    """The rows of :func:`action_table` and of :func:`hand_rejects` from one reading and one parse of the files.
+
+    ``outcome`` tells them apart.  The columns that only the other kind has are NULL.
+    """
+    hands = parse_hands(split_hands(read_histories(files)))
+    rejected = F.col("error").isNotNull()
+    hands = hands.select(
+        *HAND_KEY,
+        *HEADER_COLUMNS,
+        F.col("error").alias("reason"),
+        F.when(rejected, F.element_at("lines", 1)).alias("first_line"),
+        F.when(rejected, F.col("hand_text")).alias("hand_text"),
+        "parsed",
+    )
+    rows = hands.select(*[c for c in hands.columns if c != "parsed"], F.inline_outer("parsed.events"))
+    outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome")
+    kept = rows.where(F.col("line_no").isNotNull() | F.col("reason").isNotNull())
+    return _action_columns(kept, "reason", "first_line", "hand_text", outcome)
+
+
 # ----------------------------------------------------- row views of the stages
 
 

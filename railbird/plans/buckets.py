@@ -31,15 +31,16 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType = ACTIONS,
 
 
 def _replace_buckets(rows: DataFrame, path: str, buckets: list[str], digits: int) -> None:
-    """Write ``rows`` in place of all earlier rows of ``buckets``.
+    """Write ``rows`` in place of all earlier rows of ``buckets``, accepted and rejected ones.
 
     Spark replaces the buckets that it writes to.  A row without a path goes to each, so that one whose files have all
     vanished is replaced too.  Large buckets are spread over several tasks and files.
     """
-    marks = rows.sparkSession.createDataFrame([(b,) for b in buckets], "bucket string")
+    marks = rows.sparkSession.createDataFrame([(o, b) for o in (H.ACCEPTED, H.REJECTED) for b in buckets], "outcome string, bucket string")
     marked = rows.withColumn("bucket", _bucket(digits)).unionByName(marks, allowMissingColumns=True)
-    writer = marked.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
+    dealt = marked.hint("rebalance", F.col("outcome"), F.col("bucket"))
+    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("outcome", "bucket").parquet(path)
 
 
 def update_buckets(spark: SparkSession, files: DataFrame, paths: TablePaths, digits: int = 2) -> dict[str, int]:
@@ -63,12 +64,12 @@ def update_buckets(spark: SparkSession, files: DataFrame, paths: TablePaths, dig
 
     redo = diff.where(F.col("status").isin("new", "changed"))
     fresh = modified_within(files, redo).join(redo.select("path"), "path", "left_semi")
-    for path, schema, parse in ((paths.actions, ACTIONS, H.action_table), (paths.rejects, HAND_REJECTS, H.hand_rejects)):
-        rows = parse(fresh).select(*schema.fieldNames())
+    rows = H.actions_and_rejects(fresh)
+    for outcome, path, schema in ((H.ACCEPTED, paths.actions, ACTIONS), (H.REJECTED, paths.rejects, HAND_REJECTS)):
         if path_exists(spark, path):
             kept = read_buckets(spark, path, schema, buckets).join(differing.select("path"), "path", "left_anti")
-            rows = kept.unionByName(rows)
-        _replace_buckets(rows, path, buckets, digits)
+            rows = rows.unionByName(kept.withColumn("outcome", F.lit(outcome)), allowMissingColumns=True)
+    _replace_buckets(rows, paths.hands, buckets, digits)
     # The manifest is read while it is compared, so its successor is saved elsewhere first.
     following = scratch_path(spark, "manifest")
     write_table(listing, following)

@@ -1,7 +1,8 @@
 """Ingest jobs: history files to the action table, rebuilt or updated incrementally.
 
 The action table is written as Parquet; hands whose header does not parse are
-written to a quarantine table beside it instead of failing the run.  The
+written to a quarantine table beside it instead of failing the run.  One pass
+over the texts writes both.  The
 manifest (the file listing the table was built from) is always written after
 the table, so a run that fails midway is redone on the next attempt.
 """
@@ -15,39 +16,62 @@ from pyspark.sql import functions as F
 
 from railbird.operators import hands as H
 from railbird.operators.manifest import diff_manifest
-from railbird.schemas import ACTION_COLUMNS, LISTING
+from railbird.schemas import ACTIONS, HAND_REJECTS, LISTING
 from railbird.session import path_exists, scratch_path
-from railbird.sources.tables import read_actions, write_table
+from railbird.sources.tables import write_table
 
 DIFFERENCES = "path string, length long, modification_time timestamp, status string"
 
 
 @dataclass(frozen=True)
 class TablePaths:
-    """Where an ingest keeps its outputs."""
+    """Where an ingest keeps its outputs: the action table and the rejected hands side by side, and the manifest."""
 
-    actions: str
-    rejects: str
+    hands: str
     manifest: str
 
     @classmethod
     def under(cls, root: str) -> TablePaths:
         root = root.rstrip("/")
-        return cls(f"{root}/actions", f"{root}/hand_rejects", f"{root}/manifest")
+        return cls(f"{root}/hands", f"{root}/manifest")
+
+    @property
+    def actions(self) -> str:
+        return f"{self.hands}/outcome={H.ACCEPTED}"
+
+    @property
+    def rejects(self) -> str:
+        return f"{self.hands}/outcome={H.REJECTED}"
 
 
 def listing_of(files: DataFrame) -> DataFrame:
     return files.select("path", "length", "modification_time")
 
 
+def write_hands(rows: DataFrame, paths: TablePaths, batch_id: int | None = None) -> None:
+    """Write rows like those of ``actions_and_rejects`` to both tables in one pass, replacing what is there.
+
+    With a ``batch_id`` only that batch is replaced, a folder in each table.  A table without rows is left empty, not
+    missing.
+    """
+    if batch_id is None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(paths.hands)
+    else:
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("outcome", "batch").parquet(paths.hands)
+    for table, schema in ((paths.actions, ACTIONS), (paths.rejects, HAND_REJECTS)):
+        path = table if batch_id is None else f"{table}/batch={batch_id}"
+        if not path_exists(rows.sparkSession, path):
+            write_table(rows.sparkSession.createDataFrame([], schema), path)
+
+
 def ingest_histories(files: DataFrame, paths: TablePaths) -> None:
-    """Parse every file and write the action table and the quarantine table.
+    """Parse every file once and write the action table and the quarantine table.
 
     The parse is map-only; the write keeps the rows of a file together in the
     task that parsed it.
     """
-    write_table(H.action_table(files).select(*ACTION_COLUMNS), paths.actions)
-    write_table(H.hand_rejects(files), paths.rejects)
+    write_hands(H.actions_and_rejects(files), paths)
 
 
 def refresh_action_table(spark: SparkSession, files: DataFrame, paths: TablePaths) -> bool:
@@ -64,7 +88,7 @@ def refresh_action_table(spark: SparkSession, files: DataFrame, paths: TablePath
     else:
         manifest = spark.createDataFrame([], LISTING)
     changed = not diff_manifest(listing, manifest).where(F.col("status") != "same").isEmpty()
-    if not changed and path_exists(spark, f"{paths.actions}/_SUCCESS"):
+    if not changed and path_exists(spark, f"{paths.hands}/_SUCCESS"):
         return False
     ingest_histories(files, paths)
     write_table(listing, paths.manifest)
@@ -113,13 +137,11 @@ def upsert_changed_files(spark: SparkSession, files: DataFrame, current: TablePa
     redo = diff.where(F.col("status").isin("new", "changed"))
 
     fresh_files = modified_within(files, redo).join(redo.select("path"), "path", "left_semi")
-    kept = read_actions(spark, current.actions).join(replaced, "path", "left_anti")
-    write_table(kept.unionByName(H.action_table(fresh_files).select(*ACTION_COLUMNS)), updated.actions)
-
-    rejects = H.hand_rejects(fresh_files)
-    if path_exists(spark, current.rejects):
-        rejects = spark.read.parquet(current.rejects).join(replaced, "path", "left_anti").unionByName(rejects)
-    write_table(rejects, updated.rejects)
+    rows = H.actions_and_rejects(fresh_files)
+    for outcome, path, schema in ((H.ACCEPTED, current.actions, ACTIONS), (H.REJECTED, current.rejects, HAND_REJECTS)):
+        kept = spark.read.schema(schema).parquet(path).join(replaced, "path", "left_anti")
+        rows = rows.unionByName(kept.withColumn("outcome", F.lit(outcome)), allowMissingColumns=True)
+    write_hands(rows, updated)
     write_table(listing, updated.manifest)
     return counts
 

@@ -7,21 +7,22 @@ output.  Readers of the results read the whole folder and drop ``batch``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from railbird.operators import hands as H
 from railbird.operators import inference as I
 from railbird.operators import stats as S
 from railbird.operators import tracking as TR
-from railbird.plans.ingest import TablePaths
-from railbird.schemas import ACTION_COLUMNS, ACTIONS, BY_STAGE, STAGES_REACHED
+from railbird.plans.ingest import TablePaths, write_hands
+from railbird.schemas import ACTIONS, BY_STAGE, STAGES_REACHED
 from railbird.sources.files import BINARY_FILES
 from railbird.sources.tables import write_table
 
@@ -83,8 +84,7 @@ def start_history_ingest(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(H.action_table(batch).select(*ACTION_COLUMNS), batch_path(paths.actions, batch_id))
-        write_table(H.hand_rejects(batch), batch_path(paths.rejects, batch_id))
+        write_hands(H.actions_and_rejects(batch), paths, batch_id)
 
     return _run(files.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
 
@@ -107,6 +107,20 @@ def _signed_update(current: DataFrame | None, after: DataFrame, before: DataFram
     return out.where(F.col(count_col) != 0)
 
 
+SLOTS, SLOT_FRAMES, STRETCH_DIGITS = 64, 4096, 4
+
+
+def _slot(*stretch: Column) -> Column:
+    """The slot of a log, out of ``SLOTS``, that holds a stretch of neighbouring rows."""
+    return F.pmod(F.xxhash64(*stretch), F.lit(SLOTS)).cast("int")
+
+
+def _write_slots(rows: DataFrame, path: str) -> None:
+    """Write a batch of a log by its column ``slot``.  Slots with many rows are spread over several tasks."""
+    writer = rows.hint("rebalance", F.col("slot")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("slot").parquet(path)
+
+
 def _latest_version(spark: SparkSession, root: str, below: int, done: str = "_SUCCESS") -> str | None:
     """The folder of the highest batch id below ``below`` under ``root``, if any; ``done`` is the file written last in it."""
     jvm = spark.sparkContext._jvm
@@ -146,31 +160,32 @@ def start_statistics_stream(
 
     Per batch: parse the files once and write their action rows; reduce them to
     partial (player, hand_id, seat, stage) facts; read the earlier partial
-    facts of only the (player, hand_id) keys this batch touches (a semi join,
-    so the accumulated facts are scanned but never shuffled); compute both
+    facts of only the (player, hand_id) keys this batch touches; compute both
     statistics of those keys before and after adding the batch; and apply the
     difference to the previous version of the statistics.  A hand id arriving
     again in a later file therefore still counts once and can turn into a won
     hand.  Each batch writes a new version under its batch id, so a replayed
     batch rewrites its own version from the same inputs.
+
+    Facts are kept in slots that hold stretches of neighbouring hand ids.  Hands
+    are numbered as they are played, so a batch of recent hands reads few slots
+    of the earlier facts, however long the history is.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_table(H.action_table(batch).select(*ACTION_COLUMNS), batch_path(paths.actions, batch_id))
-        write_table(H.hand_rejects(batch), batch_path(paths.rejects, batch_id))
+        write_hands(H.actions_and_rejects(batch), paths, batch_id)
         actions = spark.read.schema(ACTIONS).parquet(batch_path(paths.actions, batch_id))
-        write_table(S.player_hand_stage(actions), batch_path(facts_root, batch_id))
-        fresh = spark.read.parquet(batch_path(facts_root, batch_id))
+        facts = S.player_hand_stage(actions).withColumn("slot", _slot(F.expr(f"substring(hand_id, 1, length(hand_id) - {STRETCH_DIGITS})")))
+        _write_slots(facts, batch_path(facts_root, batch_id))
 
+        log = spark.read.schema(T.StructType([*facts.schema, T.StructField("batch", T.LongType())])).parquet(facts_root)
+        fresh = log.where(F.col("batch") == batch_id)
+        slots = [row["slot"] for row in fresh.select("slot").distinct().collect()]
         touched = fresh.select("player", "hand_id").distinct()
-        earlier_root = _latest_version(spark, facts_root, batch_id)
-        if earlier_root is None:
-            earlier = fresh.limit(0)
-        else:
-            every = spark.read.parquet(facts_root).where(F.col("batch") < batch_id).drop("batch")
-            cond = every["player"].eqNullSafe(touched["player"]) & every["hand_id"].eqNullSafe(touched["hand_id"])
-            earlier = every.join(touched, cond, "left_semi")
+        known = log.where((F.col("batch") < batch_id) & F.col("slot").isin(slots))
+        same = known["player"].eqNullSafe(touched["player"]) & known["hand_id"].eqNullSafe(touched["hand_id"])
+        earlier = known.join(touched, same, "left_semi")
         before = S.mark_hands(S.merge_player_hand_stage(earlier))
         after = S.mark_hands(S.merge_player_hand_stage(earlier.unionByName(fresh)))
 
@@ -221,7 +236,6 @@ def start_describe_stream(
 
 
 BOX_LOG = "stream_id long, frame_no long, box_idx int, cls int, conf double, slot int, batch long"
-SLOTS, SLOT_FRAMES = 64, 4096
 CLASS_SUMS = ["n_boxes", "n_frames", "conf_sum", "conf_n"]
 
 
@@ -254,9 +268,8 @@ def start_class_count_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        slot = F.pmod(F.xxhash64("stream_id", F.floor(F.col("frame_no") / SLOT_FRAMES)), F.lit(SLOTS)).cast("int")
-        boxes = batch.select("stream_id", "frame_no", "box_idx", "cls", "conf", slot.alias("slot")).repartition("slot")
-        boxes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("slot").parquet(batch_path(box_log, batch_id))
+        slot = _slot(F.col("stream_id"), F.floor(F.col("frame_no") / SLOT_FRAMES))
+        _write_slots(batch.select("stream_id", "frame_no", "box_idx", "cls", "conf", slot.alias("slot")), batch_path(box_log, batch_id))
 
         log = spark.read.schema(BOX_LOG).parquet(box_log)
         fresh = log.where(F.col("batch") == batch_id)
@@ -279,42 +292,70 @@ def start_class_count_stream(
 # ------------------------------------------------------------------- tracking
 
 FRAME = ["frame_no", "at", "n_boxes", "hit", "bx1", "by1", "bx2", "by2", "width", "height"]
-ROI_STATE = "region array<double>, misses long, last_frame_no long, newest double, held array<array<double>>"
+REGION_STATE = "x1 double, y1 double, x2 double, y2 double, misses long, last_frame_no long, newest double"
+STATE_STORE, ROCKSDB = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 ROI_OUTPUT = (
     "stream_id long, frame_no long, misses long, x1 double, y1 double, x2 double, y2 double, late boolean"
 )
 
 
-def _roi_step(max_misses: int, wait_seconds: float) -> Callable:
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        region, misses, last, newest, held = state.get if state.exists else (None, 0, None, float("-inf"), [])
-        arrived = [row for pdf in batches for row in pdf[FRAME].astype("float64").to_numpy().tolist()]
-        frames = [row for row in arrived if row[0] == row[0]]
-        ended = len(frames) < len(arrived)
-        newest = max([newest, *(row[1] for row in frames)])
-        waiting = sorted([*held, *frames])
-        due = len(waiting) if ended else sum(row[1] <= newest - wait_seconds for row in waiting)
+class RegionTracker(StatefulProcessor):
+    """Replays a recording's frames in order once all that may still come before them has had time to arrive.
+
+    Frames wait by their minute of capture, so a batch rewrites only the minutes for which it brings frames.
+    """
+
+    def __init__(self, max_misses: int, wait_minutes: float):
+        self.max_misses, self.wait_minutes = max_misses, wait_minutes
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("region", REGION_STATE)
+        self.held = handle.getMapState("held", "minute long", "frames binary")
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = np.concatenate([pdf[FRAME].astype("float64").to_numpy() for pdf in rows])
+        frames = arrived[~np.isnan(arrived[:, 0])]
+        minutes = np.nan_to_num(frames[:, 1]) // 60
+        *region, misses, last, newest = self.state.get() or (None, None, None, None, 0, None, float("-inf"))
+        newest = max([newest, *minutes])
+        until = float("inf") if len(frames) < len(arrived) else newest - self.wait_minutes
+
+        due = [frames[minutes < until]]
+        for minute in np.unique(minutes[minutes >= until]):
+            own = frames[minutes == minute].tobytes()
+            at = (int(minute),)
+            self.held.updateValue(at, ((self.held.getValue(at)[0] if self.held.containsKey(at) else b"") + own,))
+        for at in [at for at in self.held.keys() if at[0] < until]:
+            due.append(np.frombuffer(self.held.getValue(at)[0]).reshape(-1, len(FRAME)))
+            self.held.removeKey(at)
+        waiting = np.concatenate(due)
+        waiting = waiting[np.argsort(waiting[:, 0], kind="stable")]
+
         out = []
-        for frame_no, _, n_boxes, hit, bx1, by1, bx2, by2, width, height in waiting[:due]:
+        for frame_no, _, n_boxes, hit, bx1, by1, bx2, by2, width, height in waiting.tolist():
             if last is not None and frame_no <= last:
                 out.append((key[0], int(frame_no), None, None, None, None, None, True))
                 continue
-            x1, y1, x2, y2 = region or (0.0, 0.0, width, height)
+            x1, y1, x2, y2 = (0.0, 0.0, width, height) if last is None else region
             if hit:
                 x1, y1 = x1 + bx1 - 2, y1 + by1 - 2
                 x2, y2 = x1 + (bx2 - bx1) + 3, y1 + (by2 - by1) + 5
                 misses = 0
             else:
                 misses += max(int(n_boxes), 1)
-            region = [0.0, 0.0, width, height] if misses >= max_misses else [x1, y1, x2, y2]
+            region = [0.0, 0.0, width, height] if misses >= self.max_misses else [x1, y1, x2, y2]
             last = int(frame_no)
             out.append((key[0], last, misses, *region, False))
-        state.update((region, misses, last, newest, waiting[due:]))
+        self.state.update((*region, misses, last, float(newest)))
         columns = ["stream_id", "frame_no", "misses", "x1", "y1", "x2", "y2", "late"]
         yield pd.DataFrame(out, columns=columns).astype({"misses": "Int64", "late": "bool"})
 
-    return step
-
 
 def start_roi_stream(
     targets: DataFrame,
@@ -329,16 +370,17 @@ def start_roi_stream(
     """Track the region of interest per recording as per-frame targets arrive, in whatever order.
 
     ``targets`` are first target boxes with the frame's ``width``, ``height`` and ``captured_at``.  A frame is held until
-    one captured ``wait_minutes`` later has arrived from the same recording, then frames are replayed in order.  A frame
+    one captured over ``wait_minutes`` later, in whole minutes, has arrived from the same recording, then frames are
+    replayed in order.  A frame
     that arrives after later ones were replayed goes to ``late_root`` instead of ``out_root``, so both together hold
     every frame.  A row without ``frame_no`` ends its recording: the frames still held are replayed at once.
 
-    State per recording is the region, the miss count and the frames held; it lives in the checkpoint, so a restart
-    continues where it stopped.
+    State per recording is the region, the miss count and the frames held by minute.  It lives in RocksDB and the
+    checkpoint, so a batch saves what it changed and a restart continues where it stopped.
     """
     timed = targets.withColumn("at", F.unix_micros("captured_at") / 1_000_000)
-    tracked = timed.select("stream_id", *FRAME).groupBy("stream_id").applyInPandasWithState(
-        _roi_step(max_misses, wait_minutes * 60), ROI_OUTPUT, ROI_STATE, "append", GroupStateTimeout.NoTimeout
+    tracked = timed.select("stream_id", *FRAME).groupBy("stream_id").transformWithStateInPandas(
+        RegionTracker(max_misses, wait_minutes), ROI_OUTPUT, "append", "none"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -347,4 +389,10 @@ def start_roi_stream(
         write_table(batch.where("late").select("stream_id", "frame_no"), batch_path(late_root, batch_id))
         batch.unpersist()
 
-    return _run(tracked.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
+    conf = targets.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it was started with
+    try:
+        return _run(tracked.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time)
+    finally:
+        conf.set(STATE_STORE, before)
