@@ -305,15 +305,16 @@ ROI_OUTPUT = (
 class RegionTracker(StatefulProcessor):
     """Replays a recording's frames in order once all that may still come before them has had time to arrive.
 
-    Frames wait by their minute of capture, so a batch rewrites only the minutes for which it brings frames.
+    Frames wait in blocks of a quarter of the waiting time, by their time of capture.  A batch rewrites only the blocks
+    for which it brings frames, and a recording has few of them, since each call to the state costs some milliseconds.
     """
 
     def __init__(self, max_misses: int, wait_minutes: float):
-        self.max_misses, self.wait_minutes = max_misses, wait_minutes
+        self.max_misses, self.wait, self.block = max_misses, wait_minutes * 60, max(wait_minutes * 15, 1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("region", REGION_STATE)
-        self.held = handle.getMapState("held", "minute long", "frames binary")
+        self.held = handle.getMapState("held", "block long", "frames binary")
 
     def close(self) -> None:
         pass
@@ -321,19 +322,19 @@ class RegionTracker(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         arrived = np.concatenate([pdf[FRAME].astype("float64").to_numpy() for pdf in rows])
         frames = arrived[~np.isnan(arrived[:, 0])]
-        minutes = np.nan_to_num(frames[:, 1]) // 60
+        times = np.nan_to_num(frames[:, 1])
+        blocks = times // self.block
         *region, misses, last, newest = self.state.get() or (None, None, None, None, 0, None, float("-inf"))
-        newest = max([newest, *minutes])
-        until = float("inf") if len(frames) < len(arrived) else newest - self.wait_minutes
-
-        due = [frames[minutes < until]]
-        for minute in np.unique(minutes[minutes >= until]):
-            own = frames[minutes == minute].tobytes()
-            at = (int(minute),)
-            self.held.updateValue(at, ((self.held.getValue(at)[0] if self.held.containsKey(at) else b"") + own,))
+        newest = max([newest, *times])
+        until = float("inf") if len(frames) < len(arrived) else (newest - self.wait) // self.block
+
+        due = [frames[blocks < until]]
         for at in [at for at in self.held.keys() if at[0] < until]:
             due.append(np.frombuffer(self.held.getValue(at)[0]).reshape(-1, len(FRAME)))
             self.held.removeKey(at)
+        for block in np.unique(blocks[blocks >= until]):
+            earlier = self.held.getValue((int(block),)) or (b"",)
+            self.held.updateValue((int(block),), (earlier[0] + frames[blocks == block].tobytes(),))
         waiting = np.concatenate(due)
         waiting = waiting[np.argsort(waiting[:, 0], kind="stable")]
 
@@ -370,12 +371,12 @@ def start_roi_stream(
     """Track the region of interest per recording as per-frame targets arrive, in whatever order.
 
     ``targets`` are first target boxes with the frame's ``width``, ``height`` and ``captured_at``.  A frame is held until
-    one captured over ``wait_minutes`` later, in whole minutes, has arrived from the same recording, then frames are
+    one captured ``wait_minutes`` later, or up to a quarter more, has arrived from the same recording, then frames are
     replayed in order.  A frame
     that arrives after later ones were replayed goes to ``late_root`` instead of ``out_root``, so both together hold
     every frame.  A row without ``frame_no`` ends its recording: the frames still held are replayed at once.
 
-    State per recording is the region, the miss count and the frames held by minute.  It lives in RocksDB and the
+    State per recording is the region, the miss count and the frames held.  It lives in RocksDB and the
     checkpoint, so a batch saves what it changed and a restart continues where it stopped.
     """
     timed = targets.withColumn("at", F.unix_micros("captured_at") / 1_000_000)
