@@ -13,7 +13,8 @@ import numpy as np
 
 SIDE = 64  #: classes, and ids in each
 END = SIDE * SIDE - 1  #: the id that stands before a text and ends it
-WIDTH, HIDDEN, WINDOW = 24, 48, 32
+JOIN = END - 1  #: the id between two pieces of one word
+WIDTH, HIDDEN, WINDOW = 32, 64, 32
 SHAPES = {
     "embed": (SIDE * SIDE, WIDTH), "place": (WINDOW, WIDTH),
     "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH),

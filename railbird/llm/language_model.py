@@ -18,14 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbird.llm.attention import END, SIDE, WINDOW, AttentionModel, first_state, model_of, train_attention
-from railbird.llm.subwords import merge_ranks, piece_encoder
+from railbird.llm.attention import END, JOIN, SIDE, WINDOW, AttentionModel, first_state, model_of, train_attention
+from railbird.llm.subwords import PIECES, merge_ranks, piece_encoder
 from railbird.llm.superkmers import bucket_count, packed, unpacked
 from railbird.llm.tables import document_chunks, ranges, texts
 from railbird.session import scratch_path
 
 NO_ID = np.iinfo(np.int64).min
 SLICES = 64  #: parts in which the weights are averaged, so that no task holds all weights of all tasks
+FAN_IN = 64  #: states that are averaged at once; the averages of more tasks are averaged again
+STATES = "slice long, task long, seen long, value binary"
 STORED = "chunk long, bucket long, value binary, tokens long, words long"
 
 
@@ -35,13 +37,25 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 class SubwordWords:
-    """Subword ids of words, one after another with the length of each."""
+    """Subword ids of words, one after another with the length of each.
+
+    Different words have different ids, and so have different texts: every character is part of a piece, a piece's last
+    id shows that it ends, and ``JOIN`` stands between the pieces of one word.
+    """
 
     def __init__(self, vocabulary: str):
-        self.encode = piece_encoder(merge_ranks(vocabulary, END))
+        ranks = merge_ranks(vocabulary, JOIN)
+        self.encode = piece_encoder(ranks, rf"{PIECES}|\s+")
+        self.ends = {rank for piece, rank in ranks.items() if piece.endswith(b"\n")}
+
+    def _word(self, word: bytes) -> list[int]:
+        ids: list[int] = []
+        for i in self.encode(word.decode("utf-8", "replace")):
+            ids += (i, JOIN) if i in self.ends else (i,)
+        return ids[:-1]
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.encode(w.decode("utf-8", "replace")) for w in words]
+        found = [self._word(w) for w in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum())), sizes
 
@@ -94,16 +108,27 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _average(parts: pa.Table) -> pa.Table:
-    """The mean of a slice of the tasks' states, weighted by the windows that each has seen."""
+    """The mean of a slice of some tasks' states, weighted by the windows that each has seen, for further averaging."""
     parts = parts.sort_by("task")  # sums of floats depend on their order
     total, seen = 0.0, sum(parts["seen"].to_pylist())
     for count, value in zip(parts["seen"].to_pylist(), parts["value"], strict=True):
         total = total + np.frombuffer(value.as_py(), np.float32).astype(np.float64) * (count / seen)
-    return pa.table({"slice": parts["slice"][:1], "value": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+    group = pa.array([parts["task"][0].as_py() // FAN_IN])
+    mean = pa.array([total.astype(np.float32).tobytes()], pa.binary())
+    return pa.table({"slice": parts["slice"][:1], "task": group, "seen": pa.array([seen]), "value": mean})
+
+
+def mean_state(states: DataFrame, tasks: int) -> dict[int, bytes]:
+    """The mean of the states of ``tasks`` tasks by slice; no task holds more than ``FAN_IN`` parts."""
+    while True:
+        states = states.groupBy("slice", F.floor(F.col("task") / FAN_IN)).applyInArrow(_average, STATES)
+        tasks = -(-tasks // FAN_IN)
+        if tasks <= 1:
+            return {row["slice"]: row["value"] for row in states.collect()}
 
 
 def fit_language_model(
-    docs: DataFrame, vocabulary: str, steps: int = 1200, rounds: int = 12, batch: int = 96, rate: float = 6e-3, chunk_bytes: int = 16 << 20
+    docs: DataFrame, vocabulary: str, steps: int = 4000, rounds: int = 12, batch: int = 32, rate: float = 1e-2, chunk_bytes: int = 16 << 20
 ) -> AttentionModel:
     """Train on the whole texts of all ``docs``.
 
@@ -140,8 +165,8 @@ def fit_language_model(
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(values, pa.binary())], ["slice", "task", "seen", "value"])
 
         own_share = windows.where(F.col("round").isin([(current * shares + i) % rounds for i in range(shares)])).select("windows")
-        learned = own_share.coalesce(tasks).mapInArrow(learn, "slice long, task long, seen long, value binary")
-        means = dict(learned.groupBy("slice").applyInArrow(_average, "slice long, value binary").collect())
+        learned = own_share.coalesce(tasks).mapInArrow(learn, STATES)
+        means = mean_state(learned, tasks)
         if means:
             state = np.frombuffer(b"".join(means[i] for i in range(SLICES)), np.float32).reshape(state.shape)
     return model_of(state)
@@ -211,11 +236,9 @@ def score_texts(
             renumbered[order] = np.arange(len(words))
             learned = np.bincount(np.concatenate([np.empty(0, np.int64), *(e for e, d in zip(each, docs, strict=True) if d["learn"])]), minlength=len(words))
             rows = []
-            edges = np.searchsorted(place[order], np.arange(buckets + 1)).tolist()
-            for bucket in range(buckets):
-                own = order[edges[bucket] : edges[bucket + 1]]
-                if len(own):
-                    rows.append((chunk, bucket, packed(b"\n".join([words[i] for i in own.tolist()]), learned[own])))
+            used, heads = np.unique(place[order], return_index=True)
+            for bucket, own in zip(used.tolist(), np.split(order, heads[1:]), strict=True):
+                rows.append((chunk, bucket, packed(b"\n".join([words[i] for i in own.tolist()]), learned[own])))
             distinct = [np.unique(renumbered[e], return_counts=True) for e in each]
             columns = (
                 np.array([NO_ID if d["id"] is None else d["id"] for d in docs], np.int64),

@@ -50,10 +50,10 @@ def merge_ranks(definition: str, limit: int | None = None) -> dict[bytes, int]:
     return ranks
 
 
-def piece_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """Encodes one word to ranks."""
+def piece_encoder(ranks: dict[bytes, int], pattern: str = PIECES) -> Callable[[str], list[int]]:
+    """Encodes one word to ranks, piece by piece; characters outside of all pieces are left out."""
     encoding = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
-    pieces = regex.compile(PIECES)
+    pieces = regex.compile(pattern)
 
     def encode(word: str) -> list[int]:
         found = pieces.findall(word)

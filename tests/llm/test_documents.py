@@ -165,6 +165,20 @@ def test_language_model_beats_chance_and_counts_words(spark, subwords):
     assert sum(r.score for r in held) > sum(len(texts[r.doc_id]) for r in held) * -np.log10(26)
 
 
+def test_different_texts_have_different_subwords(subwords):
+    encode = language_model.SubwordWords(subwords)
+    texts = ["foo-bar", "foo - bar", "foo -bar", "2024", "2 0 2 4", "20 24", "a\u00a0b", "ab", "a b", "a\u00a0", "a", "\u0085", "don't", "don 't", "é", "e", "", "x" * 300]
+    found = {tuple(encode(text.encode().split())[0].tolist()) for text in texts}
+    assert len(found) == len(texts)
+
+
+def test_states_of_many_tasks_are_averaged_in_steps(spark):
+    rows = [(s, task, 1 + task % 3, np.full(2, task + s, np.float32).tobytes()) for task in range(150) for s in range(2)]
+    means = language_model.mean_state(spark.createDataFrame(rows, language_model.STATES), 150)
+    want = sum(t * (1 + t % 3) for t in range(150)) / sum(1 + t % 3 for t in range(150))
+    assert all(np.allclose(np.frombuffer(means[s], np.float32), want + s) for s in range(2))
+
+
 def test_language_model_learns_from_every_document(spark, subwords):
     ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
     common, late = "the cat sat on the mat again", "quick brown foxes jump over lazy dogs"
