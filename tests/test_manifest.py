@@ -1,9 +1,10 @@
 import datetime as dt
 import os
 
+from railbird.operators.hands import actions_and_rejects
 from railbird.operators.manifest import diff_manifest
 from railbird.plans import ingest
-from railbird.schemas import LISTING
+from railbird.schemas import ACTIONS, HAND_REJECTS, LISTING
 from railbird.sources.files import read_history_dir
 from hands_fixtures import EDGES, GOLDEN
 
@@ -72,3 +73,14 @@ def test_upsert_of_a_folder_opens_only_new_and_changed_files(spark, tmp_out):
     rows = spark.read.parquet(new.actions).groupBy("path").count().collect()
     assert {os.path.basename(r.path): r["count"] for r in rows} == {"a b.txt": 13, "e.txt": 13, "new.txt": 10}
     assert ingest.refresh_action_table(spark, files, new) is False
+
+
+def test_one_pass_writes_both_tables_even_if_one_has_no_rows(spark, tmp_out):
+    good, bad = _files(spark, [("a.txt", GOLDEN, 1, T0)]), _files(spark, [("b.txt", "not a hand\nat all", 1, T0)])
+    for i, (files, n_actions, rejects) in enumerate([(good, 13, []), (bad, 0, [("b.txt", "hand_id", "not a hand")]), (good.limit(0), 0, [])]):
+        paths = ingest.TablePaths.under(f"{tmp_out}/{i}")
+        for _ in range(2):  # a repeated run replaces its rows
+            ingest.write_hands(actions_and_rejects(files), paths, batch_id=3)
+        assert spark.read.schema(ACTIONS).parquet(paths.actions).count() == n_actions
+        found = spark.read.schema(HAND_REJECTS).parquet(paths.rejects).select("path", "reason", "first_line").collect()
+        assert [tuple(r) for r in found] == rejects
