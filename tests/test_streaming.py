@@ -2,7 +2,7 @@ import os
 
 from railbird.operators import hands as H
 from railbird.operators import tracking as TR
-from railbird.plans.ingest import TablePaths
+from railbird.plans.ingest import OPEN_WRITERS, TablePaths, write_hands
 from railbird.schemas import ACTIONS
 from railbird.sources.files import read_history_dir
 from railbird.streaming import jobs as J
@@ -27,6 +27,22 @@ def test_text_file_stream_equals_batch_across_a_restart(spark, tmp_out):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_hands_are_written_without_sorting_them_first(spark, tmp_out):
+    """A task that may write to both tables side by side need not hold and sort its rows."""
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    files = spark.createDataFrame([("a", GOLDEN), ("b", EDGES)], "path string, text string")
+    allowed = F.udf(lambda _: TaskContext.get().getLocalProperty(OPEN_WRITERS), "string")
+    before = spark.conf.get(OPEN_WRITERS)
+    for batch in (None, 3):
+        paths = TablePaths.under(f"{tmp_out}/{batch}")
+        write_hands(H.actions_and_rejects(files).withColumn("action", allowed("action")), paths, batch)
+        assert {row["action"] for row in spark.read.parquet(paths.actions).select("action").collect()} == {"2"}
+        assert spark.read.parquet(paths.actions).count() == H.action_table(files).count()
+    assert spark.conf.get(OPEN_WRITERS) == before
+
+
 def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
     from pyspark.sql import functions as F
 
