@@ -135,6 +135,23 @@ class Pieces:
         return [text[a:b] for a, b in zip(self.at[which].tolist(), self.at[which + 1].tolist(), strict=True)]
 
 
+def unpacked_runs(values: list[bytes]) -> tuple[Pieces, np.ndarray]:
+    """The runs of a bucket and the spans already settled, from the values that chunks sent, which are used up.
+
+    Nothing but the result is held afterwards: a bucket's text is not kept a second time beside it.
+    """
+    columns: list[list] = [[] for _ in range(9)]
+    values.reverse()
+    while values:
+        for column, part in zip(columns, unpacked(values.pop()), strict=True):
+            column.append(part)
+    text = b"".join(columns[5])
+    columns[5].clear()
+    doc, start, windows, anchor, size = (np.concatenate(c) for c in columns[:5])
+    pieces = Pieces(doc, start, windows, anchor, np.concatenate([[0], np.cumsum(size)]).astype(np.int64), text)
+    return pieces, np.stack([np.concatenate(c) for c in columns[6:]], 1)
+
+
 class BucketWriter:
     """Gathers one chunk's runs by bucket.  Runs with equal text are sent once, for the earliest of their owners.
 
@@ -207,10 +224,7 @@ def repeated_spans(
         yield writer.rows()
 
     def spans(values: list[bytes]) -> Iterator[pa.RecordBatch]:
-        columns = list(zip(*map(unpacked, values), strict=True))
-        doc, start, windows, anchor, size = (np.concatenate(c) for c in columns[:5])
-        pieces = Pieces(doc, start, windows, anchor, np.concatenate([[0], np.cumsum(size)]).astype(np.int64), b"".join(columns[5]))
-        settled = np.stack([np.concatenate(c) for c in columns[6:]], 1)
+        pieces, settled = unpacked_runs(values)
         for found in (settled, *resolve(pieces)):
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found.T], ["doc_id", "begin", "end"])

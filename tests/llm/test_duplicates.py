@@ -1,13 +1,16 @@
 """Removal of repeated strings and passages, and near-duplicate groups, against brute force."""
 
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from rows import documents, odd_texts, prose
 
 from railbird.llm import passages, simhash, suffixes
 from railbird.llm.components import components
+from railbird.llm.superkmers import packed, unpacked_runs
 
 
 def brute_strings(texts, window):
@@ -88,3 +91,16 @@ def test_links_of_groups_in_parts(spark):
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(70, 60), (5, 5), (None, 3)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 for i in range(51)} | {60: 60, 70: 60}
+
+
+def test_unpacked_runs_hold_their_text_once():
+    """Text made up for the test: random bytes, sent by eight chunks."""
+    chunks = [np.random.default_rng(i).bytes(1 << 20) for i in range(8)]
+    one = np.ones(1, np.int64)
+    values = [packed(one * i, one, one, one, one * len(text), text, *np.empty((3, 0), np.int64)) for i, text in enumerate(chunks)]
+    tracemalloc.start()
+    pieces, settled = unpacked_runs(values)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pieces.text == b"".join(chunks) and pieces.doc.tolist() == list(range(8)) and len(settled) == 0
+    assert not values and held < 1.1 * len(pieces.text)
