@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -79,7 +79,7 @@ def _same_chance(cards: str, board: str) -> tuple[tuple[int, ...], tuple[int, ..
 @lru_cache(maxsize=10_000)
 def chance_to_win(own: tuple[int, ...], board: tuple[int, ...], deals: int) -> float:
     """The share of games won with ``own`` against one opponent; a card's number is 4 * rank + suit."""
-    unseen = np.setdiff1d(np.arange(52), own + board)
+    unseen = np.delete(np.arange(52), own + board)
     drawn = unseen[_draws(len(unseen), 5 - len(board), deals)]
     table = [*(np.full(1, card) for card in board), *drawn[2:]]
     mine, theirs = strength([*(np.full(1, card) for card in own), *table]), strength([*drawn[:2], *table])
@@ -94,11 +94,11 @@ def _draws(unseen: int, missing: int, deals: int) -> np.ndarray:
     """
     pairs = np.array(list(combinations(range(unseen), 2)))
     if not missing:
-        return pairs.T
+        return np.ascontiguousarray(pairs.T)
     pairs = np.repeat(pairs, -(-deals // len(pairs)), axis=0)
     order = np.random.default_rng(7).random((len(pairs), unseen))
     np.put_along_axis(order, pairs, 2.0, axis=1)
-    return np.hstack([pairs, np.argsort(order, axis=1)[:, :missing]]).T
+    return np.ascontiguousarray(np.hstack([pairs, np.argsort(order, axis=1)[:, :missing]]).T)
 
 
 @lru_cache(maxsize=1)
@@ -121,17 +121,13 @@ def _value(kind: int, ranks: np.ndarray, kickers: np.ndarray | int = 0) -> np.nd
     return kind << 26 | ranks << 13 | kickers
 
 
-def strength(cards: list[np.ndarray]) -> np.ndarray:
-    """A number for the best five of the seven ``cards`` of each game; the higher number wins, equal ones tie."""
-    top1, top2, top3, unpaired, suited = _rank_sets()
-    once = twice = thrice = four = suits = np.zeros(1, dtype="int64")
-    for card in cards:
-        rank = 1 << (card >> 2)
+def _value_of_ranks(cards: np.ndarray) -> np.ndarray:
+    """The value of the best five of seven ranks, a row each, whatever their suits."""
+    top1, top2, top3, unpaired, _ = _rank_sets()
+    once = twice = thrice = four = np.zeros(1, dtype="int64")
+    for rank in 1 << cards.T:
         four, thrice, twice, once = four | thrice & rank, thrice | twice & rank, twice | once & rank, once | rank
-        suits = suits | rank << 13 * (card & 3)
     best = unpaired[once]
-    for suit in range(4):
-        best = np.maximum(best, suited[suits >> 13 * suit & 8191])
     pair, pairs, three = top1[twice], top2[twice], top1[thrice]
     second = top1[twice & ~three]
     for found, value in [
@@ -143,3 +139,37 @@ def strength(cards: list[np.ndarray]) -> np.ndarray:
     ]:
         best = np.maximum(best, np.where(found > 0, value, 0))
     return best
+
+
+# Seven ranks, none more than four times, have a sum of their own.
+RANK_SUMS = np.array([0, 1, 5, 22, 98, 453, 2031, 8698, 22854, 83661, 262349, 636345, 1479181])
+SUM_OF_CARD = np.repeat(RANK_SUMS, 4)
+BIT_OF_CARD = 1 << np.arange(52) // 4 + 13 * (np.arange(52) % 4)  #: the ranks of each suit in 13 bits of their own
+
+
+@lru_cache(maxsize=1)
+def _strengths() -> tuple[np.ndarray, np.ndarray]:
+    """The place of each hand in the order of all hands: by the sum of its seven ranks, and by the ranks of one suit."""
+    ranks = np.array(list(combinations_with_replacement(range(13), 7)))
+    ranks = ranks[(ranks[:, 4:] != ranks[:, :3]).all(1)]
+    suited = _rank_sets()[-1]
+    places = np.unique(np.concatenate([suited, _value_of_ranks(ranks)]), return_inverse=True)[1].astype("int16")
+    sums = RANK_SUMS[ranks].sum(1)
+    by_sum = np.zeros(sums.max() + 1, "int16")
+    by_sum[sums] = places[len(suited) :]
+    return by_sum, places[: len(suited)]
+
+
+def strength(cards: list[np.ndarray]) -> np.ndarray:
+    """A number for the best five of the seven ``cards`` of each game; the higher number wins, equal ones tie.
+
+    Cards that are the same in all games are arrays of one.
+    """
+    by_sum, suited = _strengths()
+    best = by_sum[sum(SUM_OF_CARD[card] for card in cards)]
+    suits = sum(BIT_OF_CARD[card] for card in cards)
+    shared = [card[0] & 3 for card in cards if len(card) == 1]
+    for suit in range(4):
+        if shared.count(suit) + len(cards) - len(shared) >= 5:
+            best = np.maximum(best, suited[suits >> 13 * suit & 8191])
+    return best

@@ -2,13 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 from hands_fixtures import GOLDEN
 
-from railbird.operators.equity import chance_to_win, hand_equity, strength
+from railbird.operators.equity import RANK_SUMS, chance_to_win, hand_equity, strength
 
 FILES = "path string, text string"
 
@@ -43,6 +43,11 @@ def test_strength_orders_hands_like_the_rules():
         assert (found[a] < found[b]) == (wanted[a] < wanted[b]) and (found[a] == found[b]) == (wanted[a] == wanted[b])
 
 
+def test_sevens_of_ranks_are_told_apart_by_one_sum():
+    sevens = [ranks for ranks in combinations_with_replacement(range(13), 7) if max(Counter(ranks).values()) <= 4]
+    assert len({int(RANK_SUMS[list(ranks)].sum()) for ranks in sevens}) == len(sevens) == 49205
+
+
 def played_out(own, board):
     """Every game that can follow, played one by one."""
     unseen = np.setdiff1d(np.arange(52), own + board)
