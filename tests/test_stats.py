@@ -1,7 +1,10 @@
+import re
+
 from pyspark.sql import functions as F
 
 from railbird.operators import hands as H
 from railbird.operators import stats as S
+from railbird.schemas import ACTIONS
 from railbird.sources.tables import read_table
 from hands_fixtures import EDGES, GOLDEN, files
 
@@ -109,6 +112,17 @@ def test_statistics_plan_shuffles_action_rows_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
+def test_more_action_rows_are_grouped_in_more_partitions(spark):
+    def partitions(n):
+        actions = spark.range(n).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in ACTIONS.fields])  # planned, never run
+        plan = S.player_hand_stage(actions)._jdf.queryExecution().executedPlan().toString()
+        return [int(p) for p in re.findall(r"hashpartitioning\(player\S+, hand_id\S+, (\d+)\)", plan)]
+
+    assert partitions(10) == [8]
+    (some,), (more,) = partitions(10**9), partitions(10**10)
+    assert some > 1000 and 9 < more / some < 11
+
+
 def test_equal_winnings_rank_by_name(spark):
     # Made-up winnings: both players won 0.60, in parts whose sums differ as doubles.
     rows = [("b", "1", 0.1), ("b", "2", 0.2), ("b", "3", 0.3), ("a", "4", 0.3), ("a", "5", 0.3), ("c", "6", 0.0)]
