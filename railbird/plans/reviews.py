@@ -11,7 +11,7 @@ from railbird.operators import equity, lines, own_hands, ratings, readings
 from railbird.operators import replies as RP
 from railbird.plans import advice, histories
 from railbird.session import path_exists, scratch_path
-from railbird.sources.tables import read_table, write_table
+from railbird.sources.tables import read_table, save_once, write_table
 
 
 def saved_results(spark: SparkSession, base: str) -> DataFrame:
@@ -45,9 +45,10 @@ def review_hands(spark: SparkSession, own: DataFrame, model_factory: I.ModelFact
     """Ask the model about every hand in ``own``; returns ``(hand_id, player, request, reply)``.
 
     Replies are saved under ``out/replies`` before they are used.  A further run asks only about hands without a saved
-    reply.  Hands whose call failed in this run are listed under ``out/failed``; their reply is NULL.
+    reply.  Hands whose call failed in this run are listed under ``out/failed``; their reply is NULL.  The requests are
+    saved first, so ``own`` is computed once.
     """
-    requests = own_hands.review_requests(own)
+    requests = save_once(own_hands.review_requests(own), "requests")
     replies, key = f"{out}/replies", ["hand_id", "player"]
     left = requests.join(spark.read.parquet(replies).select(*key), key, "left_anti") if path_exists(spark, replies) else requests
     answered = I.batch_infer(left, model_factory)

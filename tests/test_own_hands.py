@@ -3,6 +3,7 @@
 import os
 
 from hands_fixtures import GOLDEN
+from pyspark.sql import functions as F
 
 from railbird.operators import hands as H
 from railbird.operators.own_hands import own_hands, starting_hand_results
@@ -67,6 +68,20 @@ def test_reviews_are_asked_for_once(spark, tmp_out):
     assert spark.read.parquet(f"{tmp_out}/out/failed").count() == 0
 
 
+def test_hands_to_review_are_worked_out_once(spark, tmp_out):
+    log = os.path.join(tmp_out, "read")
+
+    def read(text):
+        with open(log, "a") as file:
+            file.write("x")
+        return text
+
+    own = spark.createDataFrame([("1", "rex", "a hand")], "hand_id string, player string, hand_text string")
+    own = own.withColumn("hand_text", F.udf(read)("hand_text"))
+    assert [r.reply for r in review_hands(spark, own, lambda: lambda text: "fold", f"{tmp_out}/out").collect()] == ["fold"]
+    assert os.path.getsize(log) == 1
+
+
 def test_readings_and_examples(spark):
     files, results = results_of(spark, *[hand(str(i), i) for i in range(1, 10)], hand("8", 8))
     shots = spark.sql("select 1L shot_id, 'rex' hero, timestamp'2024-03-08 21:20:00' captured_at union all select 2L, 'nobody', timestamp'2024-03-03 21:15:40'")
