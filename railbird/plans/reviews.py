@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbird.operators import hands as H
 from railbird.operators import inference as I
 from railbird.operators import equity, lines, own_hands, ratings, readings
 from railbird.operators import replies as RP
 from railbird.plans import advice, histories
-from railbird.session import path_exists, scratch_path
+from railbird.session import path_exists
 from railbird.sources.tables import read_table, save_once, write_table
 
 
 def saved_results(spark: SparkSession, base: str) -> DataFrame:
     """What players won or lost in each hand, saved first, as these jobs read it several times."""
-    path = scratch_path(spark, "results")
-    write_table(histories.hand_results(spark, base), path)
-    return spark.read.parquet(path)
+    return save_once(histories.hand_results(spark, base), "results")
 
 
 def player_ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -66,13 +63,15 @@ def check_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opponent_examples(spark: SparkSession, base: str) -> DataFrame:
-    """Only the hands of opponents on screenshots are looked at, and their actions are saved first."""
+    """Only the hands of opponents on screenshots are looked at, and their actions are saved first.
+
+    The results of all hands serve both the opponents and the heroes of the screenshots.
+    """
     state = advice.extract_table_state(spark, base)
     opponents = state.select("player").distinct()
-    results = saved_results(spark, base).join(opponents, "player", "left_semi")
-    path = scratch_path(spark, "actions")
+    results, shots = saved_results(spark, base), read_table(spark, base, "screenshots")
     columns = ["path", "hand_idx", "line_no", "sub", "player", "seat", "stage", "action"]
-    write_table(H.action_table(histories.history_files(spark, base)).join(opponents, "player", "left_semi").select(*columns), path)
+    actions = save_once(histories.actions(spark, base).join(opponents, "player", "left_semi").select(*columns), "actions")
     return readings.opponent_examples(
-        state, read_table(spark, base, "screenshots"), histories.screenshot_hands(spark, base), results, spark.read.parquet(path)
+        state, shots, histories.hands_on_screenshots(shots, results), results.join(opponents, "player", "left_semi"), actions
     )

@@ -9,6 +9,7 @@ from railbird.operators import hands as H
 from railbird.operators.own_hands import own_hands, starting_hand_results
 from railbird.operators.readings import check_readings, opponent_examples
 from railbird.operators.results import hand_results, screenshot_hands
+from railbird.plans import histories, reviews
 from railbird.plans.reviews import review_hands
 
 FILES = "path string, text string"
@@ -82,6 +83,13 @@ def test_hands_to_review_are_worked_out_once(spark, tmp_out):
     assert os.path.getsize(log) == 1
 
 
+def test_examples_need_the_results_of_hands_once(spark, data_dir, monkeypatch):
+    calls, results = [], histories.hand_results
+    monkeypatch.setattr(histories, "hand_results", lambda *args: calls.append(args) or results(*args))
+    reviews.opponent_examples(spark, f"{data_dir}/sf0.001")
+    assert len(calls) == 1
+
+
 def test_readings_and_examples(spark):
     files, results = results_of(spark, *[hand(str(i), i) for i in range(1, 10)], hand("8", 8))
     shots = spark.sql("select 1L shot_id, 'rex' hero, timestamp'2024-03-08 21:20:00' captured_at union all select 2L, 'nobody', timestamp'2024-03-03 21:15:40'")
