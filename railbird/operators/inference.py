@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from railbird.operators import replies as RP
 from railbird.session import scratch_path
+from railbird.sources.tables import save_once
 
 Model = Callable[[str], str]
 ModelFactory = Callable[[], Model]
@@ -182,12 +183,13 @@ def advise(
 
     ``inputs`` are advice inputs; ``replies`` give the reply text per reply_id.
     The prose before the table-state literal goes to the model as a value; its
-    answer and the opponent's counts fill ``advice_template``.
+    answer and the opponent's counts fill ``advice_template``.  The rows to ask about are saved before the first call,
+    so the history behind ``inputs`` is worked through once, not for every call.
     """
     needed = ["user_poker_name", "stage", "player", "play", "seat", "n_plays", "n_raises", "n_wins"]
     complete = inputs.where(F.greatest(*[F.col(c).isNull().cast("int") for c in needed]) == 0)
     texts = replies.select("reply_id", "reply").dropDuplicates(["reply_id"])
-    with_prose = complete.join(texts, "reply_id", "left").withColumn("prose", RP.prose(F.col("reply"))).drop("reply")
+    with_prose = save_once(complete.join(texts, "reply_id", "left").withColumn("prose", RP.prose(F.col("reply"))).drop("reply"), "advice-inputs")
     situations = batch_infer(with_prose, model_factory, "prose", concurrency, tasks).withColumnRenamed("reply", "current_situation")
     values = {c: F.col(c) for c in needed}
     values["current_situation"] = F.col("current_situation")

@@ -87,6 +87,21 @@ def test_advice_from_a_model_whose_answers_vary(spark, tmp_out):
     assert len(os.listdir(tmp_out)) == 3 + 6
 
 
+def test_advice_works_out_its_inputs_once(spark, tmp_out):
+    def read(play):
+        with open(f"{tmp_out}/read", "a") as file:
+            file.write("x")
+        return play
+
+    columns = "reply_id long, shot_id long, user_poker_name string, stage string, player string, play string, seat string, n_plays long, n_raises long, n_wins long"
+    inputs = spark.createDataFrame([(1, 1, "me", "flop", "p", "bet", "BB", 3, 1, 1)], columns)
+    inputs = inputs.withColumn("play", F.udf(read).asNondeterministic()("play"))
+    replies = spark.createDataFrame([(1, "A hand. player_info = {}")], "reply_id long, reply string")
+    advice = I.advise(inputs, replies, "{current_situation} {play}", lambda: lambda text: f"<{text}>")
+    assert [r.optimal_move for r in advice.collect()] == ["<<A hand. > bet>"]
+    assert os.path.getsize(f"{tmp_out}/read") == 1
+
+
 def test_checkpoints_need_a_shared_folder_on_a_cluster():
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=context)
