@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railbird.functions.partitions import partition_by
+
 TARGET_CLASS = 13
 MAX_MISSES = 5
 DEFAULT_CHUNK = 1 << 16
@@ -41,7 +43,7 @@ def distinct_boxes(detections: DataFrame) -> DataFrame:
     frame_no) puts copies together and later per-frame steps need no other
     shuffle of the detection log.
     """
-    return detections.repartition(*FRAME_KEY).dropDuplicates(BOX_KEY)
+    return partition_by(detections, *FRAME_KEY).dropDuplicates(BOX_KEY)
 
 
 def first_target_box(

@@ -1,9 +1,12 @@
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from railbird.operators import tracking as TR
+from railbird.schemas import TABLES
 
 TARGET_SCHEMA = ("stream_id long, frame_no long, width int, height int, n_boxes long, hit boolean, "
                  "bx1 double, by1 double, bx2 double, by2 double")
@@ -65,6 +68,12 @@ def test_chunked_scan_equals_replay(spark, seed, chunk):
         assert all(abs(a - b) < 1e-9 for a, b in zip((r.x1, r.y1, r.x2, r.y2), e[1:]))
 
 
+def test_more_boxes_are_grouped_in_more_partitions(spark):
+    detections = spark.range(10**9).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in TABLES["detections"].fields])  # planned, never run
+    plan = TR.distinct_boxes(detections)._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"hashpartitioning\(stream_id\S+, frame_no\S+, (\d+)\)", plan)[1]) > 1000
+
+
 def test_first_target_box_dedups_and_keeps_empty_frames(spark):
     import datetime as dt
 
