@@ -97,7 +97,7 @@ def track_roi(targets: DataFrame, chunk_size: int = DEFAULT_CHUNK, max_misses: i
     ``reset_start`` (a frame that begins a run of reset frames).
     """
     chunk = F.floor(F.col("frame_no") / F.lit(chunk_size)).cast("long")
-    df = targets.withColumn("chunk", chunk).withColumn(
+    df = partition_by(targets.withColumn("chunk", chunk), "stream_id", "chunk").withColumn(
         "inc", F.when(F.col("hit"), F.lit(0.0)).otherwise(F.greatest(F.col("n_boxes"), F.lit(1)).cast("double"))
     )
     local = Window.partitionBy("stream_id", "chunk").orderBy("frame_no")

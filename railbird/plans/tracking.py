@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from railbird.operators import object_tracks as OT
 from railbird.operators import tracking as TR
-from railbird.session import checkpoint_root, scratch_path
-from railbird.sources.tables import read_table
+from railbird.session import scratch_path
+from railbird.sources.tables import read_table, save_once
 
 
 def frame_targets(spark: SparkSession, base: str) -> DataFrame:
     """First target boxes with the frame's size and time, saved once: the replay passes over them several times."""
-    checkpoint_root(spark)
     frames = read_table(spark, base, "frames").dropDuplicates(TR.FRAME_KEY)
     detections = read_table(spark, base, "detections")
-    return TR.first_target_box(frames, detections, keep=("width", "height", "captured_at")).checkpoint()
+    return save_once(TR.first_target_box(frames, detections, keep=("width", "height", "captured_at")), "frame-targets")
 
 
 def first_target_box(spark: SparkSession, base: str) -> DataFrame:

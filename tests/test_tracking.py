@@ -74,6 +74,14 @@ def test_more_boxes_are_grouped_in_more_partitions(spark):
     assert int(re.search(r"hashpartitioning\(stream_id\S+, frame_no\S+, (\d+)\)", plan)[1]) > 1000
 
 
+def test_more_frames_are_replayed_in_more_partitions(spark):
+    schema = spark.createDataFrame([], TARGET_SCHEMA).schema
+    targets = spark.range(10**9).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in schema.fields])  # planned, never run
+    plan = TR.track_roi(targets)._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"hashpartitioning\(stream_id\S+, chunk\S+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert found and min(map(int, found)) > 1000
+
+
 def test_first_target_box_dedups_and_keeps_empty_frames(spark):
     import datetime as dt
 
