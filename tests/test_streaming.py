@@ -76,6 +76,24 @@ def test_statistics_stream_by_deltas_equals_batch(spark, tmp_out):
     assert rex.n_hands == 1 and rex.n_bets == 2 and rex.n_bets_won == 2
 
 
+def test_statistics_stream_puts_touched_hands_together_once(spark, tmp_out, monkeypatch):
+    """Both statistics are rolled up from saved rows, not each from the facts of all touched hands again."""
+    from railbird.operators import stats as S
+
+    plans = []
+    for name in ("by_stage_from", "player_hand_facts_from"):
+        def roll_up(marked, usual=getattr(S, name)):
+            plans.append(marked._jdf.queryExecution().optimizedPlan().toString())
+            return usual(marked)
+        monkeypatch.setattr(S, name, roll_up)
+    os.makedirs(f"{tmp_out}/landing")
+    with open(f"{tmp_out}/landing/a.txt", "w") as file:
+        file.write(GOLDEN)
+    stream, paths = J.history_file_stream(spark, f"{tmp_out}/landing"), TablePaths.under(f"{tmp_out}/out")
+    J.start_statistics_stream(stream, paths, f"{tmp_out}/facts", f"{tmp_out}/stats", f"{tmp_out}/ckpt").awaitTermination()
+    assert len(plans) == 4 and not any("Window" in plan or "Join" in plan for plan in plans)
+
+
 def test_class_counts_by_additions_equal_batch(spark, tmp_out):
     """Boxes made up for the test: copies within a batch and across batches, late ones, and far apart frames."""
     schema = "stream_id long, frame_no long, box_idx int, cls int, conf double"
