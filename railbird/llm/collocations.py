@@ -1,8 +1,9 @@
 """Phrases whose words occur together more often than chance, mined per language over whole texts.
 
-A phrase can only be frequent if every pair of neighbouring words in it is.  Two scans therefore narrow down what could
-be frequent: the first adds up hashes of word pairs, the second the phrases that consist of frequent pairs alone.  The
-candidates then go into double-array tries.  Numpy walks all positions of a text through a trie at once, one word
+A phrase can only be frequent if all pairs and triples of neighbouring words in it are.  Two scans therefore narrow down
+what could be frequent: the first adds up hashes of pairs and triples, the second the phrases that consist of frequent
+ones alone.  Filtering by pairs only would let ever more rare phrases through as more pairs become frequent in a growing
+corpus.  The candidates then go into double-array tries.  Numpy walks all positions of a text through a trie at once, one word
 deeper at each level, and counts the states it reaches; the counts of all tasks are added up.
 
 A trie holds a bounded number of phrases, so what is broadcast does not grow with the corpus.  More candidates make
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railbird.llm.superkmers import RangeHashes
+from railbird.llm.superkmers import RangeHashes, bucket_count, packed, unpacked
 from railbird.llm.tables import document_chunks, ranges
 from railbird.session import scratch_path
 
@@ -28,8 +29,12 @@ from railbird.session import scratch_path
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 NO_LANGUAGE = "und"
-PAIR_BITS = 27  #: size of the filter of frequent pairs: 16 MB
+FILTER_BITS = 27  #: size of the filter of frequent pairs and triples: 16 MB
 CHUNK = 4 << 20
+HASH_BITS = 47  #: enough to tell phrases apart; sorted hashes of this size pack into few bytes
+HELD_HASHES = 1 << 21  #: a task packs so many at a time
+SHORT = "lang string, bucket long, n long, value binary"
+COUNTED = "lang string, hash long, n long"
 
 
 @dataclass
@@ -69,35 +74,72 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]
             yield language, words_of([p for own, p in zip(languages, parts, strict=True) if own == language])
 
 
-def pair_hashes(language: str, words: Words, hashes: RangeHashes) -> np.ndarray:
-    """A hash for each word that the next one follows, and 0 for the others."""
+def phrase_hashes(language: str, words: Words, hashes: RangeHashes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words from which ``length`` words follow each other in a piece, and a hash of each such phrase."""
     own = np.frombuffer(language.encode().ljust(8, b"\0")[:8], np.uint64)[0]
-    return np.where(words.joined, hashes(words.starts[:-1], words.ends[1:]) ^ own, 0)
+    first = words.runs(words.joined, length)
+    found = hashes(words.starts[first], words.ends[first + length - 1]) ^ own
+    return first, (found >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of word pairs with their counts; the number of words of a language comes with its name instead."""
-    for language, words in by_language(batches):
-        hashes = pair_hashes(language, words, RangeHashes(np.frombuffer(words.data, np.uint8)))
-        pairs, counts = np.unique(hashes[words.joined], return_counts=True)
-        yield pa.record_batch({"lang": pa.nulls(len(pairs), pa.string()), "pair": pairs.view(np.int64), "n": counts})
-        yield pa.record_batch({"lang": [language], "pair": pa.array([0], pa.int64()), "n": pa.array([len(words.starts)], pa.int64())})
+def short_phrase_counter(max_words: int, buckets: int) -> Callable:
+    """Hashes of word pairs and triples with their counts, packed by ranges of hashes; also the words of each language."""
+    edges = np.arange(1, buckets) * ((1 << HASH_BITS) // buckets)
 
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        cuts = np.searchsorted(found, edges)
+        values = [packed(h, n) for h, n in zip(np.split(found, cuts), np.split(counts, cuts), strict=True)]
+        nothing = pa.nulls(buckets, pa.string()), pa.nulls(buckets, pa.int64())
+        return pa.record_batch({"lang": nothing[0], "bucket": np.arange(buckets), "n": nothing[1], "value": pa.array(values, pa.binary())})
 
-def frequent_pairs(pairs: DataFrame) -> np.ndarray:
-    """A filter with a bit for each hash, of fixed size.  Two pairs can share a bit, which only lets more through."""
-    bit = F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1) + 1
-    rows = pairs.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    found = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for language, words in by_language(batches):
+            hashes = RangeHashes(np.frombuffer(words.data, np.uint8))
+            held += [phrase_hashes(language, words, hashes, length)[1] for length in range(2, min(max_words, 3) + 1)]
+            if sum(map(len, held)) > HELD_HASHES:
+                yield pack(held)
+                held = []
+            yield pa.record_batch({"lang": [language], "bucket": [0], "n": [len(words.starts)], "value": pa.nulls(1, pa.binary())})
+        if held:
+            yield pack(held)
+
+    return count
+
+
+def short_phrase_adder(min_count: int) -> Callable:
+    """Adds up one range of hashes and keeps those that reach ``min_count``, or the words of one language."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        language = rows["lang"][0].as_py()
+        if language is not None:
+            return pa.table({"lang": [language], "hash": [0], "n": [sum(rows["n"].to_pylist())]})
+        hashes, counts = (np.concatenate(c) for c in zip(*(unpacked(v.as_py()) for v in rows["value"]), strict=True))
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        heads = np.flatnonzero(np.diff(hashes, prepend=-1))
+        totals = np.add.reduceat(counts, heads) if len(heads) else counts
+        often = totals >= min_count
+        return pa.table({"lang": pa.nulls(int(often.sum()), pa.string()), "hash": hashes[heads][often], "n": totals[often]})
+
+    return add
+
+
+def frequent_filter(found: DataFrame) -> np.ndarray:
+    """A filter with a bit for each hash, of fixed size.  Two phrases can share a bit, which only lets more through."""
+    bit = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    rows = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bytes_of = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for part, bits in rows.collect():  # 4096 rows of 4 KB at most
-        found[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
-    return found
+        bytes_of[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
+    return bytes_of
 
 
 class HeldCounts:
     """Rows held back to sum their ``n`` over equal other columns, as far as ``max_rows`` rows can be held."""
 
-    def __init__(self, max_rows: int = 1 << 17):
+    def __init__(self, max_rows: int = 1 << 19):
         self.max_rows, self.held, self.rows = max_rows, [], 0
 
     def add(self, batch: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -123,28 +165,34 @@ class HeldCounts:
 
 
 def phrase_counter(frequent: np.ndarray, max_words: int) -> Callable:
-    """Lists the phrases of up to ``max_words`` words in which all pairs pass the filter, with their counts.
+    """Lists the phrases of up to ``max_words`` words in which all pairs and triples pass the filter, with their counts.
 
-    The same pairs come up in every piece of text, so a task adds up theirs before it sends them.
+    The same phrases come up in every piece of text, so a task adds up theirs before it sends them.
     """
 
+    def passing(language: str, words: Words, hashes: RangeHashes, length: int) -> np.ndarray:
+        """Whether the phrase of ``length`` words from each word on passes."""
+        first, found = phrase_hashes(language, words, hashes, length)
+        bits = found & ((1 << FILTER_BITS) - 1)
+        passed = np.zeros(max(len(words.starts) - length + 1, 0), bool)
+        passed[first] = frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+        return passed
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = HeldCounts()
+        held = HeldCounts()
         for language, words in by_language(batches):
             letters = np.frombuffer(words.data, np.uint8)
             hashes = RangeHashes(letters)
-            bits = pair_hashes(language, words, hashes) & np.uint64((1 << PAIR_BITS) - 1)
-            links = words.joined & (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            pairs, triples = (passing(language, words, hashes, length) for length in (2, 3))
             for length in range(2, max_words + 1):
-                first = words.runs(links, length)
+                first = words.runs(pairs, 2) if length == 2 else words.runs(triples, length - 1)
                 starts, ends = words.starts[first], words.ends[first + length - 1]
                 _, place, counts = np.unique(hashes(starts, ends), return_index=True, return_counts=True)
                 starts, sizes = starts[place], ends[place] - starts[place]
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 phrases = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(letters[ranges(starts, sizes)]))
-                found = pa.record_batch({"lang": pa.array([language] * len(sizes), pa.string()), "phrase": phrases, "n": counts})
-                yield from pairs.add(found) if length == 2 else [found]
-        yield from pairs.summed()
+                yield from held.add(pa.record_batch({"lang": pa.array([language] * len(sizes), pa.string()), "phrase": phrases, "n": counts}))
+        yield from held.summed()
 
     return count
 
@@ -257,28 +305,28 @@ def count_with(trie: Trie) -> Callable:
     return count
 
 
-def count_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phrases: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+def count_phrases(docs: DataFrame, min_count: int, max_words: int, trie_phrases: int = 1 << 20, bucket_bytes: int = 16 << 20) -> tuple[DataFrame, DataFrame]:
     """All phrases of 2 to ``max_words`` words that occur ``min_count`` times, and their words, with exact counts.
 
     Returns ``(lang, phrase, a)`` and the number of words per language, ``(lang, n)``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs, candidates, counts = (scratch_path(spark, name) for name in ("pairs", "candidates", "phrases"))
+    short, candidates, counts = (scratch_path(spark, name) for name in ("short", "candidates", "phrases"))
 
-    summed = texts.mapInArrow(count_pairs, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n"))
-    summed.where((F.col("n") >= min_count) | F.col("lang").isNotNull()).write.parquet(pairs)
-    found = spark.read.parquet(pairs)
-    frequent = frequent_pairs(found.where("lang is null"))
+    packs = texts.mapInArrow(short_phrase_counter(max_words, bucket_count(texts, bucket_bytes)), SHORT)
+    packs.groupBy("lang", "bucket").applyInArrow(short_phrase_adder(min_count), COUNTED).write.parquet(short)
+    found = spark.read.parquet(short)
+    frequent = frequent_filter(found.where("lang is null"))
 
-    seen = texts.mapInArrow(phrase_counter(frequent, max_words), "lang string, phrase string, n long")
+    # Each task sends the counts of all its candidates, so a task takes several of the partitions that are read.
+    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 8)
+    seen = texts.coalesce(tasks).mapInArrow(phrase_counter(frequent, max_words), "lang string, phrase string, n long")
     phrases = seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase")
     words = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     phrases.unionByName(words).withColumn("number", F.monotonically_increasing_id()).write.parquet(candidates)
     listed = spark.read.parquet(candidates)
 
-    # Each task sends the counts of a whole trie, so a task takes several of the partitions that are read.
-    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 8)
     tries = -(-listed.count() // trie_phrases)
     for i in range(tries):
         rows = listed.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == i).collect()  # about trie_phrases rows

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from rows import documents, odd_texts, prose
 
@@ -33,7 +35,7 @@ def brute_force(rows, min_count, max_words, top, percent):
             yield lang, rank, phrase.decode(), -a, left, right, n, -score
 
 
-@pytest.mark.parametrize("options", [{}, {"trie_phrases": 50, "absorbed_percent": 60, "top": 20}])
+@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 1 << 12}, {"trie_phrases": 50, "absorbed_percent": 60, "top": 20}])
 def test_collocations_equal_brute_force(spark, options):
     draw = random.Random(3)
     common = ["the cat sat on the mat", "New York", "Éa  ça\tva", "of the", "in the end, of the day", "it was not the", "a\x1cb c"]
@@ -84,3 +86,19 @@ def test_counts_are_added_up_in_parts():
     for p, n in rows:
         expected[p] += n
     assert found == expected and C.HeldCounts().summed() == []
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_listed():
+    draw = random.Random(5)
+    text = " ".join(draw.choices([chr(97 + i) for i in range(20)], k=60_000))  # all 400 pairs are frequent, no triple is
+    batches = [pa.record_batch({"lang": ["en"], "text": [text]})]
+    frequent = np.zeros((1 << C.FILTER_BITS) // 8, np.uint8)
+    packs = pa.Table.from_batches(C.short_phrase_counter(5, 3)(iter(batches)))
+    for bucket in range(3):
+        rows = packs.filter((pc.field("bucket") == bucket) & pc.field("lang").is_null())
+        for found in C.short_phrase_adder(50)(rows)["hash"].to_pylist():
+            bit = found & ((1 << C.FILTER_BITS) - 1)
+            frequent[bit >> 3] |= 1 << (bit & 7)
+    listed = [row for batch in C.phrase_counter(frequent, 5)(iter(batches)) for row in batch.to_pylist()]
+    assert sum(len(row["phrase"].split(" ")) == 2 for row in listed) == 400
+    assert len(listed) < 410
