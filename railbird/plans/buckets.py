@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from railbird.operators import hands as H
 from railbird.operators.manifest import diff_manifest
-from railbird.plans.ingest import DIFFERENCES, TablePaths, listing_of, modified_within
+from railbird.plans.ingest import DIFFERENCES, TablePaths, listing_of, modified_within, open_writers
 from railbird.schemas import ACTIONS, HAND_REJECTS, LISTING
 from railbird.session import path_exists, scratch_path
 from railbird.sources.tables import write_table
@@ -34,12 +34,14 @@ def _replace_buckets(rows: DataFrame, path: str, buckets: list[str], digits: int
     """Write ``rows`` in place of all earlier rows of ``buckets``.
 
     Spark replaces the buckets that it writes to.  A row without a path goes to each, so that one whose files have all
-    vanished is replaced too.  Large buckets are spread over several tasks and files.
+    vanished is replaced too.  Large buckets are spread over several tasks and files.  A task gets few buckets and writes
+    them side by side, so it need not sort its rows.
     """
     marks = rows.sparkSession.createDataFrame([(b,) for b in buckets], "bucket string")
     marked = rows.withColumn("bucket", _bucket(digits)).unionByName(marks, allowMissingColumns=True)
     writer = marked.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
+    with open_writers(rows.sparkSession, 4):
+        writer.partitionBy("bucket").parquet(path)
 
 
 def update_buckets(spark: SparkSession, files: DataFrame, paths: TablePaths, digits: int = 2) -> dict[str, int]:
