@@ -1,9 +1,12 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.join(os.path.dirname(os.path.abspath(__file__)), "llm"))  # for the helpers of the tests there
+
 
 @pytest.fixture(scope="session")
 def spark():
